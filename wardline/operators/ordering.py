@@ -57,7 +57,8 @@ def position_within(df: DataFrame, group: list[str], order: list[Column], name:
     g = with_position(df, [F.col(c).asc_nulls_first() for c in group] + list(order), "_gpos")
     starts = g.groupBy(*group).agg(F.min("_gpos").alias("_start"))
     out = g.join(starts, [g[c].eqNullSafe(starts[c]) for c in group]).drop(*[starts[c] for c in group])
-    return out.withColumn(name, (F.col("_gpos") - F.col("_start") + 1).cast("bigint")).drop("_gpos", "_start")
+    out = out.withColumn(name, (F.col("_gpos") - F.col("_start") + 1).cast("bigint"))
+    return out.select(*df.columns, name)
 
 
 def top_k_within(df: DataFrame, group: list[str], order: list[Column], k: int, name: str = "pos") -> DataFrame:

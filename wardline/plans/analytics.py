@@ -176,3 +176,64 @@ def doctor_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
     return rows.groupBy("doctor_id", "month").agg(
         F.sum("a").cast("bigint").alias("appointments"), F.sum("c").cast("bigint").alias("completed"),
         F.sum("ad").cast("bigint").alias("admissions"), F.sum("l").cast("bigint").alias("lab_orders"))
+
+
+# Reference SQL (DuckDB dialect) stating what each report returns, used by the tests.
+WARD_OCCUPANCY_SQL = """
+SELECT w.ward_id, w.ward_name, w.ward_type, w.total_beds, coalesce(b.n, 0) AS beds,
+       coalesce(b.occupied, 0) AS occupied, coalesce(b.available, 0) AS available,
+       coalesce(b.maintenance, 0) AS maintenance, coalesce(a.n, 0) AS active_admissions,
+       CASE WHEN coalesce(b.n, 0) > 0 THEN 100.0 * b.occupied / b.n END AS occupancy_pct
+FROM wards w
+LEFT JOIN (SELECT ward_id, count(*) AS n, count(*) FILTER (WHERE status = 'occupied') AS occupied,
+                  count(*) FILTER (WHERE status = 'available') AS available,
+                  count(*) FILTER (WHERE status = 'maintenance') AS maintenance FROM beds GROUP BY 1) b
+       ON b.ward_id = w.ward_id
+LEFT JOIN (SELECT b.ward_id, count(*) AS n FROM admissions a JOIN beds b ON b.bed_id = a.bed_id
+           WHERE a.status = 'admitted' GROUP BY 1) a ON a.ward_id = w.ward_id
+"""
+
+DAILY_MIDNIGHT_CENSUS_SQL = """
+SELECT CAST(d AS DATE) AS day,
+       (SELECT count(*) FROM admissions a
+        WHERE a.admission_date < CAST(d AS DATE) + INTERVAL 1 DAY
+          AND (a.discharge_date IS NULL OR a.discharge_date >= CAST(d AS DATE) + INTERVAL 1 DAY)) AS in_house
+FROM generate_series(DATE '2024-01-01', DATE '2025-12-31', INTERVAL 1 DAY) t(d)
+"""
+
+LENGTH_OF_STAY_BY_DEPARTMENT_SQL = """
+SELECT dep.dept_name, count(*) AS stays,
+       avg(date_diff('microsecond', a.admission_date, a.discharge_date) / 1e6 / 86400.0) AS avg_los_days,
+       max(date_diff('microsecond', a.admission_date, a.discharge_date) / 1e6 / 86400.0) AS max_los_days
+FROM admissions a JOIN doctors d ON d.doctor_id = a.doctor_id JOIN departments dep ON dep.dept_id = d.dept_id
+WHERE a.status = 'discharged' AND a.discharge_date IS NOT NULL AND a.discharge_date >= a.admission_date
+GROUP BY dep.dept_id, dep.dept_name
+"""
+
+READMISSIONS_30D_SQL = """
+WITH d AS (
+  SELECT a.admission_id, CAST(date_trunc('month', a.discharge_date) AS DATE) AS month,
+         EXISTS (SELECT 1 FROM admissions b WHERE b.patient_id = a.patient_id AND b.admission_id <> a.admission_id
+                 AND b.admission_date > a.discharge_date
+                 AND b.admission_date <= a.discharge_date + INTERVAL 30 DAY) AS hit
+  FROM admissions a WHERE a.discharge_date IS NOT NULL)
+SELECT month, count(*) AS discharges, count(*) FILTER (WHERE hit) AS readmitted,
+       CAST(count(*) FILTER (WHERE hit) AS DOUBLE) / count(*) AS rate
+FROM d GROUP BY month
+"""
+
+DOCTOR_MONTHLY_ACTIVITY_SQL = """
+WITH u AS (
+  SELECT doctor_id, CAST(date_trunc('month', appt_datetime) AS DATE) AS month, 1 AS a,
+         CASE WHEN status = 'completed' THEN 1 ELSE 0 END AS c, 0 AS ad, 0 AS l
+  FROM appointments WHERE appt_datetime IS NOT NULL AND status <> 'cancelled'
+  UNION ALL
+  SELECT doctor_id, CAST(date_trunc('month', admission_date) AS DATE), 0, 0, 1, 0
+  FROM admissions WHERE admission_date IS NOT NULL
+  UNION ALL
+  SELECT doctor_id, CAST(date_trunc('month', sample_date) AS DATE), 0, 0, 0, 1
+  FROM (SELECT DISTINCT * FROM lab_reports) WHERE sample_date IS NOT NULL)
+SELECT doctor_id, month, CAST(sum(a) AS BIGINT) AS appointments, CAST(sum(c) AS BIGINT) AS completed,
+       CAST(sum(ad) AS BIGINT) AS admissions, CAST(sum(l) AS BIGINT) AS lab_orders
+FROM u GROUP BY doctor_id, month
+"""

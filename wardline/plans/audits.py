@@ -191,3 +191,71 @@ def ingest_tables(spark: SparkSession, root: str, out: str | None = None) -> Dat
         for name in checked:
             spark.read.parquet(f"{out}/clean/{name}").createOrReplaceTempView(name)
     return _union(reports).dropDuplicates()
+
+
+# Reference SQL (DuckDB dialect) stating what each audit returns, used by the tests.
+DANGLING_REFERENCES_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'wards' AS table_name, 'dept_id' AS column_name, ward_id AS record_id, dept_id AS missing_value FROM wards
+   WHERE dept_id IS NOT NULL AND dept_id NOT IN (SELECT dept_id FROM departments WHERE dept_id IS NOT NULL)
+  UNION ALL SELECT 'doctors', 'dept_id', doctor_id, dept_id FROM doctors
+   WHERE dept_id IS NOT NULL AND dept_id NOT IN (SELECT dept_id FROM departments WHERE dept_id IS NOT NULL)
+  UNION ALL SELECT 'lab_tests', 'dept_id', test_id, dept_id FROM lab_tests
+   WHERE dept_id IS NOT NULL AND dept_id NOT IN (SELECT dept_id FROM departments WHERE dept_id IS NOT NULL)
+  UNION ALL SELECT 'beds', 'ward_id', bed_id, ward_id FROM beds
+   WHERE ward_id IS NOT NULL AND ward_id NOT IN (SELECT ward_id FROM wards WHERE ward_id IS NOT NULL)
+  UNION ALL SELECT 'admissions', 'patient_id', admission_id, patient_id FROM admissions
+   WHERE patient_id IS NOT NULL AND patient_id NOT IN (SELECT patient_id FROM patients WHERE patient_id IS NOT NULL)
+  UNION ALL SELECT 'appointments', 'patient_id', appt_id, patient_id FROM appointments
+   WHERE patient_id IS NOT NULL AND patient_id NOT IN (SELECT patient_id FROM patients WHERE patient_id IS NOT NULL)
+  UNION ALL SELECT 'lab_reports', 'patient_id', report_id, patient_id FROM lab_reports
+   WHERE patient_id IS NOT NULL AND patient_id NOT IN (SELECT patient_id FROM patients WHERE patient_id IS NOT NULL)
+  UNION ALL SELECT 'bills', 'patient_id', bill_id, patient_id FROM bills
+   WHERE patient_id IS NOT NULL AND patient_id NOT IN (SELECT patient_id FROM patients WHERE patient_id IS NOT NULL)
+  UNION ALL SELECT 'admissions', 'doctor_id', admission_id, doctor_id FROM admissions
+   WHERE doctor_id IS NOT NULL AND doctor_id NOT IN (SELECT doctor_id FROM doctors WHERE doctor_id IS NOT NULL)
+  UNION ALL SELECT 'appointments', 'doctor_id', appt_id, doctor_id FROM appointments
+   WHERE doctor_id IS NOT NULL AND doctor_id NOT IN (SELECT doctor_id FROM doctors WHERE doctor_id IS NOT NULL)
+  UNION ALL SELECT 'lab_reports', 'doctor_id', report_id, doctor_id FROM lab_reports
+   WHERE doctor_id IS NOT NULL AND doctor_id NOT IN (SELECT doctor_id FROM doctors WHERE doctor_id IS NOT NULL)
+  UNION ALL SELECT 'admissions', 'bed_id', admission_id, bed_id FROM admissions
+   WHERE bed_id IS NOT NULL AND bed_id NOT IN (SELECT bed_id FROM beds WHERE bed_id IS NOT NULL)
+  UNION ALL SELECT 'lab_reports', 'test_id', report_id, test_id FROM lab_reports
+   WHERE test_id IS NOT NULL AND test_id NOT IN (SELECT test_id FROM lab_tests WHERE test_id IS NOT NULL))
+"""
+
+BED_RECONCILIATION_SQL = """
+WITH n AS (SELECT bed_id, count(*) AS n FROM admissions WHERE status = 'admitted' GROUP BY bed_id),
+b AS (SELECT b.bed_id, b.bed_number, b.status, coalesce(n.n, 0) AS n FROM beds b LEFT JOIN n ON n.bed_id = b.bed_id)
+SELECT bed_id, bed_number, status, n AS active_admissions, 'occupied_without_admission' AS issue FROM b
+ WHERE status = 'occupied' AND n = 0
+UNION ALL SELECT bed_id, bed_number, status, n, 'admitted_not_occupied' FROM b
+ WHERE n >= 1 AND status IS DISTINCT FROM 'occupied'
+UNION ALL SELECT bed_id, bed_number, status, n, 'multiple_active' FROM b WHERE n >= 2
+UNION ALL SELECT n.bed_id, NULL, NULL, n.n, 'unknown_bed' FROM n
+ WHERE n.bed_id IS NOT NULL AND n.bed_id NOT IN (SELECT bed_id FROM beds WHERE bed_id IS NOT NULL)
+"""
+
+NEXT_ACTIONS_SQL = """
+SELECT 'appointment' AS record_kind, appt_id AS record_id, 'confirm' AS action FROM appointments
+ WHERE status = 'scheduled'
+UNION ALL SELECT 'appointment', appt_id, 'cancel' FROM appointments WHERE status IN ('scheduled', 'confirmed')
+UNION ALL SELECT 'appointment', appt_id, 'complete' FROM appointments WHERE status = 'confirmed'
+UNION ALL SELECT 'bill', bill_id, 'pay' FROM bills WHERE payment_status IS DISTINCT FROM 'paid'
+UNION ALL SELECT 'bed', bed_id, 'discharge' FROM beds b WHERE status = 'occupied'
+ AND EXISTS (SELECT 1 FROM admissions a WHERE a.bed_id = b.bed_id AND a.status = 'admitted')
+UNION ALL SELECT 'doctor', doctor_id, 'set_on_duty' FROM doctors WHERE status IS DISTINCT FROM 'on-duty'
+UNION ALL SELECT 'doctor', doctor_id, 'set_leave' FROM doctors WHERE status IS DISTINCT FROM 'leave'
+"""
+
+REQUEST_LOG_PROFILE_SQL = """
+WITH d AS (SELECT DISTINCT ON (request_seq) * FROM change_requests ORDER BY request_seq),
+m AS (SELECT *, max(request_ts) OVER (ORDER BY request_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+      FROM d),
+obj AS (SELECT *, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok FROM m)
+SELECT kind, count(*) AS requests,
+       (SELECT count(*) FROM change_requests c WHERE c.kind IS NOT DISTINCT FROM obj.kind) - count(*) AS redelivered,
+       count(*) FILTER (WHERE NOT ok) AS corrupt,
+       count(*) FILTER (WHERE request_ts < prev - INTERVAL 1 HOUR) AS out_of_order
+FROM obj GROUP BY kind
+"""

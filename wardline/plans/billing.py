@@ -131,3 +131,65 @@ def revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("payment_status").isin("pending", "partial"), net)), zero)
         .cast(SUM).alias("outstanding_net"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what each report returns, used by the tests.
+BILL_LIST_SQL = """
+SELECT b.bill_id, b.bill_number, b.patient_id, b.bill_date, b.total_amount, b.discount, b.insurance_cover,
+       CAST(b.total_amount - b.discount - b.insurance_cover AS DECIMAL(12,2)) AS net_payable,
+       b.payment_mode, b.payment_status, p.full_name AS patient_name, p.phone,
+       row_number() OVER (ORDER BY b.bill_date DESC NULLS LAST, b.bill_id) AS pos
+FROM bills b JOIN patients p ON p.patient_id = b.patient_id
+"""
+
+OUTSTANDING_BILLS_SQL = """
+SELECT b.bill_number, p.full_name AS patient_name, b.total_amount, b.insurance_cover,
+       CAST(b.total_amount - b.discount - b.insurance_cover AS DECIMAL(12,2)) AS net_payable,
+       b.payment_status, b.bill_date
+FROM bills b JOIN patients p ON p.patient_id = b.patient_id
+WHERE b.payment_status IN ('pending', 'partial')
+"""
+
+BILLING_SUMMARY_SQL = """
+SELECT CAST(coalesce(sum(total_amount - discount - insurance_cover)
+              FILTER (WHERE payment_status = 'paid' AND CAST(bill_date AS DATE) = DATE '2025-12-31'), 0)
+            AS DECIMAL(22,2)) AS todayRevenue,
+       CAST(coalesce(sum(total_amount - discount - insurance_cover) FILTER (WHERE payment_status = 'pending'), 0)
+            AS DECIMAL(22,2)) AS pendingAmount
+FROM bills
+"""
+
+BILL_NET_PAYABLE_SQL = """
+SELECT bill_id, CAST(total_amount - discount - insurance_cover AS DECIMAL(12,2)) AS net_payable FROM bills
+"""
+
+BILL_LINE_TOTALS_SQL = """
+SELECT bill_id, i.item_id, i.item_type, i.qty, i.unit_price, CAST(i.qty * i.unit_price AS DECIMAL(10,2)) AS total
+FROM (SELECT bill_id, unnest(items) AS i FROM bills)
+"""
+
+BILL_TOTALS_SQL = """
+SELECT b.bill_id, CAST(coalesce(t.s, 0) AS DECIMAL(22,2)) AS items_total, b.total_amount,
+       coalesce(t.s, 0) = b.total_amount AS matches
+FROM bills b LEFT JOIN (
+  SELECT bill_id, sum(CAST(i.qty AS DECIMAL(10,0)) * i.unit_price) AS s
+  FROM (SELECT bill_id, unnest(items) AS i FROM bills) GROUP BY bill_id) t ON t.bill_id = b.bill_id
+"""
+
+LATEST_BILLS_SQL = """
+SELECT bill_id, bill_number, patient_id, admission_id, bill_date, total_amount, payment_mode, payment_status,
+       row_number() OVER (ORDER BY bill_date DESC NULLS LAST, bill_id) AS pos
+FROM bills ORDER BY pos LIMIT 50
+"""
+
+REVENUE_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', bill_date) AS DATE) AS month, count(*) AS bills,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(22,2)) AS billed,
+       CAST(coalesce(sum(total_amount - discount - insurance_cover), 0) AS DECIMAL(22,2)) AS net,
+       CAST(coalesce(sum(total_amount - discount - insurance_cover) FILTER (WHERE payment_status = 'paid'), 0)
+            AS DECIMAL(22,2)) AS paid_net,
+       CAST(coalesce(sum(total_amount - discount - insurance_cover)
+                     FILTER (WHERE payment_status IN ('pending', 'partial')), 0) AS DECIMAL(22,2)) AS outstanding_net
+FROM bills WHERE bill_date IS NOT NULL GROUP BY 1
+"""
+

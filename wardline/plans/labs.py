@@ -41,3 +41,22 @@ def lab_turnaround(spark: SparkSession, root: str, late_hours: float = 48.0) ->
         (F.count_if(F.col("hours") > late_hours) / F.count(F.lit(1))).alias("late_share"))
     return per_test.join(h.lab_tests.select("test_id", "test_name"), "test_id", "left").select(
         "test_id", "test_name", "reports", "avg_hours", "late_share")
+
+
+# Reference SQL (DuckDB dialect) stating what each report returns, used by the tests.
+LAB_REPORT_LIST_SQL = """
+SELECT r.report_id, r.patient_id, p.full_name AS patient_name, d.full_name AS doctor_name, t.test_name,
+       r.sample_date, r.result_value, r.result_status, r.remarks,
+       row_number() OVER (ORDER BY r.sample_date DESC NULLS LAST, r.report_id) AS pos
+FROM (SELECT DISTINCT * FROM lab_reports) r JOIN patients p ON p.patient_id = r.patient_id
+JOIN doctors d ON d.doctor_id = r.doctor_id JOIN lab_tests t ON t.test_id = r.test_id
+"""
+
+LAB_TURNAROUND_SQL = """
+WITH r AS (
+  SELECT test_id, (epoch_us(created_at) - epoch_us(sample_date)) / 3.6e9 AS hours
+  FROM (SELECT DISTINCT * FROM lab_reports) WHERE created_at IS NOT NULL AND sample_date IS NOT NULL)
+SELECT r.test_id, t.test_name, count(*) AS reports, avg(hours) AS avg_hours,
+       count(*) FILTER (WHERE hours > 48) / count(*) AS late_share
+FROM r LEFT JOIN lab_tests t ON t.test_id = r.test_id GROUP BY r.test_id, t.test_name
+"""
