@@ -242,14 +242,19 @@ def missing(kind, b):
 class Replay:
     """Applies requests one at a time; ``apply`` returns (accepted, reason, entity_id, extras)."""
 
-    def __init__(self, root):
+    def __init__(self, root, strict_body=False):
         self.h = Hospital(root)
+        self.strict_body = strict_body
 
     def apply(self, req):
         kind = req["kind"]
         obj = parse_body(req["body"])
         if kind not in KINDS:
             return False, "bad_request", None, {}
+        if obj is None and self.strict_body:
+            creates = kind in ("register_patient", "book_appointment", "add_doctor", "admit_patient",
+                               "add_medicine", "create_bill", "add_lab_report")
+            return False, "bad_request", None if creates else req["target_id"], {}
         body = None if obj is None else {k: as_text(v) for k, v in obj.items()}
         raw = obj
         return getattr(self, kind)(req, body, raw)
@@ -578,9 +583,13 @@ class Replay:
         return True, None, h.report_max, {"result_status": canonical(st, "result_status") if present(st) else "pending"}
 
 
-def replay(root, kinds=None):
-    """Outcomes keyed by request_seq: (kind, accepted, reason, entity_id, extras)."""
-    model = Replay(root)
+def replay(root, kinds=None, strict_body=False):
+    """Outcomes keyed by request_seq: (kind, accepted, reason, entity_id, extras).
+
+    With ``strict_body`` every kind rejects a body that is not a JSON object,
+    as the whole-log job does.
+    """
+    model = Replay(root, strict_body)
     out = {}
     for req in load_requests(root):
         if kinds is not None and req["kind"] not in kinds:

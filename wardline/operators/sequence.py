@@ -14,13 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bucketing(df: DataFrame, seq: str, buckets: int | None) -> Column:
+def _bucketing(df: DataFrame, seq: str, buckets: int | None, bounds: tuple[int, int] | None = None) -> Column:
+    """Contiguous ranges of ``seq``; ``bounds`` (lowest, highest) saves the action that finds them."""
     spark = df.sparkSession
     if buckets is None:
         buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")) * 2)
-    bounds = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi")).first()
-    lo = bounds["lo"] if bounds["lo"] is not None else 0
-    hi = bounds["hi"] if bounds["hi"] is not None else 0
+    if bounds is None:
+        row = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi")).first()
+        bounds = (row["lo"], row["hi"])
+    lo = bounds[0] if bounds[0] is not None else 0
+    hi = bounds[1] if bounds[1] is not None else 0
     width = max(1, math.ceil((hi - lo + 1) / buckets))
     return F.floor((F.col(seq) - F.lit(lo)) / F.lit(width)).cast("bigint")
 
@@ -41,13 +44,13 @@ def running_max_before(df: DataFrame, seq: str, value: str, name: str, buckets:
 
 
 def number_in_order(df: DataFrame, seq: str, name: str, start: Column | int = 1,
-                    buckets: int | None = None) -> DataFrame:
+                    buckets: int | None = None, bounds: tuple[int, int] | None = None) -> DataFrame:
     """Add ``name`` = start + (rank of ``seq`` among the rows) - 1, consecutive and gap-free.
 
     Rows are ranked inside contiguous ``seq`` buckets and shifted by the
     running count of earlier buckets.
     """
-    b = _bucketing(df, seq, buckets)
+    b = _bucketing(df, seq, buckets, bounds)
     keyed = df.withColumn("_bucket", b)
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -57,3 +60,25 @@ def number_in_order(df: DataFrame, seq: str, name: str, start: Column | int = 1,
     first = start if isinstance(start, Column) else F.lit(start)
     return out.withColumn(name, (first + F.col("_off") + F.col("_rank") - 1).cast("bigint")).drop(
         "_bucket", "_rank", "_off")
+
+
+def running_sums_before(df: DataFrame, seq: str, values: dict[str, str], buckets: int | None = None,
+                        bounds: tuple[int, int] | None = None) -> DataFrame:
+    """For each ``value -> name``, add ``name``: the sum of ``value`` over rows with a smaller ``seq``.
+
+    ``seq`` must be unique.
+    """
+    b = _bucketing(df, seq, buckets, bounds)
+    keyed = df.withColumn("_bucket", b)
+    per_bucket = keyed.groupBy("_bucket").agg(*[F.sum(v).alias(f"_b_{n}") for v, n in values.items()])
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select("_bucket", *[F.coalesce(F.sum(f"_b_{n}").over(earlier), F.lit(0)).alias(f"_c_{n}")
+                                           for n in values.values()])
+    inside = Window.partitionBy("_bucket").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    out = keyed
+    for v, n in values.items():
+        out = out.withColumn(f"_i_{n}", F.coalesce(F.sum(v).over(inside), F.lit(0)))
+    out = out.join(F.broadcast(carry), "_bucket", "left")
+    for n in values.values():
+        out = out.withColumn(n, (F.col(f"_i_{n}") + F.coalesce(F.col(f"_c_{n}"), F.lit(0))).cast("bigint"))
+    return out.drop("_bucket", *[f"_i_{n}" for n in values.values()], *[f"_c_{n}" for n in values.values()])

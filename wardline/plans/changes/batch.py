@@ -1,0 +1,781 @@
+"""The whole change-request log applied as if one request at a time, across all kinds.
+
+Requests of different kinds interact: a discharge frees the bed a later
+admission wants, a registration creates the patient a later booking names, a
+waived bill lets an admission be billed again. The job therefore schedules
+requests by the state they touch ("resources"): a patient's phone, an
+appointment slot, a bed, a patient's active stay, an id counter, and so on.
+Each resource use is a read, a write, or a commutative add (reference
+counts, id counters). A request is decided in a round once no earlier
+undecided request conflicts with it on any resource (reads may share, adds
+may share); all requests decided in one round are independent, so they are
+judged together against the current state with joins, their effects are
+applied, and the state is checkpointed. A reference to an id created earlier
+in the log waits until every earlier creation of that table is decided, and
+meanwhile holds back later requests of the kinds it could affect.
+
+State is kept only for the entities the log touches, so a round costs
+joins over the log's working set, not over the stored tables.
+"""
+
+from __future__ import annotations
+
+import logging
+import time
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardline.functions.text import ci
+from wardline.functions.validation import (
+    as_datetime,
+    as_long,
+    first_reason,
+    in_domain,
+    is_date,
+    is_datetime,
+    is_integer,
+    is_money,
+    is_number,
+    is_phone,
+    is_positive_whole,
+    present,
+    too_long,
+)
+from wardline.operators.conflicts import TooManyRounds
+from wardline.operators.lineage import cut
+from wardline.operators.sequence import number_in_order, running_sums_before
+from wardline.plans.changes.common import ChangeResult, finish, max_id
+from wardline.plans.common import Hospital
+from wardline.schemas import DOMAINS, KINDS, REQUIRED_FIELDS
+from wardline.sources.requests import parse_requests
+from wardline.sources.tables import read_table
+
+LOG = logging.getLogger(__name__)
+SEQ = "request_seq"
+CREATES = {"register_patient": "patients", "add_doctor": "doctors", "book_appointment": "appointments",
+           "admit_patient": "admissions", "add_medicine": "medicines", "create_bill": "bills",
+           "add_lab_report": "lab_reports"}
+ID_COLUMN = {"patients": "patient_id", "doctors": "doctor_id", "appointments": "appt_id",
+             "admissions": "admission_id", "medicines": "med_id", "bills": "bill_id", "lab_reports": "report_id"}
+INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
+
+# Check order per kind: ("s", label) is judged from the request alone, ("x", label) against state.
+ORDER = {
+    "register_patient": [("s", "bad_request"), ("s", "missing_field"), ("s", "bad_phone"), ("x", "duplicate_phone"),
+                         ("x", "duplicate_email"), ("s", "bad_value"), ("s", "too_long")],
+    "update_patient": [("s", "bad_request"), ("s", "missing_field"), ("x", "duplicate_phone"), ("s", "bad_value")],
+    "delete_patient": [("s", "bad_request"), ("x", "active_admission"), ("x", "referenced")],
+    "book_appointment": [("s", "bad_request"), ("s", "missing_field"), ("s", "bad_value"), ("x", "slot_taken"),
+                         ("x", "same_day"), ("x", "duplicate_slot"), ("x", "missing_parent")],
+    "set_appointment_status": [("s", "bad_request"), ("s", "bad_status"), ("x", "")],
+    "cancel_appointment": [("s", "bad_request"), ("x", "")],
+    "add_doctor": [("s", "bad_request"), ("s", "missing_field"), ("x", "duplicate_code_or_email"),
+                   ("s", "bad_value"), ("s", "too_long"), ("s", "missing_parent")],
+    "set_doctor_status": [("s", "bad_request"), ("s", "bad_status"), ("x", "")],
+    "admit_patient": [("s", "bad_request"), ("s", "missing_field"), ("s", "bad_value"), ("x", "already_admitted"),
+                      ("s", "bed_not_found"), ("x", "bed_unavailable"), ("x", "missing_parent"), ("s", "too_long")],
+    "discharge_patient": [("s", "bad_request"), ("x", "")],
+    "add_medicine": [("s", "bad_request"), ("s", "missing_field"), ("x", "duplicate_code"), ("x", "duplicate_name"),
+                     ("s", "bad_value"), ("s", "too_long")],
+    "restock_medicine": [("s", "bad_request"), ("s", "bad_quantity"), ("x", "")],
+    "delete_medicine": [("s", "bad_request"), ("x", "")],
+    "create_bill": [("s", "bad_request"), ("s", "missing_field"), ("x", "duplicate_bill"), ("s", "bad_item"),
+                    ("x", "missing_parent")],
+    "record_payment": [("s", "bad_request"), ("s", "bad_value"), ("x", "")],
+    "add_lab_report": [("s", "bad_request"), ("s", "missing_field"), ("s", "bad_value"), ("x", "missing_parent")],
+}
+
+# Which kinds name an id of which table, in which column, and the key column it resolves to.
+READS = [
+    ("patients", ["update_patient", "delete_patient", "book_appointment", "admit_patient", "create_bill",
+                  "add_lab_report"], "_pid", "pkey"),
+    ("doctors", ["book_appointment", "admit_patient", "add_lab_report", "set_doctor_status"], "_did", "dkey"),
+    ("appointments", ["set_appointment_status", "cancel_appointment"], "target_id", "akey"),
+    ("admissions", ["discharge_patient"], "target_id", "adkey"),
+    ("medicines", ["restock_medicine", "delete_medicine"], "target_id", "mkey"),
+    ("bills", ["record_payment"], "target_id", "bkey"),
+]
+
+
+def _any(conds: list[Column]) -> Column:
+    return reduce(lambda a, b: a | b, conds, F.lit(False))
+
+
+def _missing(kind: str) -> Column:
+    return _any([~present(F.col(f)) for f in REQUIRED_FIELDS[kind]])
+
+
+def _bad_item() -> Column:
+    def bad(x):
+        qty_ok = ~present(x["qty"]) | F.coalesce(x["qty"].rlike(r"\A0*[1-9][0-9]*\z"), F.lit(False))
+        return (~present(x["description"]) | ~present(x["item_type"]) | ~present(x["unit_price"])
+                | ~in_domain(x["item_type"], "item_type") | ~is_number(x["unit_price"]) | ~qty_ok)
+    return F.coalesce(F.exists(F.col("items"), bad), F.lit(False))
+
+
+def static_checks(h: Hospital) -> dict[str, Column]:
+    """Every request-only check, as a boolean column per (kind, label)."""
+    pat_values = ~is_date(F.col("dob")) | ~in_domain(F.col("gender"), "gender") | ~in_domain(
+        F.col("blood_group"), "blood_group")
+    exp = F.col("experience_yrs")
+    lvl = F.col("reorder_level")
+    checks = {
+        ("register_patient", "missing_field"): _missing("register_patient"),
+        ("register_patient", "bad_phone"): ~is_phone(F.col("phone")),
+        ("register_patient", "bad_value"): pat_values,
+        ("register_patient", "too_long"): too_long(F.col("full_name"), 100) | too_long(F.col("email"), 100)
+        | too_long(F.col("emergency_name"), 100),
+        ("update_patient", "missing_field"): _missing("update_patient"),
+        ("update_patient", "bad_value"): pat_values,
+        ("book_appointment", "missing_field"): _missing("book_appointment"),
+        ("book_appointment", "bad_value"): ~is_integer(F.col("patient_id")) | ~is_integer(F.col("doctor_id"))
+        | ~is_datetime(F.col("appt_datetime")) | ~in_domain(F.col("appt_type"), "appt_type"),
+        ("set_appointment_status", "bad_status"): ~F.coalesce(F.col("status").isin(*DOMAINS["appt_status"]),
+                                                             F.lit(False)),
+        ("add_doctor", "missing_field"): _missing("add_doctor"),
+        ("add_doctor", "bad_value"): ~is_integer(F.col("dept_id")) | (present(exp) & ~is_integer(exp, 0, 127))
+        | (present(F.col("joined_date")) & ~is_date(F.col("joined_date"))),
+        ("add_doctor", "too_long"): too_long(F.col("emp_code"), 10) | too_long(F.col("full_name"), 100)
+        | too_long(F.col("email"), 100),
+        ("add_doctor", "missing_parent"): F.col("_dept_ok").isNull(),
+        ("set_doctor_status", "bad_status"): ~F.coalesce(F.col("status").isin(*DOMAINS["doctor_status"]),
+                                                        F.lit(False)),
+        ("admit_patient", "missing_field"): _missing("admit_patient"),
+        ("admit_patient", "bad_value"): ~is_integer(F.col("patient_id")) | ~is_integer(F.col("doctor_id"))
+        | ~is_integer(F.col("bed_id")),
+        ("admit_patient", "bed_not_found"): F.col("_bed_known").isNull(),
+        ("admit_patient", "too_long"): too_long(F.col("diagnosis"), 255),
+        ("add_medicine", "missing_field"): _missing("add_medicine"),
+        ("add_medicine", "bad_value"): ~is_money(F.col("unit_price")) | ~is_integer(F.col("stock_qty"), INT_MIN, INT_MAX)
+        | (present(lvl) & ~is_integer(lvl, INT_MIN, INT_MAX))
+        | (present(F.col("expiry_date")) & ~is_date(F.col("expiry_date"))),
+        ("add_medicine", "too_long"): too_long(F.col("med_code"), 10) | too_long(F.col("med_name"), 150)
+        | too_long(F.col("category"), 80),
+        ("restock_medicine", "bad_quantity"): ~is_positive_whole(F.col("qty")),
+        ("create_bill", "missing_field"): _missing("create_bill"),
+        ("create_bill", "bad_item"): _bad_item(),
+        ("record_payment", "bad_value"): ~in_domain(F.col("payment_status"), "payment_status")
+        | ~in_domain(F.col("payment_mode"), "payment_mode"),
+        ("add_lab_report", "missing_field"): _missing("add_lab_report"),
+        ("add_lab_report", "bad_value"): ~is_integer(F.col("patient_id")) | ~is_integer(F.col("doctor_id"))
+        | ~is_integer(F.col("test_id"))
+        | (present(F.col("result_status")) & ~in_domain(F.col("result_status"), "result_status")),
+    }
+    return checks
+
+
+def _prepare(h: Hospital) -> DataFrame:
+    """Parsed requests with typed references, static flags, the pre-state reason and the writer flag."""
+    r = parse_requests(read_table(h.spark, h.root, "change_requests"))
+    r = (r.withColumn("_pid", F.when(F.col("kind").isin("update_patient", "delete_patient"), F.col("target_id"))
+                      .otherwise(as_long(F.col("patient_id"))))
+         .withColumn("_did", F.when(F.col("kind") == "set_doctor_status", F.col("target_id"))
+                     .otherwise(as_long(F.col("doctor_id"))))
+         .withColumn("_bed", as_long(F.col("bed_id")))
+         .withColumn("_tid", as_long(F.col("test_id")))
+         .withColumn("_dept", as_long(F.col("dept_id")))
+         .withColumn("_adm", F.when(present(F.col("admission_id")), as_long(F.col("admission_id"))))
+         .withColumn("_t", as_datetime(F.col("appt_datetime")))
+         .withColumn("_email", F.when(present(F.col("email")), ci("email")))
+         .withColumn("_code", F.when(F.col("kind") == "add_doctor", F.when(present(F.col("emp_code")), ci("emp_code")))
+                     .otherwise(F.when(present(F.col("med_code")), ci("med_code"))))
+         .withColumn("_name", F.when(present(F.col("med_name")), ci("med_name"))))
+    depts = h.departments.select(F.col("dept_id").alias("_dept")).distinct().withColumn("_dept_ok", F.lit(True))
+    beds = h.beds.select(F.col("bed_id").alias("_bed")).distinct().withColumn("_bed_known", F.lit(True))
+    tests = h.lab_tests.select(F.col("test_id").alias("_tid")).distinct().withColumn("_test_ok", F.lit(True))
+    r = r.join(depts, "_dept", "left").join(beds, "_bed", "left").join(tests, "_tid", "left")
+    checks = static_checks(h)
+    r = cut(r.select("*", *[F.coalesce(cond, F.lit(False)).alias(f"s_{kind}_{label}")
+                           for (kind, label), cond in checks.items()]))
+    k = F.col("kind")
+    unknown = ~F.coalesce(k.isin(*KINDS), F.lit(False))
+    pre = None
+    writer = None
+    for kind, order in ORDER.items():
+        labels = []
+        for mode, label in order:
+            if mode == "x":
+                break
+            labels.append((label, F.col("corrupt") if label == "bad_request" else F.col(f"s_{kind}_{label}")))
+        kind_pre = first_reason(labels)
+        statics = [F.col("corrupt")] + [F.col(f"s_{kind}_{label}") for mode, label in order
+                                        if mode == "s" and label != "bad_request"]
+        kind_ok = ~_any(statics)
+        pre = F.when(k == kind, kind_pre) if pre is None else pre.when(k == kind, kind_pre)
+        writer = F.when(k == kind, kind_ok) if writer is None else writer.when(k == kind, kind_ok)
+    return r.withColumn("pre", F.when(unknown, F.lit("bad_request")).otherwise(pre)).withColumn(
+        "writer", F.coalesce(writer, F.lit(False)) & ~unknown)
+
+
+class BatchJob:
+    """Round-based application of the whole request log (see the module docstring)."""
+
+    def __init__(self, h: Hospital, max_rounds: int = 100_000):
+        self.h = h
+        self.spark = h.spark
+        self.max_rounds = max_rounds
+        self.base = {t: max_id(h.table(t), ID_COLUMN[t]) for t in ID_COLUMN}
+
+    # ---------------------------------------------------------------- state
+    def _initial_state(self, req: DataFrame) -> None:
+        h = self.h
+        touched_pid = req.select(F.col("_pid").alias("pid")).filter(F.col("pid").isNotNull()).distinct()
+        phones = req.filter(F.col("kind").isin("register_patient", "update_patient")).select("phone").distinct()
+        emails = req.filter(F.col("kind").isin("register_patient", "update_patient")) \
+            .select(F.col("_email").alias("email")).filter(F.col("email").isNotNull()).distinct()
+        stored = h.patients.dropDuplicates(["patient_id"]).select(
+            F.col("patient_id").alias("pid"), "phone", F.when(present(F.col("email")), ci("email")).alias("email"),
+            F.col("patient_code").alias("code"))
+        pat = (stored.join(touched_pid, "pid", "left_semi")
+               .unionByName(stored.join(phones, "phone", "left_semi"))
+               .unionByName(stored.join(emails, "email", "left_semi")).dropDuplicates(["pid"]))
+        self.pat = cut(pat.select(F.concat(F.lit("S"), F.col("pid").cast("string")).alias("pkey"), "pid",
+                                  F.lit(None).cast("bigint").alias("cseq"), F.lit(True).alias("exists"),
+                                  "phone", "email", "code"))
+        refs = (h.admissions.select(F.col("patient_id").alias("pid"), (F.col("status") == "admitted")
+                                    .cast("long").alias("a"))
+                .unionByName(h.appointments.select(F.col("patient_id").alias("pid"), F.lit(0).cast("long").alias("a")))
+                .unionByName(h.lab_reports.select(F.col("patient_id").alias("pid"), F.lit(0).cast("long").alias("a")))
+                .unionByName(h.bills.select(F.col("patient_id").alias("pid"), F.lit(0).cast("long").alias("a")))
+                .join(touched_pid, "pid", "left_semi"))
+        self.pref = cut(refs.groupBy("pid").agg(F.sum("a").alias("active"), F.count(F.lit(1)).alias("refs")))
+        doc_codes = req.filter(F.col("kind") == "add_doctor").select(F.col("_code").alias("v")).filter("v is not null")
+        doc_emails = req.filter(F.col("kind") == "add_doctor").select(F.col("_email").alias("v")).filter("v is not null")
+        self.dkeys = cut(
+            h.doctors.select(ci("emp_code").alias("v")).join(doc_codes, "v", "left_semi").select(
+                F.lit("code").alias("space"), "v")
+            .unionByName(h.doctors.filter(present(F.col("email"))).select(ci("email").alias("v"))
+                         .join(doc_emails, "v", "left_semi").select(F.lit("email").alias("space"), "v")).distinct())
+        self.doctor_ids = h.doctors.select(F.col("doctor_id").alias("_did")).distinct()
+        self.patient_ids = h.patients.select(F.col("patient_id").alias("pid")).distinct()
+        books = req.filter(F.col("kind") == "book_appointment")
+        slots = books.select(F.col("_did").alias("did"), F.col("_t").alias("t")).distinct()
+        visits = books.select(F.col("_pid").alias("pid"), F.col("_did").alias("did"),
+                              F.to_date("_t").alias("day")).distinct()
+        targets = req.filter(F.col("kind").isin("set_appointment_status", "cancel_appointment")).select(
+            F.col("target_id").alias("aid")).distinct()
+        appts = h.appointments.dropDuplicates(["appt_id"]).select(
+            F.col("appt_id").alias("aid"), F.col("patient_id").alias("pid"), F.col("doctor_id").alias("did"),
+            F.col("appt_datetime").alias("t"), "status").withColumn("day", F.to_date("t"))
+        appt = (appts.join(slots, ["did", "t"], "left_semi").unionByName(appts.join(visits, ["pid", "did", "day"],
+                                                                                      "left_semi"))
+                .unionByName(appts.join(targets, "aid", "left_semi")).dropDuplicates(["aid"]))
+        self.appt = cut(appt.select(F.concat(F.lit("S"), F.col("aid").cast("string")).alias("akey"), "pid", "did",
+                                    "t", "status"))
+        dis = req.filter(F.col("kind") == "discharge_patient").select(F.col("target_id").alias("adid")).distinct()
+        adm = h.admissions.dropDuplicates(["admission_id"]).select(
+            F.col("admission_id").alias("adid"), F.col("patient_id").alias("pid"), F.col("bed_id").alias("bed"),
+            "status").join(dis, "adid", "left_semi")
+        self.adm = cut(adm.select(F.concat(F.lit("S"), F.col("adid").cast("string")).alias("adkey"), "pid", "bed",
+                                  "status"))
+        bed_ids = (req.filter(F.col("kind") == "admit_patient").select(F.col("_bed").alias("bed"))
+                   .unionByName(self.adm.select("bed")).filter("bed is not null").distinct())
+        self.beds = cut(h.beds.dropDuplicates(["bed_id"]).select(F.col("bed_id").alias("bed"), "status")
+                        .join(bed_ids, "bed", "left_semi"))
+        meds_t = req.filter(F.col("kind").isin("restock_medicine", "delete_medicine")).select(
+            F.col("target_id").alias("mid")).distinct()
+        codes = req.filter(F.col("kind") == "add_medicine").select(F.col("_code").alias("code")).distinct()
+        names = req.filter(F.col("kind") == "add_medicine").select(F.col("_name").alias("name")).distinct()
+        meds = h.medicines.dropDuplicates(["med_id"]).select(
+            F.col("med_id").alias("mid"), ci("med_code").alias("code"), ci("med_name").alias("name"))
+        med = (meds.join(meds_t, "mid", "left_semi").unionByName(meds.join(codes, "code", "left_semi"))
+               .unionByName(meds.join(names, "name", "left_semi")).dropDuplicates(["mid"]))
+        self.med = cut(med.select(F.concat(F.lit("S"), F.col("mid").cast("string")).alias("mkey"),
+                                  F.lit(True).alias("exists"), "code", "name"))
+        pays = req.filter(F.col("kind") == "record_payment").select(F.col("target_id").alias("bid")).distinct()
+        bills = h.bills.dropDuplicates(["bill_id"]).select(F.col("bill_id").alias("bid"), F.col("admission_id").alias("adm"),
+                                                           F.col("payment_status").alias("status"))
+        self.bill = cut(bills.join(pays, "bid", "left_semi").select(
+            F.concat(F.lit("S"), F.col("bid").cast("string")).alias("bkey"), "adm", "status"))
+        adm_values = (req.filter(F.col("kind") == "create_bill").select(F.col("_adm").alias("adm"))
+                      .unionByName(self.bill.select("adm")).filter("adm is not null").distinct())
+        live = h.bills.filter(F.col("admission_id").isNotNull()
+                              & ~F.coalesce(F.col("payment_status") == "waived", F.lit(False)))
+        self.live = cut(live.groupBy(F.col("admission_id").alias("adm")).agg(F.count(F.lit(1)).alias("n"))
+                        .join(adm_values, "adm", "left_semi"))
+        self.created = cut(self.spark.createDataFrame([], "tbl string, cseq bigint"))
+
+    # ------------------------------------------------------------ resolving
+    def _new_ids(self, tables: list[str] | None = None) -> DataFrame:
+        """Ids of accepted creations so far: base + rank in arrival order, per table."""
+        frames = [self.spark.createDataFrame([], "cseq bigint, id bigint, tbl string")]
+        for tbl, base in self.base.items():
+            if tables is not None and tbl not in tables:
+                continue
+            rows = self.created.filter(F.col("tbl") == tbl).select("cseq")
+            frames.append(number_in_order(rows, "cseq", "id", start=base + 1, buckets=8, bounds=self.bounds)
+                          .withColumn("tbl", F.lit(tbl)))
+        return cut(reduce(lambda a, b: a.unionByName(b), frames))
+
+    def _resolve(self, df: DataFrame, value: str, tbl: str, out: str, new_ids: DataFrame) -> DataFrame:
+        """Key of the entity an id names: 'S<id>' for stored ids, 'N<seq>' for one created earlier in the log."""
+        base = self.base[tbl]
+        ids = new_ids.filter(F.col("tbl") == tbl).select(F.col("id").alias(f"_{out}_id"), F.col("cseq").alias(f"_{out}_c"))
+        j = df.join(ids, df[value] == ids[f"_{out}_id"], "left")
+        key = (F.when(F.col(value) <= base, F.concat(F.lit("S"), F.col(value).cast("string")))
+               .when(F.col(f"_{out}_c") < F.col(SEQ), F.concat(F.lit("N"), F.col(f"_{out}_c").cast("string"))))
+        return j.withColumn(out, key).drop(f"_{out}_id", f"_{out}_c")
+
+    # ------------------------------------------------------------ resources
+    def _resources(self, u: DataFrame, waits: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Exact-key and collated-key resources of the undecided requests."""
+        k = F.col("kind")
+        w = F.col("writer")
+
+        def res(df, rtype, key, mode):
+            return df.select(SEQ, F.lit(rtype).alias("rtype"), key.cast("string").alias("rkey"),
+                             (mode if isinstance(mode, Column) else F.lit(mode)).alias("mode"))
+
+        def cres(df, rtype, key, mode):
+            return df.select(SEQ, F.lit(rtype).alias("rtype"), key.alias("rkey"),
+                             (mode if isinstance(mode, Column) else F.lit(mode)).alias("mode"))
+
+        wr = F.when(w, F.lit("W")).otherwise(F.lit("R"))
+        # One lookup of every entity the undecided requests name, shared by all resource selections.
+        u = (u.join(self.pat.select(F.col("pkey").alias("_pk"), F.col("phone").alias("_cur_phone"),
+                                       F.col("email").alias("_cur_email")), F.col("_pk") == F.col("pkey"), "left")
+                .join(self.appt.select(F.col("akey").alias("_ak"), F.col("pid").alias("_apid"),
+                                       F.col("did").alias("_adid"), F.col("t").alias("_at")),
+                      F.col("_ak") == F.col("akey"), "left")
+                .join(self.adm.select(F.col("adkey").alias("_dk"), F.col("pid").alias("_dpid"),
+                                      F.col("bed").alias("_dbed")), F.col("_dk") == F.col("adkey"), "left")
+                .join(self.med.select(F.col("mkey").alias("_mk"), F.col("code").alias("_mcode"),
+                                      F.col("name").alias("_mname")), F.col("_mk") == F.col("mkey"), "left")
+                .join(self.bill.select(F.col("bkey").alias("_bk"), F.col("adm").alias("_badm")),
+                      F.col("_bk") == F.col("bkey"), "left"))
+        u = cut(u)
+        self._u = u
+        cur = appt_of = adm_of = med_of = bill_of = u
+        slot = F.concat_ws("|", F.col("_did").cast("string"), F.col("_t").cast("string"))
+        visit = F.concat_ws("|", F.col("_pid").cast("string"), F.col("_did").cast("string"),
+                            F.to_date("_t").cast("string"))
+        exact = [
+            res(u.filter(k == "register_patient"), "phone", F.col("phone"), wr),
+            res(u.filter(k.isin(*CREATES) & w), "count", k, "C"),
+            res(cur.filter(k == "update_patient"), "phone", F.col("phone"), wr),
+            res(cur.filter((k == "update_patient") & w), "phone", F.col("_cur_phone"), "W"),
+            res(cur.filter((k == "update_patient") & w), "prow", F.col("pkey"), "W"),
+            res(u.filter(k.isin("update_patient", "delete_patient", "book_appointment", "admit_patient",
+                                "create_bill", "add_lab_report")), "pexist", F.col("pkey"), "R"),
+            res(cur.filter(k == "delete_patient"), "pexist", F.col("pkey"), "W"),
+            res(cur.filter(k == "delete_patient"), "prow", F.col("pkey"), "W"),
+            res(cur.filter(k == "delete_patient"), "phone", F.col("_cur_phone"), "W"),
+            res(u.filter(k == "delete_patient"), "pactive", F.col("_pid"), "R"),
+            res(u.filter(k == "delete_patient"), "prefs", F.col("_pid"), "R"),
+            res(u.filter(k.isin("book_appointment", "admit_patient", "create_bill", "add_lab_report") & w),
+                "prefs", F.col("_pid"), "C"),
+            res(u.filter(k == "book_appointment"), "slot", slot, "W"),
+            res(u.filter(k == "book_appointment"), "visit", visit, "W"),
+            res(appt_of.filter(k.isin("set_appointment_status", "cancel_appointment")), "astatus", F.col("akey"), "W"),
+            res(appt_of.filter(k.isin("set_appointment_status", "cancel_appointment")), "slot",
+                F.concat_ws("|", F.col("_adid").cast("string"), F.col("_at").cast("string")), "W"),
+            res(appt_of.filter(k.isin("set_appointment_status", "cancel_appointment")), "visit",
+                F.concat_ws("|", F.col("_apid").cast("string"), F.col("_adid").cast("string"),
+                            F.to_date("_at").cast("string")), "W"),
+            res(u.filter(k == "admit_patient"), "pactive", F.col("_pid"), wr),
+            res(u.filter((k == "admit_patient") & F.col("_bed_known").isNotNull()), "bed", F.col("_bed"), wr),
+            res(adm_of.filter(k == "discharge_patient"), "adstatus", F.col("adkey"), "W"),
+            res(adm_of.filter(k == "discharge_patient"), "pactive", F.col("_dpid"), "W"),
+            res(adm_of.filter(k == "discharge_patient"), "bed", F.col("_dbed"), "W"),
+            res(u.filter(k == "restock_medicine"), "mexist", F.col("mkey"), "R"),
+            res(u.filter(k == "delete_medicine"), "mexist", F.col("mkey"), "W"),
+            res(u.filter((k == "create_bill") & F.col("_adm").isNotNull()), "billadm", F.col("_adm"), wr),
+            res(bill_of.filter(k == "record_payment"), "bstatus", F.col("bkey"), "W"),
+            res(bill_of.filter((k == "record_payment") & F.col("_badm").isNotNull()), "billadm", F.col("_badm"), "W"),
+        ]
+        # A request naming an id whose creator is not settled yet reads that table's counter and
+        # holds every candidate creation's entity.
+        exact.append(waits.select(SEQ, F.lit("count").alias("rtype"), F.col("creator").alias("rkey"),
+                                  F.lit("R").alias("mode")))
+        cand = self._candidates(waits, self._naming)
+        ck = F.concat(F.lit("N"), F.col("cseq").cast("string"))
+        mode = F.when(F.col("kind").isin("update_patient", "delete_patient", "set_appointment_status",
+                                         "cancel_appointment", "discharge_patient", "delete_medicine",
+                                         "record_payment"), F.lit("W")).otherwise(F.lit("R"))
+        pc = cand.filter(F.col("tbl") == "patients")
+        exact += [
+            res(pc, "pexist", ck, mode), res(pc.filter(F.col("kind").isin("update_patient", "delete_patient")),
+                                             "prow", ck, "W"),
+            res(pc.filter(F.col("kind").isin("update_patient", "delete_patient")), "phone", F.col("c_phone"), "W"),
+        ]
+        ac = cand.filter(F.col("tbl") == "appointments")
+        exact += [res(ac, "astatus", ck, "W"),
+                  res(ac, "slot", F.concat_ws("|", F.col("c_did").cast("string"), F.col("c_t").cast("string")), "W"),
+                  res(ac, "visit", F.concat_ws("|", F.col("c_pid").cast("string"), F.col("c_did").cast("string"),
+                                               F.to_date("c_t").cast("string")), "W")]
+        dc = cand.filter(F.col("tbl") == "admissions")
+        exact += [res(dc, "adstatus", ck, "W"), res(dc, "pactive", F.col("c_pid"), "W"),
+                  res(dc, "bed", F.col("c_bed"), "W")]
+        mc = cand.filter(F.col("tbl") == "medicines")
+        exact += [res(mc, "mexist", ck, mode)]
+        bc = cand.filter(F.col("tbl") == "bills")
+        exact += [res(bc, "bstatus", ck, "W"), res(bc, "billadm", F.col("c_adm"), "W")]
+        collated = [
+            cres(cur.filter(k == "register_patient"), "email", F.col("_email"), wr),
+            cres(cur.filter((k == "update_patient") & w), "email", F.col("_email"), "W"),
+            cres(cur.filter((k == "update_patient") & w), "email", F.col("_cur_email"), "W"),
+            cres(cur.filter(k == "delete_patient"), "email", F.col("_cur_email"), "W"),
+            cres(u.filter(k == "add_doctor"), "dcode", F.col("_code"), wr),
+            cres(u.filter(k == "add_doctor"), "demail", F.col("_email"), wr),
+            cres(u.filter(k == "add_medicine"), "mcode", F.col("_code"), wr),
+            cres(u.filter(k == "add_medicine"), "mname", F.col("_name"), wr),
+            cres(med_of.filter(k == "delete_medicine"), "mcode", F.col("_mcode"), "W"),
+            cres(med_of.filter(k == "delete_medicine"), "mname", F.col("_mname"), "W"),
+            cres(pc.filter(F.col("kind").isin("update_patient", "delete_patient")), "email", F.col("c_email"), "W"),
+            cres(mc.filter(F.col("kind") == "delete_medicine"), "mcode", F.col("c_code"), "W"),
+            cres(mc.filter(F.col("kind") == "delete_medicine"), "mname", F.col("c_name"), "W"),
+        ]
+        ex = reduce(lambda a, b: a.unionByName(b), exact).filter(F.col("rkey").isNotNull()).persist()
+        co = reduce(lambda a, b: a.unionByName(b), collated).filter(F.col("rkey").isNotNull()).persist()
+        return ex, co
+
+    def _waiting(self, u: DataFrame, tables: list[str]) -> DataFrame:
+        """Requests naming a new id whose creator is not settled: (seq, tbl, creator, k, lo, hi).
+
+        Creations of a table that are not rejected are numbered ``idx`` in
+        arrival order, and ``acc`` counts the accepted ones before each. The
+        request naming id ``base + k`` must wait while undecided creations
+        precede it and ``k`` is still reachable; its creator is then one of
+        the creations with ``idx`` from ``k - 1`` to that of the k-th
+        accepted one (an id beyond every possible creation names nothing).
+        """
+        frames = [self.spark.createDataFrame(
+            [], f"{SEQ} bigint, tbl string, creator string, k bigint, lo bigint, hi bigint")]
+        for tbl, kinds, value, _ in READS:
+            if tbl not in tables:
+                continue
+            readers = u.filter(F.col("kind").isin(*kinds) & (F.col(value) > self.base[tbl])).select(
+                SEQ, (F.col(value) - F.lit(self.base[tbl])).alias("k"), F.lit(0).alias("n"), F.lit(0).alias("a"),
+                F.lit(False).alias("_creation"))
+            creations = self._nonrejected(tbl).select(
+                F.col("cseq").alias(SEQ), F.lit(None).cast("bigint").alias("k"), F.lit(1).alias("n"),
+                F.col("accepted").cast("int").alias("a"), F.lit(True).alias("_creation"))
+            seq_rows = readers.unionByName(creations)
+            seq_rows = running_sums_before(seq_rows, SEQ, {"n": "n_before", "a": "a_before"}, buckets=8,
+                                           bounds=self.bounds)
+            kth = seq_rows.filter(F.col("_creation") & (F.col("a") == 1)).select(
+                (F.col("a_before") + 1).alias("k"), F.col("n_before").alias("i_k"))
+            r = seq_rows.filter(~F.col("_creation")).join(kth, "k", "left")
+            waiting = r.filter((F.col("k") <= F.col("n_before")) & (F.col("n_before") > F.col("a_before")))
+            frames.append(waiting.select(
+                SEQ, F.lit(tbl).alias("tbl"), F.lit(_creator(tbl)).alias("creator"), "k",
+                (F.col("k") - 1).alias("lo"),
+                F.least(F.coalesce(F.col("i_k"), F.col("n_before") - 1), F.col("n_before") - 1).alias("hi")))
+        return cut(reduce(lambda a, b: a.unionByName(b), frames))
+
+    def _nonrejected(self, tbl: str) -> DataFrame:
+        """Creations of ``tbl`` that may still exist: accepted so far or undecided, with an accepted flag."""
+        kind = _creator(tbl)
+        accepted = self.created.filter(F.col("tbl") == tbl).select("cseq", F.lit(True).alias("accepted"))
+        pending = self.undecided.filter((F.col("kind") == kind) & F.col("writer")).select(
+            F.col(SEQ).alias("cseq"), F.lit(False).alias("accepted"))
+        return accepted.unionByName(pending)
+
+    def _candidates(self, waits: DataFrame, tables: list[str]) -> DataFrame:
+        """For each waiting request, every creation that may turn out to be the one its id names."""
+        frames = [self.spark.createDataFrame([], f"{SEQ} bigint, tbl string, cseq bigint")]
+        for tbl in ["patients", "appointments", "admissions", "medicines", "bills"]:
+            if tbl not in tables:
+                continue
+            nonrej = number_in_order(self._nonrejected(tbl), "cseq", "idx", start=0, buckets=8, bounds=self.bounds)
+            w = waits.filter(F.col("tbl") == tbl).withColumn("idx", F.explode(F.sequence("lo", "hi")))
+            frames.append(w.join(nonrej, "idx").select(SEQ, F.lit(tbl).alias("tbl"), "cseq"))
+        cand = reduce(lambda a, b: a.unionByName(b), frames)
+        attrs = self.potential.select(F.col(SEQ).alias("cseq"), F.col("_pid").alias("c_pid"),
+                                      F.col("_did").alias("c_did"), F.col("_t").alias("c_t"),
+                                      F.col("_bed").alias("c_bed"), F.col("_adm").alias("c_adm"),
+                                      F.col("_code").alias("c_code"), F.col("_name").alias("c_name"),
+                                      F.col("phone").alias("c_body_phone"), F.col("_email").alias("c_body_email"))
+        now = self.pat.select(F.col("cseq"), F.col("phone").alias("c_now_phone"),
+                              F.col("email").alias("c_now_email")).filter(F.col("cseq").isNotNull())
+        kinds = self.undecided.select(SEQ, "kind")
+        return cut(cand.join(attrs, "cseq").join(now, "cseq", "left").join(kinds, SEQ)
+                   .withColumn("c_phone", F.coalesce("c_now_phone", "c_body_phone"))
+                   .withColumn("c_email", F.coalesce("c_now_email", "c_body_email")))
+
+    @staticmethod
+    def _blocked(res: DataFrame) -> DataFrame:
+        firsts = res.groupBy("rtype", "rkey").agg(
+            F.min(F.when(F.col("mode").isin("W", "C"), F.col(SEQ))).alias("_wc"),
+            F.min(F.when(F.col("mode").isin("R", "W"), F.col(SEQ))).alias("_rw"),
+            F.min(SEQ).alias("_any"))
+        j = res.join(firsts, ["rtype", "rkey"])
+        m = F.col("mode")
+        # An id counter is only read for creations earlier than the reader, so a later
+        # creation never has to wait for a reader of its counter.
+        blocked = (((m == "R") & (F.col("_wc") < F.col(SEQ))) | ((m == "W") & (F.col("_any") < F.col(SEQ)))
+                   | ((m == "C") & (F.col("rtype") != "count") & (F.col("_rw") < F.col(SEQ))))
+        return j.filter(blocked).select(SEQ)
+
+    # ------------------------------------------------------------------ run
+    def run(self) -> ChangeResult:
+        h = self.h
+        req = cut(_prepare(h))
+        self._initial_state(req)
+        decided_pre = req.filter(F.col("pre").isNotNull()).select(
+            SEQ, "kind", F.lit(False).alias("accepted"), F.col("pre").alias("reason"),
+            F.lit(None).cast("boolean").alias("matched"))
+        keep = [SEQ, "request_ts", "kind", "target_id", "corrupt", "writer", "_pid", "_did", "_bed", "_tid", "_adm",
+                "_t", "phone", "_email", "_code", "_name", "_bed_known", "_test_ok", "status", "payment_status",
+                "payment_mode"] + [c for c in req.columns if c.startswith("s_")]
+        undecided = cut(req.filter(F.col("pre").isNull()).select(*keep))
+        self.potential = cut(req.filter(F.col("kind").isin(*CREATES) & F.col("writer")).select(
+            SEQ, "_pid", "_did", "_t", "_bed", "_adm", "_code", "_name", "phone", "_email"))
+        self.undecided = undecided
+        decisions: list[DataFrame] = []
+        bounds = req.agg(F.min(SEQ), F.max(SEQ)).first()
+        self.bounds = (bounds[0], bounds[1])
+        readers = {tbl: F.col("kind").isin(*kinds) & (F.col(value) > self.base[tbl]) for tbl, kinds, value, _ in READS}
+        rounds = 0
+        while True:
+            stats = undecided.agg(F.count(F.lit(1)).alias("n"),
+                                  *[F.count_if(c).alias(t) for t, c in readers.items()]).first()
+            if stats["n"] == 0:
+                break
+            rounds += 1
+            naming = [t for t in readers if stats[t] > 0]
+            LOG.info("round %d: %d undecided, new ids named in %s", rounds, stats["n"], naming)
+            started = time.perf_counter()
+            if rounds > self.max_rounds:
+                raise TooManyRounds(f"the request log did not settle in {self.max_rounds} rounds")
+            u = undecided
+            new_ids = self._new_ids(naming)
+            for tbl, _, value, key in READS:
+                if tbl in naming:
+                    u = self._resolve(u, value, tbl, key, new_ids)
+                else:
+                    u = u.withColumn(key, F.when(F.col(value) <= self.base[tbl],
+                                                 F.concat(F.lit("S"), F.col(value).cast("string"))))
+            waits = self._waiting(u, naming)
+            if naming:
+                held = waits.select(SEQ, "tbl", F.lit(True).alias("_hold"))
+                for tbl, _, value, key in READS:
+                    if tbl in naming:
+                        h_t = held.filter(F.col("tbl") == tbl).drop("tbl")
+                        u = u.join(h_t, SEQ, "left").withColumn(
+                            key, F.when(F.col("_hold").isNull(), F.col(key))).drop("_hold")
+            self._naming = naming
+            ex, co = self._resources(u, waits)
+            blocked = self._blocked(ex).unionByName(self._blocked(co))
+            ready = cut(self._u.join(blocked, SEQ, "left_anti"))
+            judged = cut(self._judge(ready, new_ids))
+            decisions.append(judged.select(SEQ, "kind", "accepted", "reason", "matched"))
+            self._apply(judged, new_ids)
+            undecided = cut(undecided.join(ready.select(SEQ), SEQ, "left_anti"))
+            self.undecided = undecided
+            for df in (self._u, ex, co, new_ids, waits):
+                df.unpersist()
+            LOG.info("round %d took %.1f s", rounds, time.perf_counter() - started)
+        self.rounds = rounds
+        all_decisions = reduce(lambda a, b: a.unionByName(b), [decided_pre] + decisions)
+        new_ids = self._new_ids()
+        out = all_decisions.join(req.select(SEQ, "target_id"), SEQ)
+        created = new_ids.select(F.col("cseq").alias(SEQ), F.col("id").alias("_new"))
+        out = out.join(created, SEQ, "left")
+        entity = (F.when(F.col("kind").isin(*CREATES), F.when(F.col("accepted"), F.col("_new")))
+                  .when(F.col("kind").isin(*KINDS), F.col("target_id")))
+        outcomes = out.select(SEQ, "kind", "accepted", "reason", entity.cast("bigint").alias("entity_id"))
+        return ChangeResult(cut(outcomes), {})
+
+    # ---------------------------------------------------------------- judge
+    def _judge(self, r: DataFrame, new_ids: DataFrame) -> DataFrame:
+        """Decide every ready request against the current state."""
+        k = F.col("kind")
+        live_pat = self.pat.filter("exists")
+        phone_holders = live_pat.select(F.col("phone").alias("_hp"), F.col("pkey").alias("_hk")).filter("_hp is not null")
+        dup_phone = (r.select(SEQ, "phone", "pkey").join(phone_holders, F.col("phone") == F.col("_hp"))
+                     .filter(F.col("pkey").isNull() | (F.col("_hk") != F.col("pkey"))).select(SEQ).distinct()
+                     .withColumn("_dup_phone", F.lit(True)))
+        email_holders = live_pat.select(F.col("email").alias("_email")).filter("_email is not null").distinct() \
+            .withColumn("_dup_email", F.lit(True))
+        exists = live_pat.select("pkey").withColumn("_p_ok", F.lit(True))
+        counts = self.pref.select(F.col("pid").alias("_pid"), "active", "refs")
+        doctors_new = new_ids.filter(F.col("tbl") == "doctors").select(F.col("cseq").alias("_dc"),
+                                                                       F.col("id").alias("_did"))
+        doc_ok = (r.select(SEQ, "_did").join(self.doctor_ids.withColumn("_stored_doc", F.lit(True)), "_did", "left")
+                  .join(doctors_new, "_did", "left")
+                  .select(SEQ, (F.col("_stored_doc").isNotNull() & (F.col("_did") <= self.base["doctors"])
+                                | (F.col("_dc") < F.col(SEQ))).alias("_d_ok")))
+        appts = self.appt
+        slot_state = appts.groupBy(F.col("did").alias("_did"), F.col("t").alias("_t")).agg(
+            F.max((F.col("status") != "cancelled").cast("int")).alias("_live"), F.lit(1).alias("_held"))
+        visit_state = appts.filter(~F.col("status").isin("cancelled", "completed")).select(
+            F.col("pid").alias("_pid"), F.col("did").alias("_did"), F.to_date("t").alias("_day")).distinct() \
+            .withColumn("_open", F.lit(True))
+        dkeys_code = self.dkeys.filter(F.col("space") == "code").select(F.col("v").alias("_code")) \
+            .withColumn("_dcode_held", F.lit(True))
+        dkeys_email = self.dkeys.filter(F.col("space") == "email").select(F.col("v").alias("_email")) \
+            .withColumn("_demail_held", F.lit(True))
+        meds_live = self.med.filter("exists")
+        mcodes = meds_live.select(F.col("code").alias("_code")).distinct().withColumn("_mcode_held", F.lit(True))
+        mnames = meds_live.select(F.col("name").alias("_name")).distinct().withColumn("_mname_held", F.lit(True))
+        med_exists = meds_live.select("mkey").withColumn("_m_ok", F.lit(True))
+        beds = self.beds.select(F.col("bed").alias("_bed"), F.col("status").alias("_bed_status"))
+        appt_exists = appts.select("akey").withColumn("_a_ok", F.lit(True))
+        adm_state = self.adm.select("adkey", F.col("status").alias("_adm_status"))
+        bill_exists = self.bill.select("bkey").withColumn("_b_ok", F.lit(True))
+        live = self.live.select(F.col("adm").alias("_adm"), F.col("n").alias("_live_n"))
+        j = (r.join(dup_phone, SEQ, "left").join(email_holders, "_email", "left").join(exists, "pkey", "left")
+             .join(counts, "_pid", "left").join(doc_ok, SEQ, "left")
+             .join(slot_state, ["_did", "_t"], "left")
+             .withColumn("_day", F.to_date("_t")).join(visit_state, ["_pid", "_did", "_day"], "left")
+             .join(dkeys_code, "_code", "left").join(dkeys_email, "_email", "left")
+             .join(mcodes, "_code", "left").join(mnames, "_name", "left").join(med_exists, "mkey", "left")
+             .join(beds, "_bed", "left").join(appt_exists, "akey", "left").join(adm_state, "adkey", "left")
+             .join(bill_exists, "bkey", "left").join(live, "_adm", "left"))
+        flag = {
+            ("register_patient", "duplicate_phone"): F.col("_dup_phone").isNotNull(),
+            ("register_patient", "duplicate_email"): F.col("_email").isNotNull() & F.col("_dup_email").isNotNull(),
+            ("update_patient", "duplicate_phone"): F.col("_dup_phone").isNotNull(),
+            ("delete_patient", "active_admission"): F.col("_p_ok").isNotNull() & (F.coalesce("active", F.lit(0)) > 0),
+            ("delete_patient", "referenced"): F.col("_p_ok").isNotNull() & (F.coalesce("refs", F.lit(0)) > 0),
+            ("book_appointment", "slot_taken"): F.coalesce(F.col("_live") == 1, F.lit(False)),
+            ("book_appointment", "same_day"): F.col("_open").isNotNull(),
+            ("book_appointment", "duplicate_slot"): F.col("_held").isNotNull(),
+            ("book_appointment", "missing_parent"): F.col("_p_ok").isNull() | ~F.coalesce(F.col("_d_ok"), F.lit(False)),
+            ("add_doctor", "duplicate_code_or_email"): F.col("_dcode_held").isNotNull()
+            | (F.col("_email").isNotNull() & F.col("_demail_held").isNotNull()),
+            ("admit_patient", "already_admitted"): F.coalesce("active", F.lit(0)) > 0,
+            ("admit_patient", "bed_unavailable"): ~F.coalesce(F.col("_bed_status") == "available", F.lit(False)),
+            ("admit_patient", "missing_parent"): F.col("_p_ok").isNull() | ~F.coalesce(F.col("_d_ok"), F.lit(False)),
+            ("add_medicine", "duplicate_code"): F.col("_mcode_held").isNotNull(),
+            ("add_medicine", "duplicate_name"): F.col("_mname_held").isNotNull(),
+            ("create_bill", "duplicate_bill"): F.coalesce(F.col("_live_n"), F.lit(0)) > 0,
+            ("create_bill", "missing_parent"): F.col("_p_ok").isNull(),
+            ("add_lab_report", "missing_parent"): F.col("_p_ok").isNull() | ~F.coalesce(F.col("_d_ok"), F.lit(False))
+            | F.col("_test_ok").isNull(),
+        }
+        reason = None
+        for kind, order in ORDER.items():
+            checks = []
+            for mode, label in order:
+                if mode == "s":
+                    cond = F.col("corrupt") if label == "bad_request" else F.col(f"s_{kind}_{label}")
+                    checks.append((label, cond))
+                elif label:
+                    checks.append((label, flag[(kind, label)]))
+            kr = first_reason(checks)
+            reason = F.when(k == kind, kr) if reason is None else reason.when(k == kind, kr)
+        matched = (F.when(k.isin("update_patient", "delete_patient"), F.col("_p_ok").isNotNull())
+                   .when(k.isin("set_appointment_status", "cancel_appointment"), F.col("_a_ok").isNotNull())
+                   .when(k == "set_doctor_status", F.coalesce(F.col("_d_ok"), F.lit(False)))
+                   .when(k == "discharge_patient", F.col("_adm_status").isNotNull())
+                   .when(k.isin("restock_medicine", "delete_medicine"), F.col("_m_ok").isNotNull())
+                   .when(k == "record_payment", F.col("_b_ok").isNotNull()))
+        return j.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()) \
+            .withColumn("matched", matched)
+
+    # ---------------------------------------------------------------- apply
+    def _apply(self, j: DataFrame, new_ids: DataFrame) -> None:
+        """Fold the effects of the round's accepted requests into the state."""
+        k = F.col("kind")
+        ok = j.filter("accepted")
+        counts = {r["kind"]: (r["a"], r["m"]) for r in j.groupBy("kind").agg(
+            F.count_if("accepted").alias("a"), F.count_if(F.col("accepted") & F.coalesce("matched", F.lit(False)))
+            .alias("m")).collect()}
+
+        def took(*kinds, matched=False):
+            return any(counts.get(kd, (0, 0))[1 if matched else 0] > 0 for kd in kinds)
+
+        # Creations (ids are ranks among accepted creations, assigned at read time).
+        made = ok.filter(k.isin(*CREATES)).select(
+            F.element_at(F.create_map(*[x for kind, tbl in CREATES.items() for x in (F.lit(kind), F.lit(tbl))]),
+                         F.col("kind")).alias("tbl"), F.col(SEQ).alias("cseq"))
+        if took(*CREATES):
+            self.created = cut(self.created.unionByName(made))
+        # Patients: new rows, changed phones and emails, deletions.
+        new_pat = ok.filter(k == "register_patient").select(
+            F.concat(F.lit("N"), F.col(SEQ).cast("string")).alias("pkey"), F.lit(None).cast("bigint").alias("pid"),
+            F.col(SEQ).alias("cseq"), F.lit(True).alias("exists"), "phone", F.col("_email").alias("email"),
+            F.lit(None).cast("string").alias("code"))
+        upd = ok.filter((k == "update_patient") & F.col("matched")).select(
+            "pkey", F.col("phone").alias("_np"), F.col("_email").alias("_ne"), F.lit(True).alias("_u"))
+        dele = ok.filter((k == "delete_patient") & F.col("matched")).select("pkey", F.lit(True).alias("_d"))
+        pat = self.pat.join(upd, "pkey", "left").join(dele, "pkey", "left")
+        pat = pat.select(
+            "pkey", "pid", "cseq", (F.col("exists") & F.col("_d").isNull()).alias("exists"),
+            F.when(F.col("_u").isNotNull(), F.col("_np")).otherwise(F.col("phone")).alias("phone"),
+            F.when(F.col("_u").isNotNull(), F.col("_ne")).otherwise(F.col("email")).alias("email"), "code")
+        if took("register_patient") or took("update_patient", "delete_patient", matched=True):
+            self.pat = cut(pat.unionByName(new_pat))
+        # Reference counts and active stays, keyed by patient id value.
+        adm_rows = self.adm.select("adkey", F.col("pid").alias("_apid"), F.col("bed").alias("_abed"),
+                                   F.col("status").alias("_astatus"))
+        dis = (j.filter((k == "discharge_patient") & F.col("matched")).select(SEQ, "adkey", "request_ts")
+               .join(adm_rows, "adkey"))
+        freed = dis.filter(F.col("_astatus") == "admitted")
+        deltas = (ok.filter(k.isin("book_appointment", "create_bill", "add_lab_report")).select(
+            F.col("_pid").alias("pid"), F.lit(0).cast("long").alias("da"), F.lit(1).cast("long").alias("dr"))
+            .unionByName(ok.filter(k == "admit_patient").select(F.col("_pid").alias("pid"), F.lit(1).cast("long").alias("da"),
+                                                               F.lit(1).cast("long").alias("dr")))
+            .unionByName(freed.select(F.col("_apid").alias("pid"), F.lit(-1).cast("long").alias("da"),
+                                      F.lit(0).cast("long").alias("dr"))))
+        pref = self.pref.select("pid", F.col("active").alias("da"), F.col("refs").alias("dr")).unionByName(deltas)
+        if took("book_appointment", "create_bill", "add_lab_report", "admit_patient", "discharge_patient"):
+            self.pref = cut(pref.groupBy("pid").agg(F.sum("da").alias("active"), F.sum("dr").alias("refs")))
+        # Appointments.
+        new_appt = ok.filter(k == "book_appointment").select(
+            F.concat(F.lit("N"), F.col(SEQ).cast("string")).alias("akey"), F.col("_pid").alias("pid"),
+            F.col("_did").alias("did"), F.col("_t").alias("t"), F.lit("scheduled").alias("status"))
+        moved = ok.filter(k.isin("set_appointment_status", "cancel_appointment") & F.col("matched")).select(
+            "akey", F.when(k == "cancel_appointment", F.lit("cancelled")).otherwise(F.col("status")).alias("_ns"))
+        appt = self.appt.join(moved, "akey", "left").withColumn("status", F.coalesce("_ns", "status")).drop("_ns")
+        if took("book_appointment") or took("set_appointment_status", "cancel_appointment", matched=True):
+            self.appt = cut(appt.unionByName(new_appt))
+        # Admissions and beds.
+        new_adm = ok.filter(k == "admit_patient").select(
+            F.concat(F.lit("N"), F.col(SEQ).cast("string")).alias("adkey"), F.col("_pid").alias("pid"),
+            F.col("_bed").alias("bed"), F.lit("admitted").alias("status"))
+        closed = dis.select("adkey", F.lit(True).alias("_closed"))
+        adm = self.adm.join(closed, "adkey", "left").withColumn(
+            "status", F.when(F.col("_closed"), F.lit("discharged")).otherwise(F.col("status"))).drop("_closed")
+        if took("admit_patient") or took("discharge_patient", matched=True):
+            self.adm = cut(adm.unionByName(new_adm))
+        bed_moves = (ok.filter(k == "admit_patient").select(F.col("_bed").alias("bed"), F.lit("occupied").alias("_bs"))
+                     .unionByName(freed.select(F.col("_abed").alias("bed"), F.lit("available").alias("_bs"))))
+        if took("admit_patient") or took("discharge_patient", matched=True):
+            self.beds = cut(self.beds.join(bed_moves, "bed", "left")
+                            .withColumn("status", F.coalesce("_bs", "status")).drop("_bs"))
+        # Doctors' held codes and emails.
+        new_keys = (ok.filter(k == "add_doctor").select(F.lit("code").alias("space"), F.col("_code").alias("v"))
+                    .unionByName(ok.filter(k == "add_doctor").select(F.lit("email").alias("space"),
+                                                                     F.col("_email").alias("v")))
+                    .filter(F.col("v").isNotNull()))
+        if took("add_doctor"):
+            self.dkeys = cut(self.dkeys.unionByName(new_keys))
+        # Medicines.
+        new_med = ok.filter(k == "add_medicine").select(
+            F.concat(F.lit("N"), F.col(SEQ).cast("string")).alias("mkey"), F.lit(True).alias("exists"),
+            F.col("_code").alias("code"), F.col("_name").alias("name"))
+        gone = j.filter((k == "delete_medicine") & F.col("matched")).select("mkey", F.lit(True).alias("_gone"))
+        med = self.med.join(gone, "mkey", "left").withColumn("exists", F.col("exists") & F.col("_gone").isNull()) \
+            .drop("_gone")
+        if took("add_medicine") or took("delete_medicine", matched=True):
+            self.med = cut(med.unionByName(new_med))
+        # Bills and the live bills per admission.
+        new_bill = ok.filter(k == "create_bill").select(
+            F.concat(F.lit("N"), F.col(SEQ).cast("string")).alias("bkey"), F.col("_adm").alias("adm"),
+            F.lit("pending").alias("status"))
+        paid = ok.filter((k == "record_payment") & F.col("matched")).select(
+            "bkey", F.lower(F.col("payment_status")).alias("_ns"))
+        bill_rows = self.bill.join(paid, "bkey", "left")
+        live_delta = (bill_rows.filter(F.col("_ns").isNotNull() & F.col("adm").isNotNull()).select(
+            "adm", ((F.col("_ns") != "waived").cast("long") - (F.coalesce(F.col("status"), F.lit("")) != "waived")
+                    .cast("long")).alias("n"))
+            .unionByName(new_bill.filter(F.col("adm").isNotNull()).select("adm", F.lit(1).cast("long").alias("n"))))
+        if took("create_bill") or took("record_payment", matched=True):
+            self.bill = cut(bill_rows.withColumn("status", F.coalesce("_ns", "status")).drop("_ns")
+                            .unionByName(new_bill))
+            self.live = cut(self.live.unionByName(live_delta).groupBy("adm").agg(F.sum("n").alias("n")))
+
+
+def _creator(tbl: str) -> str:
+    return {v: k for k, v in CREATES.items()}[tbl]
+
+
+def apply_change_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply the whole request log as if one request at a time in arrival order; one outcome per request."""
+    return finish(BatchJob(Hospital(spark, root)).run(), out)
+
