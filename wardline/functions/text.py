@@ -74,7 +74,7 @@ def search_match(columns: list[str], term: str | None) -> Column:
         return F.lit(True)
     if _has_wildcard(term):
         pattern = _like_pattern(term)
-        preds = [F.col(c).ilike(F.lit(pattern)) for c in columns]
+        preds = [F.col(c).ilike(pattern) for c in columns]
     else:
         needle = F.collate(F.lit(_unescape(term)), SEARCH_COLLATION)
         preds = [F.contains(F.collate(F.col(c), SEARCH_COLLATION), needle) for c in columns]
