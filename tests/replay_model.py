@@ -1,6 +1,6 @@
 """A one-request-at-a-time replay of the change-request log, in plain Python.
 
-This is the brute-force reference the set-based Spark jobs are compared
+This is the brute-force model the set-based Spark jobs are compared
 with: it walks the requests in ascending request_seq and keeps every table's
 state in dictionaries. It is only meant for the small test tables.
 """

@@ -178,7 +178,7 @@ def doctor_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
         F.sum("ad").cast("bigint").alias("admissions"), F.sum("l").cast("bigint").alias("lab_orders"))
 
 
-# Reference SQL (DuckDB dialect) stating what each report returns, used by the tests.
+# Equivalent SQL (DuckDB dialect) stating what each report returns; the tests compare the reports with it.
 WARD_OCCUPANCY_SQL = """
 SELECT w.ward_id, w.ward_name, w.ward_type, w.total_beds, coalesce(b.n, 0) AS beds,
        coalesce(b.occupied, 0) AS occupied, coalesce(b.available, 0) AS available,

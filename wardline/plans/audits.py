@@ -193,7 +193,7 @@ def ingest_tables(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return _union(reports).dropDuplicates()
 
 
-# Reference SQL (DuckDB dialect) stating what each audit returns, used by the tests.
+# Equivalent SQL (DuckDB dialect) stating what each audit returns; the tests compare the audits with it.
 DANGLING_REFERENCES_SQL = """
 SELECT DISTINCT * FROM (
   SELECT 'wards' AS table_name, 'dept_id' AS column_name, ward_id AS record_id, dept_id AS missing_value FROM wards

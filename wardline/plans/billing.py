@@ -133,7 +133,7 @@ def revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating what each report returns, used by the tests.
+# Equivalent SQL (DuckDB dialect) stating what each report returns; the tests compare the reports with it.
 BILL_LIST_SQL = """
 SELECT b.bill_id, b.bill_number, b.patient_id, b.bill_date, b.total_amount, b.discount, b.insurance_cover,
        CAST(b.total_amount - b.discount - b.insurance_cover AS DECIMAL(12,2)) AS net_payable,

@@ -43,7 +43,7 @@ def lab_turnaround(spark: SparkSession, root: str, late_hours: float = 48.0) ->
         "test_id", "test_name", "reports", "avg_hours", "late_share")
 
 
-# Reference SQL (DuckDB dialect) stating what each report returns, used by the tests.
+# Equivalent SQL (DuckDB dialect) stating what each report returns; the tests compare the reports with it.
 LAB_REPORT_LIST_SQL = """
 SELECT r.report_id, r.patient_id, p.full_name AS patient_name, d.full_name AS doctor_name, t.test_name,
        r.sample_date, r.result_value, r.result_status, r.remarks,

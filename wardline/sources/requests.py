@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wardline.schemas import BODY_FIELDS, BODY_SCHEMA, ITEM_FIELDS
+from wardline.schemas import BODY_FIELDS, BODY_SCHEMA
 from wardline.sources.tables import read_table
 
 CORRUPT = "_malformed"
@@ -45,4 +45,4 @@ def parse_change_requests(spark: SparkSession, root: str) -> DataFrame:
     return parse_requests(read_table(spark, root, "change_requests"))
 
 
-__all__ = ["parse_requests", "parse_change_requests", "is_object", "parsed_body", "ITEM_FIELDS"]
+__all__ = ["parse_requests", "parse_change_requests", "is_object", "parsed_body"]
