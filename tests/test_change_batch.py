@@ -1,0 +1,16 @@
+"""The whole-log job equals a one-request-at-a-time replay across every request kind."""
+
+from replay_model import replay
+from wardline.plans.changes.batch import BatchJob
+from wardline.plans.common import Hospital
+
+
+def test_whole_log_equals_sequential_replay(spark, sf0001):
+    got = {r["request_seq"]: r for r in BatchJob(Hospital(spark, sf0001)).run().outcomes.collect()}
+    want, _ = replay(sf0001, strict_body=True)
+    assert set(got) == set(want)
+    bad = [(seq, kind, (ok, reason, entity), (got[seq]["accepted"], got[seq]["reason"], got[seq]["entity_id"]))
+           for seq, (kind, ok, reason, entity, _) in want.items()
+           if (got[seq]["kind"], got[seq]["accepted"], got[seq]["reason"], got[seq]["entity_id"])
+           != (kind, ok, reason, entity)]
+    assert not bad, bad[:10]

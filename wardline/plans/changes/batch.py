@@ -617,14 +617,42 @@ class BatchJob:
         adm_state = self.adm.select("adkey", F.col("status").alias("_adm_status"))
         bill_exists = self.bill.select("bkey").withColumn("_b_ok", F.lit(True))
         live = self.live.select(F.col("adm").alias("_adm"), F.col("n").alias("_live_n"))
-        j = (r.join(dup_phone, SEQ, "left").join(email_holders, "_email", "left").join(exists, "pkey", "left")
-             .join(counts, "_pid", "left").join(doc_ok, SEQ, "left")
-             .join(slot_state, ["_did", "_t"], "left")
-             .withColumn("_day", F.to_date("_t")).join(visit_state, ["_pid", "_did", "_day"], "left")
-             .join(dkeys_code, "_code", "left").join(dkeys_email, "_email", "left")
-             .join(mcodes, "_code", "left").join(mnames, "_name", "left").join(med_exists, "mkey", "left")
-             .join(beds, "_bed", "left").join(appt_exists, "akey", "left").join(adm_state, "adkey", "left")
-             .join(bill_exists, "bkey", "left").join(live, "_adm", "left"))
+        # Each kind meets only the state it reads, so every branch is a short join
+        # chain; the branches are unioned with the columns a kind does not read left NULL.
+        def visits(df):
+            return df.withColumn("_day", F.to_date("_t")).join(visit_state, ["_pid", "_did", "_day"], "left")
+
+        lookups = {
+            "register_patient": lambda df: df.join(dup_phone, SEQ, "left").join(email_holders, "_email", "left"),
+            "update_patient": lambda df: df.join(dup_phone, SEQ, "left").join(exists, "pkey", "left"),
+            "delete_patient": lambda df: df.join(exists, "pkey", "left").join(counts, "_pid", "left"),
+            "book_appointment": lambda df: visits(df.join(slot_state, ["_did", "_t"], "left"))
+            .join(exists, "pkey", "left").join(doc_ok, SEQ, "left"),
+            "set_appointment_status": lambda df: df.join(appt_exists, "akey", "left"),
+            "cancel_appointment": lambda df: df.join(appt_exists, "akey", "left"),
+            "add_doctor": lambda df: df.join(dkeys_code, "_code", "left").join(dkeys_email, "_email", "left"),
+            "set_doctor_status": lambda df: df.join(doc_ok, SEQ, "left"),
+            "admit_patient": lambda df: df.join(counts, "_pid", "left").join(beds, "_bed", "left")
+            .join(exists, "pkey", "left").join(doc_ok, SEQ, "left"),
+            "discharge_patient": lambda df: df.join(adm_state, "adkey", "left"),
+            "add_medicine": lambda df: df.join(mcodes, "_code", "left").join(mnames, "_name", "left"),
+            "restock_medicine": lambda df: df.join(med_exists, "mkey", "left"),
+            "delete_medicine": lambda df: df.join(med_exists, "mkey", "left"),
+            "create_bill": lambda df: df.join(live, "_adm", "left").join(exists, "pkey", "left"),
+            "record_payment": lambda df: df.join(bill_exists, "bkey", "left"),
+            "add_lab_report": lambda df: df.join(exists, "pkey", "left").join(doc_ok, SEQ, "left"),
+        }
+        present_kinds = [row["kind"] for row in r.select("kind").distinct().collect()]
+        branches = [lookups[kd](r.filter(k == kd)) for kd in present_kinds if kd in lookups]
+        j = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), branches) if branches else r
+        for c, t in [("_dup_phone", "boolean"), ("_dup_email", "boolean"), ("_p_ok", "boolean"), ("active", "bigint"),
+                     ("refs", "bigint"), ("_d_ok", "boolean"), ("_live", "int"), ("_held", "int"),
+                     ("_open", "boolean"), ("_dcode_held", "boolean"), ("_demail_held", "boolean"),
+                     ("_bed_status", "string"), ("_mcode_held", "boolean"), ("_mname_held", "boolean"),
+                     ("_m_ok", "boolean"), ("_a_ok", "boolean"), ("_adm_status", "string"), ("_b_ok", "boolean"),
+                     ("_live_n", "bigint")]:
+            if c not in j.columns:
+                j = j.withColumn(c, F.lit(None).cast(t))
         flag = {
             ("register_patient", "duplicate_phone"): F.col("_dup_phone").isNotNull(),
             ("register_patient", "duplicate_email"): F.col("_email").isNotNull() & F.col("_dup_email").isNotNull(),
