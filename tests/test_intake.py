@@ -2,7 +2,22 @@
 
 import pytest
 
-from replay_model import as_text, load_requests, parse_body
+from replay_model import (
+    KINDS,
+    REQUIRED,
+    as_text,
+    in_domain,
+    is_date,
+    is_datetime,
+    is_int,
+    is_number,
+    is_phone,
+    is_positive_whole,
+    load_requests,
+    parse_body,
+    present,
+    too_long,
+)
 from wardline.plans.changes import intake
 from wardline.schemas import BODY_FIELDS, ITEM_FIELDS
 from wardline.sources.requests import parse_change_requests
@@ -62,3 +77,46 @@ def test_insert_defaults(spark, data_dir, root):
             want[(s, "payment_status")] = "pending"
     assert got == want, [k for k in set(got) ^ set(want)][:10] or [
         (k, got[k], want[k]) for k in got if got[k] != want[k]][:10]
+
+
+def python_reason(req, obj):
+    kind = req["kind"]
+    if obj is None or kind not in KINDS:
+        return "bad_request"
+    t = {k: as_text(v) for k, v in obj.items()}
+    if any(not present(t.get(f)) for f in REQUIRED.get(kind, [])):
+        return "missing_field"
+    if kind == "register_patient" and present(t.get("phone")) and not is_phone(t["phone"]):
+        return "bad_phone"
+    if kind == "restock_medicine" and not is_positive_whole(t.get("qty")):
+        return "bad_quantity"
+    bad = any(present(t.get(f)) and not is_int(t[f]) for f in
+              ["patient_id", "doctor_id", "bed_id", "test_id", "dept_id", "stock_qty", "experience_yrs"])
+    bad |= any(present(t.get(f)) and not is_date(t[f]) for f in ["dob", "joined_date", "expiry_date"])
+    bad |= present(t.get("appt_datetime")) and not is_datetime(t["appt_datetime"])
+    bad |= present(t.get("unit_price")) and not is_number(t["unit_price"])
+    bad |= any(present(t.get(f)) and not in_domain(t[f], d) for f, d in
+               [("gender", "gender"), ("blood_group", "blood_group"), ("appt_type", "appt_type"),
+                ("result_status", "result_status")])
+    items = obj.get("items")
+    if isinstance(items, list):
+        for it in items:
+            if isinstance(it, dict):
+                it = {k: as_text(v) for k, v in it.items()}
+                bad |= present(it.get("item_type")) and not in_domain(it["item_type"], "item_type")
+                bad |= present(it.get("unit_price")) and not is_number(it["unit_price"])
+    if bad:
+        return "bad_value"
+    limits = {"full_name": 100, "emergency_name": 100, "email": 100, "emp_code": 10, "med_code": 10,
+              "med_name": 150, "diagnosis": 255}
+    if any(too_long(t.get(f), n) for f, n in limits.items()):
+        return "too_long"
+    return None
+
+
+@pytest.mark.parametrize("root", ["sf0.01", "odd"])
+def test_field_validation(spark, data_dir, root):
+    path = f"{data_dir}/{root}"
+    got = {r["request_seq"]: r["reason"] for r in intake.validate_rows(spark, path).collect()}
+    want = {req["request_seq"]: python_reason(req, parse_body(req["body"])) for req in load_requests(path)}
+    assert got == want, [(k, got.get(k), want.get(k)) for k in want if got.get(k) != want.get(k)][:10]
