@@ -137,8 +137,8 @@ def substring_dedup(docs: DataFrame, window: int = 50) -> DataFrame:
 
 def _repeats(pairs: DataFrame, condition: str) -> DataFrame:
     """Per document, the fingerprints it shares with others as ``condition`` asks."""
-    spread = (pairs.groupBy("hash").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-              .where("first_doc < last_doc"))
+    spread = save(pairs.groupBy("hash").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+                  .where("first_doc < last_doc"))  # saved, so that Spark may split a common passage's side of the join
     return (pairs.join(spread, "hash").where(condition)
             .groupBy("doc_id").agg(F.collect_set("hash").alias("hashes")))
 
