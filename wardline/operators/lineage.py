@@ -42,6 +42,13 @@ def shared_folder(spark: SparkSession) -> str:
     return _local["path"]
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path for a new folder on shared storage, removed when the Python process ends."""
+    path = f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    _remove_at_exit(spark, path)
+    return path
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
@@ -60,7 +67,6 @@ def save(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and read it back: smaller than a checkpoint,
     and later plans read only the columns they need. Rows may be dealt to partitions anew."""
     spark = df.sparkSession
-    path = f"{shared_folder(spark).rstrip('/')}/saved-{uuid.uuid4().hex}"
-    _remove_at_exit(spark, path)
+    path = new_folder(spark, "saved")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
