@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from wardline.llm import simple8b
 from wardline.llm.bpe_automaton import Automaton, WordCodec, encode_and_decode, read_tokenizer
-from wardline.llm.pieces import AGREED
+from wardline.llm.pieces import AGREED, Splitter
 from wardline.llm.token_files import BYTE_LEVEL, read_token_files, write_token_files
 
 
@@ -90,9 +90,8 @@ def test_automaton_merges_in_order():
 
 def test_agreed_characters_split_and_fold_as_in_the_library():
     words, plain = Tokenizer.from_str(read_tokenizer()), Tokenizer.from_str(byte_level())
-    pieces = regex.compile(BYTE_LEVEL)
+    split = Splitter(plain, BYTE_LEVEL)
     for char in regex.findall(f"[{AGREED}]", "".join(chr(c) for c in range(0x1FFFF) if not 0xD800 <= c < 0xE000)):
         text = f"a{char}a1{char}1!{char}!"
-        assert [s for _, s in plain.pre_tokenizer.pre_tokenize_str(text)] == [m.span() for m in pieces.finditer(text)]
+        assert split(text) == [text[a:b] for _, (a, b) in plain.pre_tokenizer.pre_tokenize_str(text)], hex(ord(char))
         assert words.normalizer.normalize_str(text) == WordCodec._normalize(text), hex(ord(char))
-    assert unicodedata.normalize("NFC", "é") == "é"

@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
-from wardline.llm.pieces import PieceIds, Splitter, text_runs, worker_table
+from wardline.llm.pieces import PieceIds, Splitter, in_symbols, text_runs, worker_table
 
 #: How the tokenizer cuts normalized text into words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -33,13 +33,6 @@ _BLANK = regex.compile(r"\s+")
 NEVER = 1 << 60
 
 
-def byte_symbols() -> list[str]:
-    """The printable character that stands for each byte: itself, or the next one from U+0100 on."""
-    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    spare = iter(range(0x100, 0x200))
-    return [chr(b if b in plain else next(spare)) for b in range(256)]
-
-
 class Automaton:
     """Compiled from a BPE model's ``vocab`` (token: id) and ``merges`` (pairs, first merged first)."""
 
@@ -113,7 +106,6 @@ class WordCodec:
         tokenizer = Tokenizer.from_str(definition)
         self.split = Splitter(tokenizer, WORD_PATTERN, self._normalize)
         self.labels = {**self.automaton.labels, **{i: t for t, i in self.split.added.items()}}
-        self.symbols = byte_symbols()
         self.ids_of = PieceIds(lambda words: [self._encode(w) for w in words])
 
     @staticmethod
@@ -124,7 +116,7 @@ class WordCodec:
     def _encode(self, word: str) -> list[int]:
         if word in self.split.added:
             return [self.split.added[word]]
-        return self.automaton.encode("".join([self.symbols[b] for b in word.encode()]))
+        return self.automaton.encode(in_symbols(word))
 
     def encode(self, texts: list[str]):
         """Ids of all texts in a row, and the offset at which each starts."""

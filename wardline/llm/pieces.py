@@ -6,7 +6,9 @@ rest up. Tables live in the Python worker and serve its later tasks too.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,37 +28,56 @@ def worker_table(key: object, make: Callable[[], object]) -> object:
     return _workers[key]
 
 
+#: Letters, numbers and blanks among the characters up to U+017F, for the faster of two pattern engines.
+_LATIN = {r"\p{L}": "A-Za-zªµºÀ-ÖØ-öø-ſ", r"\p{N}": "0-9²³¹¼-¾", r"\s": "\t-\r \x85\xa0"}
+_BEYOND_LATIN = re.compile("[^\0-\u012f\u0131-\u017f]")  # without U+0130, whose small form is two characters
+
+
 class Splitter:
     """Pieces of a text, as the tokenizer's normalizer and pre-tokenizer cut it.
 
-    ``pattern`` is the tokenizer's own split pattern; ``normalize`` does what its normalizer
-    does. Texts with characters outside ``AGREED`` go through the tokenizer itself.
-    Added tokens found in a text stay whole.
+    ``pattern`` is the tokenizer's own split pattern, with its classes in brackets; ``normalize``
+    does what its normalizer does. Texts with characters outside ``AGREED`` go through the
+    tokenizer itself. Added tokens found in a text stay whole.
     """
 
     def __init__(self, tokenizer: Tokenizer, pattern: str, normalize: Callable[[str], str] = str):
         self.pattern, self.normalize, self.tokenizer = regex.compile(pattern), normalize, tokenizer
+        for name, characters in _LATIN.items():
+            pattern = pattern.replace(name, characters)
+        self.latin = re.compile(pattern)
         self.added = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-        self.cut = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")")
+        self.cut = re.compile("(" + "|".join(map(re.escape, self.added)) + ")")
 
     def __call__(self, text: str) -> list[str]:
-        if _OTHER.search(text) is None and "<|" not in text:
-            return self.pattern.findall(self.normalize(text))
+        if "<|" not in text:
+            return self._split(text)
         found = []
         for part in self.cut.split(text):
-            if part in self.added:
-                found.append(part)
-            elif _OTHER.search(part) is None:
-                found += self.pattern.findall(self.normalize(part))
-            elif part:
-                if self.tokenizer.normalizer:
-                    part = self.tokenizer.normalizer.normalize_str(part)
-                found += [part[a:b] for a, b in self._spans(part)]
+            found += [part] if part in self.added else self._split(part)
         return found
 
-    def _spans(self, part: str) -> Iterator[tuple[int, int]]:
-        """Piece spans; the library reports one entry per piece, with character offsets."""
-        return (span for _, span in self.tokenizer.pre_tokenizer.pre_tokenize_str(part))
+    def _split(self, text: str) -> list[str]:
+        if _BEYOND_LATIN.search(text) is None:
+            return self.latin.findall(self.normalize(text))
+        if _OTHER.search(text) is None:
+            return self.pattern.findall(self.normalize(text))
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+
+class _Numbers(dict):
+    """Numbers keys as they are first looked up, and lists the new ones."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, key: str) -> int:
+        self.new.append(key)
+        self[key] = number = len(self)
+        return number
 
 
 class PieceIds:
@@ -67,32 +88,28 @@ class PieceIds:
         self._clear()
 
     def _clear(self) -> None:
-        self.number: dict[str, int] = {}
+        self.number = _Numbers()
         self.ids, self.starts, self.used = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64), 0
 
-    def _learn(self, pieces: list[str]) -> None:
-        lists = self.encode(pieces)
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        have, end = len(self.number), self.used + int(sizes.sum())
+    def _learn(self) -> None:
+        lists = self.encode(self.number.new)
+        have, count, end = len(self.number) - len(lists), len(self.number), self.used + sum(map(len, lists))
         if end > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros(end, np.uint32)])
-        if have + len(pieces) + 1 > len(self.starts):
-            self.starts = np.concatenate([self.starts, np.zeros(have + len(pieces) + 1, np.int64)])
-        self.ids[self.used:end] = np.fromiter((i for own in lists for i in own), np.uint32, end - self.used)
-        self.starts[have + 1:have + len(pieces) + 1] = self.used + np.cumsum(sizes)
-        self.number.update(zip(pieces, range(have, have + len(pieces))))
-        self.used = end
+        if count + 1 > len(self.starts):
+            self.starts = np.concatenate([self.starts, np.zeros(count + 1, np.int64)])
+        self.ids[self.used:end] = np.fromiter(chain.from_iterable(lists), np.uint32, end - self.used)
+        self.starts[have + 1:count + 1] = self.used + np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)))
+        self.used, self.number.new = end, []
 
     def __call__(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offset at which each text starts."""
-        new = set().union(*texts) - self.number.keys()
-        if len(self.number) + len(new) > self.most and self.number:
+        if len(self.number) > self.most:
             self._clear()
-            new = set().union(*texts)
-        if new:
-            self._learn(list(new))
         counts = np.fromiter(map(len, texts), np.int64, len(texts))
-        at = np.fromiter((self.number[p] for own in texts for p in own), np.int64, int(counts.sum()))
+        at = np.fromiter(map(self.number.__getitem__, chain.from_iterable(texts)), np.int64, int(counts.sum()))
+        if self.number.new:
+            self._learn()
         sizes = self.starts[at + 1] - self.starts[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends[:-1], sizes)]
@@ -110,3 +127,19 @@ def text_runs(texts: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, list[
             row, run, size = row + len(run), [], 0
     if run:
         yield row, run
+
+
+def byte_symbols() -> list[str]:
+    """The printable character that stands for each byte in a byte-level vocabulary:
+    itself, or the next one from U+0100 on."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    spare = iter(range(0x100, 0x200))
+    return [chr(b if b in plain else next(spare)) for b in range(256)]
+
+
+_SYMBOLS = dict(enumerate(byte_symbols()))
+
+
+def in_symbols(piece: str) -> str:
+    """A piece's bytes, written as a byte-level vocabulary writes them."""
+    return piece.encode().decode("latin-1").translate(_SYMBOLS)

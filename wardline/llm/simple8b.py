@@ -18,21 +18,15 @@ BITS = np.array([60, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 _ESCAPE, _WHOLE = 0, len(COUNTS) - 1
 
 
-def _bit_lengths(values: np.ndarray) -> np.ndarray:
+def _too_narrow(values: np.ndarray) -> np.ndarray:
+    """The widest entry of ``BITS`` that is too narrow for each value."""
     found = np.zeros(values.shape, np.uint8)
     for bits in BITS[1:]:
-        found[values >> np.uint64(bits - 1) > 1] = bits  # needs more than these bits
+        found[values >= np.uint64(1 << int(bits))] = bits
     return found
 
 
-def _widest(need: np.ndarray, count: int) -> np.ndarray:
-    """Largest of each ``count`` neighbours along a block; the array is padded by 60."""
-    have, out = 1, need
-    while have * 2 <= count:
-        out = np.maximum(out[:, :-have], out[:, have:])
-        have *= 2
-    rest = count - have
-    return (np.maximum(out[:, :-rest], out[:, rest:]) if rest else out)[:, :BLOCK]
+_SHORT = _too_narrow(np.arange(1 << 16, dtype=np.uint64))  # the same for all values of 16 bits
 
 
 def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,10 +37,14 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     flat = np.zeros(blocks * BLOCK, np.uint64)
     flat[:n] = values
     padded[:, :BLOCK] = flat.reshape(blocks, BLOCK)
-    need = _bit_lengths(padded)
+    need = _SHORT[padded] if n and int(values.max()) < len(_SHORT) else _too_narrow(padded)
     choice = np.full((blocks, BLOCK), _ESCAPE, np.uint8)
+    widest, have = need, 1
     for selector in range(_WHOLE, 0, -1):  # the fullest word that fits wins
-        choice[_widest(need, COUNTS[selector]) < BITS[selector]] = selector
+        more = COUNTS[selector] - have  # ``widest`` spans so many numbers from each one on
+        if more:
+            widest, have = np.maximum(widest[:, :-more], widest[:, more:]), COUNTS[selector]
+        choice[widest[:, :BLOCK] < BITS[selector]] = selector
     lengths = np.full(blocks, BLOCK)
     lengths[-1:] = n - BLOCK * (blocks - 1)
     at, live, escaped = np.zeros(blocks, np.int64), np.arange(blocks), np.zeros(blocks, bool)

@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
 from wardline.llm import simple8b
-from wardline.llm.pieces import PieceIds, Splitter, text_runs, worker_table
+from wardline.llm.pieces import PieceIds, Splitter, in_symbols, text_runs, worker_table
 from wardline.operators.lineage import new_folder
 
 #: How byte-level tokenizers cut text into pieces.
-BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+BYTE_LEVEL = r" ?[\p{L}]+|'(?:s|t|re|ve|m|ll|d)| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"
 SCHEMA = ("part int, first long, n_ids int, doc_id array<long>, doc_ids array<int>, "
           "block_starts array<int>, words binary")
 
@@ -31,10 +31,12 @@ SCHEMA = ("part int, first long, n_ids int, doc_id array<long>, doc_ids array<in
 def _encoder(definition: str) -> tuple[Splitter, PieceIds]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task is one thread's work
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    encode = lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-    return Splitter(tokenizer, BYTE_LEVEL), PieceIds(encode)
+    split, model = Splitter(tokenizer, BYTE_LEVEL), tokenizer.model
+
+    def encode(pieces: list[str]) -> list[list[int]]:
+        return [[split.added[p]] if p in split.added else [t.id for t in model.tokenize(in_symbols(p))] for p in pieces]
+
+    return split, PieceIds(encode)
 
 
 def _write(definition: str, end_id: int):
@@ -92,7 +94,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per file part
     parts = rows.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    return (rows.join(parts, "part").withColumn("start", F.col("before") + F.col("first"))
+    # A part is a file's worth of rows, so ``parts`` has a few bytes for each file and can go to every task.
+    return (rows.join(F.broadcast(parts), "part").withColumn("start", F.col("before") + F.col("first"))
             .mapInArrow(_read, "doc_id long, start long, n_tokens long, ids array<long>, ids_crc32 long"))
 
 
