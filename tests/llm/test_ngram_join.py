@@ -54,7 +54,7 @@ def test_tree_keeps_every_pair_that_can_link():
     sets += [np.unique(np.append(s[pick.random(len(s)) > 0.08], pick.choice(4000, 3))) for s in sets for _ in range(5)]
     bits = np.zeros((len(sets), ngram_join.BITS), bool)
     for row, own in zip(bits, sets):
-        row[own % ngram_join.BITS] = True
+        row[own[:ngram_join.SIGNED] % ngram_join.BITS] = True
     bitmaps = np.packbits(bits, axis=1).view(np.uint64)
     a, b = tree_pairs(np.array([len(s) for s in sets]), bitmaps, np.arange(len(sets)), 0.75)
     kept = {frozenset(p) for p in zip(a.tolist(), b.tolist())}

@@ -15,6 +15,7 @@ are cut into blocks that meet two by two.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ from wardline.llm.components import components
 from wardline.operators.lineage import save
 
 SKETCH = 16
-BITS = 512
+BITS, SIGNED = 512, 64  # bits of a signature, and the smallest shingle fingerprints that set them
 LEAF = 16  # classes in a tree's leaf
 FAMILY = 8  # classes in a cell from which on its first one is compared with all others
 BLOCK = 2048
@@ -56,7 +57,7 @@ def _sketches(size: int):
                 sets.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                 sketches.append(own[:SKETCH].view(np.int64))
                 bits = np.zeros(BITS, bool)
-                bits[(own >> np.uint64(20)).astype(np.int64) % BITS] = True
+                bits[(own[:SIGNED] & np.uint64(0xFFFFF)).astype(np.int64) % BITS] = True
                 bitmaps.append(np.packbits(bits).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(sets, pa.binary()),
@@ -65,10 +66,18 @@ def _sketches(size: int):
     return run
 
 
+def _fewest(share: float) -> int:
+    """Smallest overlap of two linked sets' ``SIGNED`` smallest fingerprints, but for a chance of 1e-9."""
+    chance, n = 0.0, 0
+    while (chance := chance + math.comb(SIGNED, n) * share**n * (1 - share) ** (SIGNED - n)) < 1e-9:
+        n += 1
+    return n
+
+
 class _Level:
     """Nodes of one level of a signature tree; node ``i`` has the nodes from ``LEAF * i`` below it.
 
-    ``least`` and ``most`` bound the members' sizes, ``spare`` their shingles beyond the bits set;
+    ``least`` and ``most`` bound the members' sizes, ``spare`` their signed shingles beyond the bits set;
     ``labels`` has the component that all members are in, or -1."""
 
     def __init__(self, bitmaps: np.ndarray, least: np.ndarray, most: np.ndarray, spare: np.ndarray, labels: np.ndarray):
@@ -85,6 +94,7 @@ class _Level:
         """Whether members of nodes ``a`` and ``b`` could overlap enough and are not linked yet."""
         overlap = np.bitwise_count(self.bitmaps[a] & self.bitmaps[b]).sum(1) + np.minimum(self.spare[a], self.spare[b])
         needed = share / (1 + share) * (self.least[a] + self.least[b])
+        needed = np.where(np.maximum(self.most[a], self.most[b]) > SIGNED, np.minimum(needed, _fewest(share)), needed)
         sizes = (self.most[a] >= share * self.least[b] - 1e-9) & (self.most[b] >= share * self.least[a] - 1e-9)
         return sizes & (overlap >= needed - 1e-9) & ((self.labels[a] != self.labels[b]) | (self.labels[a] < 0))
 
@@ -94,8 +104,8 @@ def tree_pairs(sizes: np.ndarray, bitmaps: np.ndarray, labels: np.ndarray, share
 
     ``labels`` are the components known so far; members of one are not paired."""
     order = np.lexsort((labels, sizes))
-    # A bit may stand for several shingles: a set's shingles beyond its bits may overlap unseen.
-    spare = sizes - np.bitwise_count(bitmaps).sum(1)
+    # A bit may stand for several shingles: those beyond the bits set may overlap unseen.
+    spare = np.minimum(sizes, SIGNED) - np.bitwise_count(bitmaps).sum(1)
     levels = [_Level(bitmaps[order], sizes[order], sizes[order], spare[order], labels[order])]
     while len(levels[-1].least) > 1:
         levels.append(levels[-1].parent())

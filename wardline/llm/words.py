@@ -87,22 +87,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial hash of each span of ``values``, from running sums (the Rabin-Karp rolling hash)."""
+def running_hash(values: np.ndarray) -> np.ndarray:
+    """Running sums from which ``span_hash`` takes the hash of any span (the Rabin-Karp rolling hash)."""
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers(_BASE, len(values)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(values) + 1)[starts] + (ends - starts).astype(np.uint64))
+    return sums
+
+
+def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Fingerprint of the values from each start to its end; the same wherever they stand."""
+    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts] + (ends - starts).astype(np.uint64))
 
 
 def word_hashes(words: Words, lower: bool = False) -> np.ndarray:
     """One fingerprint per word; with ``lower``, A-Z count as a-z."""
-    return _span_hashes((_BYTE_LOWER if lower else _BYTE)[words.data], words.starts, words.ends)
+    return span_hash(running_hash((_BYTE_LOWER if lower else _BYTE)[words.data]), words.starts, words.ends)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Fingerprint of the ``size`` words from each word on; windows may run over a text's end."""
     starts = np.arange(max(0, len(hashes) - size + 1))
-    return _span_hashes(hashes, starts, starts + size)
+    return span_hash(running_hash(hashes), starts, starts + size)
 
 
 def window_starts(first: np.ndarray, size: int) -> np.ndarray:
