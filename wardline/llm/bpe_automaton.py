@@ -31,6 +31,7 @@ from wardline.llm.pieces import PieceIds, Splitter, in_symbols, text_runs, worke
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _BLANK = regex.compile(r"\s+")
 NEVER = 1 << 60
+MOST_ARCS = 500_000  # in the transition table, which then starts anew
 
 
 class Automaton:
@@ -84,6 +85,8 @@ class Automaton:
                 if state >= 0:
                     open_ = self.arcs.get((state, token))
                     if open_ is None:
+                        if len(self.arcs) >= MOST_ARCS:
+                            self.arcs.clear()
                         open_ = self.arcs[state, token] = self._arc(state, token)
                     if not open_:
                         continue

@@ -8,7 +8,7 @@ every pair of nodes whose members cannot overlap enough, and nodes that are link
 The pairs left are checked on their whole sets.
 
 Cells of many classes, such as families of near copies, first compare each class with the
-cell's smallest id, so that their trees need not list all pairs of one family; very large ones
+cell's best-connected one, so that their trees need not list all pairs of one family; very large ones
 are cut into blocks that meet two by two.
 """
 
@@ -27,7 +27,7 @@ from wardline.llm.components import components
 from wardline.operators.lineage import save
 
 SKETCH = 16
-BITS, SIGNED = 512, 64  # bits of a signature, and the smallest shingle fingerprints that set them
+BITS, SIGNED = 2048, 128  # bits of a signature, and the smallest shingle fingerprints that set them
 LEAF = 16  # classes in a tree's leaf
 FAMILY = 8  # classes in a cell from which on its first one is compared with all others
 BLOCK = 2048
@@ -66,12 +66,21 @@ def _sketches(size: int):
     return run
 
 
-def _fewest(share: float) -> int:
-    """Smallest overlap of two linked sets' ``SIGNED`` smallest fingerprints, but for a chance of 1e-9."""
-    chance, n = 0.0, 0
-    while (chance := chance + math.comb(SIGNED, n) * share**n * (1 - share) ** (SIGNED - n)) < 1e-9:
-        n += 1
-    return n
+def _fewest() -> np.ndarray:
+    """For each hundredth of a set that another one holds, how many of the set's ``SIGNED`` smallest
+    fingerprints the other has at least, but for a chance of 1e-9."""
+    out = np.zeros(101)
+    for part in range(101):
+        chance, share = 0.0, part / 100
+        for n in range(SIGNED + 1):
+            chance += math.comb(SIGNED, n) * share**n * (1 - share) ** (SIGNED - n)
+            if chance >= 1e-9:
+                out[part] = n
+                break
+    return out
+
+
+_FEWEST = _fewest()
 
 
 class _Level:
@@ -94,7 +103,9 @@ class _Level:
         """Whether members of nodes ``a`` and ``b`` could overlap enough and are not linked yet."""
         overlap = np.bitwise_count(self.bitmaps[a] & self.bitmaps[b]).sum(1) + np.minimum(self.spare[a], self.spare[b])
         needed = share / (1 + share) * (self.least[a] + self.least[b])
-        needed = np.where(np.maximum(self.most[a], self.most[b]) > SIGNED, np.minimum(needed, _fewest(share)), needed)
+        largest = np.maximum(self.most[a], self.most[b])
+        held = _FEWEST[np.minimum(100, 100 * needed / np.maximum(largest, 1)).astype(np.int64)]
+        needed = np.where(largest > SIGNED, np.minimum(needed, held), needed)
         sizes = (self.most[a] >= share * self.least[b] - 1e-9) & (self.most[b] >= share * self.least[a] - 1e-9)
         return sizes & (overlap >= needed - 1e-9) & ((self.labels[a] != self.labels[b]) | (self.labels[a] < 0))
 
@@ -146,6 +157,16 @@ def _starts(table: pa.Table, key: list[str]) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+def _first_shared(sketches: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest entry that rows ``a`` and ``b`` of ``sketches`` have in common; 0 fills short rows."""
+    out = np.zeros(len(a), np.int64)
+    for i in range(0, len(a), 65536):
+        left, right = sketches[a[i:i + 65536]], sketches[b[i:i + 65536]]
+        shared = (left[:, :, None] == right[:, None, :]).any(2) & (left != 0)
+        out[i:i + 65536] = np.where(shared, left, np.iinfo(np.int64).max).min(1)
+    return out
+
+
 def _candidates(share: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in _whole_cells(batches, ["cell", "block_a", "block_b"]):
@@ -153,11 +174,15 @@ def _candidates(share: float):
             a_block, b_block = table["block_a"].to_numpy(), table["block_b"].to_numpy()
             raw = b"".join(table["bitmap"].to_pylist())
             bitmaps = np.frombuffer(raw, np.uint64).reshape(len(ids), BITS // 64)
+            lists = table["sketch"].combine_chunks()
+            sketches, sizes_of = np.zeros((len(ids), SKETCH), np.int64), lists.value_lengths().to_numpy()
+            sketches[np.arange(SKETCH) < sizes_of[:, None]] = lists.flatten().to_numpy()
             pairs = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
             for start, end in zip(starts, [*starts[1:], len(ids)]):
                 if end - start > 1 and labels[start:end].min() != labels[start:end].max():
                     a, b = tree_pairs(sizes[start:end], bitmaps[start:end], labels[start:end], share)
                     apart = (salt[start:end][a] != salt[start:end][b]) | (a_block[start] == b_block[start])
+                    apart &= _first_shared(sketches[start:end], a, b) == table["cell"][start].as_py()  # listed by one cell only
                     pairs.append((ids[start:end][a[apart]], ids[start:end][b[apart]]))
             a, b = (np.concatenate(x) for x in zip(*pairs))
             found = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
@@ -222,15 +247,19 @@ def near_documents(docs: DataFrame, size: int = 5, share: float = 0.75) -> DataF
     classes = save(known.groupBy("shingles", "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("bitmap").alias("bitmap")))
     cells = classes.select(F.explode("sketch").alias("cell"), "doc_id")
-    shared = save(cells.groupBy("cell").agg(F.count("*").alias("classes"), F.min("doc_id").alias("first")).where("classes > 1"))
+    shared = cells.groupBy("cell").agg(F.count("*").alias("classes")).where("classes > 1")
     cells = save(cells.join(shared, "cell"))
+    # The text that a family's copies were made from shares most with them, so it stands for the family.
+    known_by = cells.groupBy("doc_id").agg(F.sum("classes").alias("known_by"))
+    first = save(cells.where(F.col("classes") > FAMILY).join(known_by, "doc_id")
+                 .groupBy("cell").agg(F.max(F.struct("known_by", "doc_id")).alias("first")).select("cell", "first.doc_id"))
 
-    stars = cells.where((F.col("classes") > FAMILY) & (F.col("first") != F.col("doc_id"))).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    stars = cells.join(first.withColumnRenamed("doc_id", "a"), "cell").select("a", F.col("doc_id").alias("b")).where("a <> b")
     stars = save(_likely(stars.distinct(), classes))
     links = save(_verify(docs, stars, size, share)) if not stars.isEmpty() else stars.select("a", "b")
     labels = components(links) if not links.isEmpty() else None
 
-    members = cells.join(classes.select("doc_id", "n_shingles", "bitmap"), "doc_id")
+    members = cells.join(classes.select("doc_id", "n_shingles", "bitmap", "sketch"), "doc_id")
     if labels is not None:
         members = members.join(labels.select(F.col("id").alias("doc_id"), F.col("component_id").alias("label")), "doc_id", "left")
     else:
@@ -240,7 +269,7 @@ def near_documents(docs: DataFrame, size: int = 5, share: float = 0.75) -> DataF
     members = (members.withColumn("salt", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
                .select("cell", F.least("salt", "other").alias("block_a"), F.greatest("salt", "other").alias("block_b"),
-                       "salt", "doc_id", "n_shingles", "label", "bitmap"))
+                       "salt", "doc_id", "n_shingles", "label", "bitmap", "sketch"))
     key = ["cell", "block_a", "block_b"]
     pairs = save(members.repartition(*key).sortWithinPartitions(*key).mapInArrow(_candidates(share), "a long, b long")
                  .where("a <> b").distinct())

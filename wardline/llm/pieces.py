@@ -83,7 +83,7 @@ class _Numbers(dict):
 class PieceIds:
     """Token ids of pieces; ``encode`` gets the distinct pieces not met before."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 250_000):
         self.encode, self.most = encode, most
         self._clear()
 

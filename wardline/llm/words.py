@@ -32,7 +32,7 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def slices(texts: pa.Array | pa.ChunkedArray, most_bytes: int = 1 << 21) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def slices(texts: pa.Array | pa.ChunkedArray, most_bytes: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of whole texts of about ``most_bytes``.
 
     Yields first row, end row, the bytes, and the byte offset at which each text starts
