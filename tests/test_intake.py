@@ -91,7 +91,7 @@ def python_reason(req, obj):
     if kind == "restock_medicine" and not is_positive_whole(t.get("qty")):
         return "bad_quantity"
     bad = any(present(t.get(f)) and not is_int(t[f]) for f in
-              ["patient_id", "doctor_id", "bed_id", "test_id", "dept_id", "stock_qty", "experience_yrs"])
+              ["patient_id", "doctor_id", "admission_id", "bed_id", "test_id", "dept_id", "stock_qty", "experience_yrs"])
     bad |= any(present(t.get(f)) and not is_date(t[f]) for f in ["dob", "joined_date", "expiry_date"])
     bad |= present(t.get("appt_datetime")) and not is_datetime(t["appt_datetime"])
     bad |= present(t.get("unit_price")) and not is_number(t["unit_price"])

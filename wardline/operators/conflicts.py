@@ -26,15 +26,11 @@ from pyspark.sql import functions as F
 from wardline.operators.lineage import cut
 
 
-class TooManyRounds(RuntimeError):
-    pass
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def first_come(candidates: DataFrame, seq: str, keys: list[str], max_rounds: int = 100_000) -> DataFrame:
+def first_come(candidates: DataFrame, seq: str, keys: list[str]) -> DataFrame:
     """Sequence numbers of the candidates accepted in first-come order.
 
     ``candidates`` holds ``seq`` (unique) and the key columns; a NULL key
@@ -43,11 +39,7 @@ def first_come(candidates: DataFrame, seq: str, keys: list[str], max_rounds: int
     """
     undecided = cut(candidates.select(seq, *keys))
     accepted: list[DataFrame] = []
-    rounds = 0
     while not undecided.isEmpty():
-        rounds += 1
-        if rounds > max_rounds:
-            raise TooManyRounds(f"conflict resolution did not finish in {max_rounds} rounds")
         late = []
         for k in keys:
             holders = undecided.filter(F.col(k).isNotNull()).select(seq, k)

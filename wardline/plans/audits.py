@@ -15,10 +15,11 @@ from pyspark.sql.types import StringType
 
 from wardline.functions.text import ci
 from wardline.operators.sequence import running_max_before
+from wardline.plans import appointments, billing, census, pharmacy
 from wardline.plans.common import Hospital
 from wardline.schemas import DOMAINS, ENUM_COLUMNS, EXPORTED, PRIMARY_KEY, REFERENCES, REQUIRED, TABLES, UNIQUE_KEYS
-from wardline.sources.requests import is_object, parsed_body
-from wardline.sources.tables import read_table
+from wardline.sources.requests import is_object
+from wardline.sources.tables import read_table, register_views
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -99,7 +100,7 @@ def request_log_profile(spark: SparkSession, root: str) -> DataFrame:
     copies = raw.groupBy("kind").agg(F.count(F.lit(1)).alias("rows"))
     distinct = raw.dropDuplicates(["request_seq"])
     flagged = distinct.select("request_seq", "request_ts", "kind",
-                              (~is_object(F.col("body"), parsed_body(F.col("body")))).alias("corrupt"))
+                              (~is_object(F.col("body"))).alias("corrupt"))
     flagged = running_max_before(flagged, "request_seq", "request_ts", "prev_max")
     late = F.col("request_ts") < F.col("prev_max") - F.expr("INTERVAL 1 HOUR")
     per_kind = flagged.groupBy("kind").agg(
@@ -173,7 +174,8 @@ def ingest_tables(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
     Returns one row per (table, key, reason). With ``out``, writes each clean
     table to ``out/clean/<table>``, the quarantined rows with their reason to
-    ``out/quarantine/<table>``, and registers the clean tables as temp views.
+    ``out/quarantine/<table>``. Registers the tables, clean ones if written, and the reports
+    that SQL users ask for most as temp views.
     """
     tables = {name: read_table(spark, root, name) for name in EXPORTED}
     checked = _quarantine_reasons(tables)
@@ -187,9 +189,12 @@ def ingest_tables(spark: SparkSession, root: str, out: str | None = None) -> Dat
             clean = rows.filter(F.col("_reason").isNull()).drop("_reason")
             clean.write.mode("overwrite").parquet(f"{out}/clean/{name}")
             bad.write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
-    if out is not None:
-        for name in checked:
-            spark.read.parquet(f"{out}/clean/{name}").createOrReplaceTempView(name)
+    shown = tables if out is None else {name: spark.read.parquet(f"{out}/clean/{name}") for name in checked}
+    register_views(spark, shown, {
+        "admitted_census": census.admitted_census(spark, root),
+        "todays_appointments": appointments.todays_appointments(spark, root),
+        "low_stock": pharmacy.low_stock(spark, root),
+        "outstanding_bills": billing.outstanding_bills(spark, root)})
     return _union(reports).dropDuplicates()
 
 

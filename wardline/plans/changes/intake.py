@@ -28,7 +28,7 @@ from wardline.sources.tables import read_table
 SEQ = "request_seq"
 # Kinds whose status fields are judged by their own jobs rather than here.
 OWN_STATUS_CHECK = {"set_appointment_status", "set_doctor_status", "record_payment"}
-ID_FIELDS = ["patient_id", "doctor_id", "bed_id", "test_id", "dept_id"]
+ID_FIELDS = ["patient_id", "doctor_id", "admission_id", "bed_id", "test_id", "dept_id"]
 DATE_FIELDS = ["dob", "joined_date", "expiry_date"]
 LIMITS = {"full_name": 100, "emergency_name": 100, "email": 100, "emp_code": 10, "med_code": 10,
           "med_name": 150, "diagnosis": 255}

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.money import net_payable
 from wardline.functions.validation import as_long, canonical, first_reason, in_domain, is_number, present
 from wardline.operators.conflicts import first_accepted, first_come
 from wardline.operators.lineage import cut
-from wardline.operators.sequence import number_in_order
+from wardline.operators.sequence import running_sums_before
 from wardline.plans.changes.common import ChangeResult, assign_ids, finish, max_id, requests_of
 from wardline.plans.changes.scheduling import missing
 from wardline.plans.common import Hospital
 from wardline.schemas import MONEY
 
 SEQ = "request_seq"
-ITEMS_PER_BILL = 1_000_000
 
 
 class MalformedBillNumber(ValueError):
@@ -38,9 +37,22 @@ def last_sequence(bills: DataFrame) -> int:
 def _bad_item():
     def bad(x):
         qty_ok = ~present(x["qty"]) | F.coalesce(x["qty"].rlike(r"\A0*[1-9][0-9]*\z"), F.lit(False))
-        return (~present(x["description"]) | ~present(x["item_type"]) | ~present(x["unit_price"])
+        fits = (~present(x["qty"]) | x["qty"].try_cast("int").isNotNull()) & _price(x["unit_price"]).isNotNull()
+        return (~fits | ~present(x["description"]) | ~present(x["item_type"]) | ~present(x["unit_price"])
                 | ~in_domain(x["item_type"], "item_type") | ~is_number(x["unit_price"]) | ~qty_ok)
-    return F.coalesce(F.exists(F.col("items"), bad), F.lit(False))
+    return F.coalesce(F.exists(F.col("items"), bad), F.lit(False)) | (F.col("items").isNotNull() & _total(F.col("items")).isNull())
+
+
+def _price(text: Column) -> Column:
+    """A unit price rounded to cents; NULL when it does not fit the column."""
+    return F.round(text.try_cast("decimal(38,10)"), 2).try_cast("decimal(10,2)")
+
+
+def _total(items: Column) -> Column:
+    """Sum of the requested items; NULL when it does not fit the bill's column."""
+    amounts = F.transform(items, lambda x: F.coalesce(x["qty"].try_cast("int"), F.lit(1)).cast("decimal(10,0)")
+                          * F.coalesce(_price(x["unit_price"]), F.lit(0)))
+    return F.aggregate(amounts, F.lit(0).cast("decimal(38,2)"), lambda sum_, x: (sum_ + x).cast("decimal(38,2)")).try_cast(MONEY)
 
 
 def create_bills_job(h: Hospital) -> ChangeResult:
@@ -79,15 +91,14 @@ def create_bills_job(h: Hospital) -> ChangeResult:
 
     def deduction(name):
         given = F.array_contains(F.col("_keys"), name)
-        return F.when(given, F.col(name).try_cast("decimal(38,10)")).otherwise(F.lit(0)).cast(MONEY)
+        return F.when(given, F.col(name).try_cast("decimal(38,10)")).otherwise(F.lit(0)).try_cast(MONEY)
 
     priced = F.transform(F.coalesce(F.col("items"), F.array().cast(
         "array<struct<description:string,item_type:string,qty:string,unit_price:string>>")), lambda x: F.struct(
         x["description"].alias("description"), canonical(x["item_type"], "item_type").alias("item_type"),
         F.coalesce(x["qty"].try_cast("int"), F.lit(1)).alias("qty"),
-        F.round(x["unit_price"].try_cast("decimal(38,10)"), 2).cast("decimal(10,2)").alias("unit_price")))
-    total = F.aggregate(priced, F.lit(0).cast("decimal(22,2)"),
-                        lambda acc, x: (acc + x["qty"].cast("decimal(10,0)") * x["unit_price"]).cast("decimal(22,2)"))
+        _price(x["unit_price"]).alias("unit_price")))
+    total = F.coalesce(_total(F.col("items")), F.lit(0))
     headers = judged.filter(ok).select(
         SEQ, "bill_id", "bill_number", F.col("_p").alias("patient_id"), F.col("_adm").alias("admission_id"),
         F.col("request_ts").alias("bill_date"), total.cast(MONEY).alias("total_amount"),
@@ -98,18 +109,12 @@ def create_bills_job(h: Hospital) -> ChangeResult:
         priced.alias("_items"))
     headers = cut(headers)
     # Item ids continue from the largest stored item id, in (bill, position) order.
-    items = headers.select("bill_id", F.posexplode("_items").alias("_pos", "_it"))
-    items = items.withColumn("_iseq", F.col("bill_id") * ITEMS_PER_BILL + F.col("_pos"))
     item_base = stored.select(F.explode("items").alias("_i")).agg(F.max("_i.item_id")).first()[0] or 0
-    items = number_in_order(items, "_iseq", "item_id", start=int(item_base) + 1)
-    nested = items.groupBy("bill_id").agg(F.array_sort(F.collect_list(F.struct(
-        F.col("_pos"), F.struct(F.col("item_id"), F.col("_it.description").alias("description"),
-                                F.col("_it.item_type").alias("item_type"), F.col("_it.qty").alias("qty"),
-                                F.col("_it.unit_price").alias("unit_price")).alias("v")))).alias("_a"))
-    nested = nested.select("bill_id", F.transform("_a", lambda e: e["v"]).alias("items"))
-    item_type = stored.schema["items"].dataType
-    created = headers.join(nested, "bill_id", "left").withColumn(
-        "items", F.coalesce(F.col("items"), F.array().cast(item_type)))
+    created = running_sums_before(headers.withColumn("_n", F.size("_items")), "bill_id", {"_n": "_before"})
+    created = created.withColumn("items", F.transform("_items", lambda x, i: F.struct(
+        (F.lit(int(item_base) + 1) + F.col("_before") + i).cast("bigint").alias("item_id"),
+        x["description"].alias("description"), x["item_type"].alias("item_type"), x["qty"].alias("qty"),
+        x["unit_price"].alias("unit_price"))))
     outcomes = judged.join(headers.select(SEQ, "total_amount", F.col("discount").alias("_disc"),
                                           F.col("insurance_cover").alias("_cover")), SEQ, "left").select(
         SEQ, ok.alias("accepted"), "reason", "bill_id", "bill_number", "total_amount",

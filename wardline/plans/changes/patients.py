@@ -121,7 +121,7 @@ def update_job(h: Hospital) -> ChangeResult:
                   .join(part.select("t").distinct(), "t", "left_semi"))
     overlay = cut(part.limit(0).select(F.col("t").alias("q"), "phone"))
     undecided = cut(part)
-    decided: list[DataFrame] = []
+    decided = [part.select(SEQ, F.lit(False).alias("_dup")).limit(0)]
     while not undecided.isEmpty():
         cur_t = undecided.join(current, "t", "left")
         cur_t = cur_t.join(overlay.select(F.col("q").alias("t"), F.col("phone").alias("_ov")), "t", "left") \

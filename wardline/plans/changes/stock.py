@@ -80,7 +80,8 @@ def add_medicines(spark: SparkSession, root: str, out: str | None = None) -> Dat
 def restock_job(h: Hospital) -> ChangeResult:
     """Add positive whole quantities to stock; repeats accumulate (a partial sum per medicine)."""
     r = requests_of(h, "restock_medicine")
-    good = is_positive_whole(F.col("qty"))
+    # A quantity that no stock column holds is refused, so that it cannot stop the other requests.
+    good = is_positive_whole(F.col("qty")) & F.col("qty").try_cast("decimal(38,10)").try_cast("int").isNotNull()
     r = cut(r.withColumn("reason", F.when(~good, F.lit("bad_quantity"))))
     added = (r.filter(F.col("reason").isNull())
              .select(F.col("target_id").alias("med_id"), F.col("qty").try_cast("decimal(38,0)").alias("_q"))

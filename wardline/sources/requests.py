@@ -10,34 +10,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from wardline.schemas import BODY_FIELDS, BODY_SCHEMA
+from wardline.schemas import BODY_FIELDS, REQUEST_ITEM
 from wardline.sources.tables import read_table
 
-CORRUPT = "_malformed"
-_PARSE_SCHEMA = StructType(list(BODY_SCHEMA.fields) + [StructField(CORRUPT, StringType(), True)])
-_OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
+_MEMBERS = StructType([StructField(f, StringType(), True) for f in [*BODY_FIELDS, "items"]])
+_OTHER = r'[^"0-9\-]*+'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = rf"\G({_OTHER}(?:{_STRING}{_OTHER})*+)(-?[0-9][0-9.eE+\-]*+)"
 
 
-def parsed_body(body: Column) -> Column:
-    return F.from_json(body, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+def is_object(body: Column) -> Column:
+    """The body is one well-formed JSON object (not an array, scalar, null, truncated or trailing text)."""
+    wrapped = F.concat(F.lit("["), body, F.lit("]"))
+    return F.coalesce((F.json_array_length(wrapped) == 1)
+                      & F.schema_of_variant(F.try_parse_json(wrapped)).startswith("ARRAY<OBJECT"), F.lit(False))
 
 
-def is_object(body: Column, parsed: Column) -> Column:
-    """The body is a well-formed JSON object (not an array, scalar, null or truncated text)."""
-    return F.coalesce(body.rlike(_OBJECT_SHAPE) & parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
+def parsed_body(body: Column) -> Column:
+    """Every member of a JSON object as text; numbers keep their spelling, because they are quoted first."""
+    return F.from_json(F.regexp_replace(body, _NUMBER, '$1"$2"'), _MEMBERS)
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """One row per distinct request_seq with every body member as text and a ``corrupt`` flag."""
+    """One row per distinct request_seq with every body member as text and a ``corrupt`` flag.
+
+    ``items`` is NULL when the member is no list of objects."""
     distinct = requests.dropDuplicates(["request_seq"])
-    j = parsed_body(F.col("body"))
-    staged = distinct.select("request_seq", "request_ts", "kind", "target_id", j.alias("_j"), "body")
-    ok = is_object(F.col("body"), F.col("_j"))
-    fields = [F.when(ok, F.col("_j")[f]).alias(f) for f in BODY_FIELDS]
-    items = F.when(ok, F.col("_j")["items"]).alias("items")
-    return staged.select("request_seq", "request_ts", "kind", "target_id", (~ok).alias("corrupt"), *fields, items)
+    staged = distinct.select("request_seq", "request_ts", "kind", "target_id", is_object(F.col("body")).alias("_ok"), "body")
+    staged = staged.withColumn("_j", F.when(F.col("_ok"), parsed_body(F.col("body"))))
+    fields = [F.col("_j")[f].alias(f) for f in BODY_FIELDS]
+    items = F.from_json(F.col("_j")["items"], ArrayType(REQUEST_ITEM)).alias("items")
+    return staged.select("request_seq", "request_ts", "kind", "target_id", (~F.col("_ok")).alias("corrupt"), *fields, items)
 
 
 def parse_change_requests(spark: SparkSession, root: str) -> DataFrame:
