@@ -5,11 +5,13 @@ shingle fingerprints meet in a cell; two sets at the threshold share one but for
 (1 - threshold) ** SKETCH. Within a cell, a signature tree holds the classes: each node has the
 OR of its members' token bitmaps and their range of sizes. Walking the tree against itself drops
 every pair of nodes whose members cannot overlap enough, and nodes that are linked already.
-The pairs left are checked on their whole sets.
+Classes that the walk leaves with a partner meet again in the same cell with their whole texts,
+where pairs are decided on whole sets. Only links that join two groups leave a cell, so its
+output grows with its classes, not with their pairs.
 
 Cells of many classes, such as families of near copies, first compare each class with the
-cell's best-connected one, so that their trees need not list all pairs of one family; very large ones
-are cut into blocks that meet two by two.
+cell's best-connected one, so that most of a family is one group before its tree is walked; very
+large ones are cut into blocks that meet two by two.
 """
 
 from __future__ import annotations
@@ -30,7 +32,8 @@ SKETCH = 16
 BITS, SIGNED = 2048, 128  # bits of a signature, and the smallest shingle fingerprints that set them
 LEAF = 16  # classes in a tree's leaf
 FAMILY = 8  # classes in a cell from which on its first one is compared with all others
-BLOCK = 2048
+BLOCK, HELD = 2048, 4_000_000  # classes of a block, and shingles of all their sets
+CELL = ["cell", "block_a", "block_b"]
 COMPARED = 512  # documents that one task run compares with a copy of the same one
 
 
@@ -48,6 +51,12 @@ def _shingles(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield W.window_hashes(hashes[a:b], b - a) if b > a else np.zeros(0, np.uint64)
 
 
+def _bitmap(shingles: np.ndarray) -> bytes:
+    bits = np.zeros(BITS, bool)
+    bits[(shingles[:SIGNED] & np.uint64(0xFFFFF)).astype(np.int64) % BITS] = True
+    return np.packbits(bits).tobytes()
+
+
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,9 +65,7 @@ def _sketches(size: int):
                 counts.append(len(own))
                 sets.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                 sketches.append(own[:SKETCH].view(np.int64))
-                bits = np.zeros(BITS, bool)
-                bits[(own[:SIGNED] & np.uint64(0xFFFFF)).astype(np.int64) % BITS] = True
-                bitmaps.append(np.packbits(bits).tobytes())
+                bitmaps.append(_bitmap(own))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(sets, pa.binary()),
                  pa.array(sketches, pa.list_(pa.int64())), pa.array(bitmaps, pa.binary())],
@@ -121,16 +128,17 @@ def tree_pairs(sizes: np.ndarray, bitmaps: np.ndarray, labels: np.ndarray, share
     while len(levels[-1].least) > 1:
         levels.append(levels[-1].parent())
     a = b = np.zeros(1, np.int64)
+    steps = np.arange(LEAF)
     for level in levels[-2::-1]:
-        n = len(level.least)
-        steps = np.arange(LEAF)
-        left = (a[:, None, None] * LEAF + steps[:, None] + 0 * steps).ravel()
-        right = (b[:, None, None] * LEAF + 0 * steps[:, None] + steps).ravel()
-        real = (left < n) & (right < n) & ((left < right) if level is levels[0] else (left <= right))
-        a, b = left[real], right[real]
-        keep = np.concatenate([level.may_link(a[i:i + 65536], b[i:i + 65536], share) for i in range(0, len(a), 65536)]) \
-            if len(a) else np.zeros(0, bool)
-        a, b = a[keep], b[keep]
+        n, kept = len(level.least), [(a[:0], b[:0])]
+        for i in range(0, len(a), 256):
+            left = (a[i:i + 256, None, None] * LEAF + steps[:, None] + 0 * steps).ravel()
+            right = (b[i:i + 256, None, None] * LEAF + 0 * steps[:, None] + steps).ravel()
+            real = (left < n) & (right < n) & ((left < right) if level is levels[0] else (left <= right))
+            left, right = left[real], right[real]
+            keep = level.may_link(left, right, share)
+            kept.append((left[keep], right[keep]))
+        a, b = (np.concatenate(x) for x in zip(*kept))
     return (order[a], order[b]) if len(levels) > 1 else (a[:0], b[:0])
 
 
@@ -167,26 +175,81 @@ def _first_shared(sketches: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndar
     return out
 
 
-def _candidates(share: float):
+def _cell_pairs(cell: pa.Table, sketches: np.ndarray, sizes: np.ndarray, bitmaps: np.ndarray,
+                share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a cell's rows that its tree leaves and that no other cell or block lists."""
+    labels, salt = cell["label"].to_numpy(), cell["salt"].to_numpy()
+    if len(labels) < 2 or labels.min() == labels.max():
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    a, b = tree_pairs(sizes, bitmaps, labels, share)
+    own = _first_shared(sketches, a, b) == cell["cell"][0].as_py()
+    if cell["block_a"][0] != cell["block_b"][0]:
+        own &= salt[a] != salt[b]
+    return a[own], b[own]
+
+
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for table, starts in _whole_cells(batches, CELL):
+        for start, end in zip(starts, [*starts[1:], table.num_rows]):
+            yield table.slice(start, end - start)
+
+
+def _partnered(share: float):
+    """Rows of each cell that have a possible partner in it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _cells(batches):
+            lists = cell["sketch"].combine_chunks()
+            sketches = np.zeros((cell.num_rows, SKETCH), np.int64)
+            sketches[np.arange(SKETCH) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+            bitmaps = np.frombuffer(b"".join(cell["bitmap"].to_pylist()), np.uint64).reshape(-1, BITS // 64)
+            a, b = _cell_pairs(cell, sketches, cell["n_shingles"].to_numpy(), bitmaps, share)
+            if len(a):
+                yield from cell.select([*CELL, "salt", "label", "doc_id"]).take(np.union1d(a, b)).combine_chunks().to_batches()
+    return run
+
+
+def _joining(sets: list[np.ndarray], labels: np.ndarray, a: np.ndarray, b: np.ndarray, share: float) -> list[tuple[int, int]]:
+    """Those of the pairs ``a``, ``b`` of ``sets`` that overlap enough and join two groups not joined before."""
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    values, items = np.unique(np.concatenate(sets), return_inverse=True)
+    held, group, out = np.zeros(len(values), bool), np.unique(labels, return_inverse=True)[1], []
+    order = np.argsort(a, kind="stable")
+    a, b = a[order], b[order]
+    cuts = np.flatnonzero(np.diff(a, prepend=-1))
+    for i, others in zip(a[cuts], np.split(b, cuts[1:])):
+        others = others[group[others] != group[i]]
+        mine = items[starts[i]:starts[i] + sizes[i]]
+        held[mine] = True
+        for part in np.split(others, range(256, len(others), 256)):
+            part = part[group[part] != group[i]]
+            if not len(part):
+                continue
+            first = np.cumsum(sizes[part]) - sizes[part]
+            every = np.arange(sizes[part].sum()) + np.repeat(starts[part] - first, sizes[part])
+            both = np.add.reduceat(held[items[every]], first, dtype=np.int64)
+            linked = part[100 * both >= round(100 * share) * (sizes[i] + sizes[part] - both)]
+            groups, one = np.unique(group[linked], return_index=True)
+            out += [(i, j) for j in linked[one]]
+            group[np.isin(group, groups)] = group[i]
+        held[mine] = False
+    return out
+
+
+def _links(size: int, share: float):
+    """Links between the texts of each cell, as many as it takes to join its groups."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in _whole_cells(batches, ["cell", "block_a", "block_b"]):
-            ids, sizes, salt, labels = (table[c].to_numpy() for c in ("doc_id", "n_shingles", "salt", "label"))
-            a_block, b_block = table["block_a"].to_numpy(), table["block_b"].to_numpy()
-            raw = b"".join(table["bitmap"].to_pylist())
-            bitmaps = np.frombuffer(raw, np.uint64).reshape(len(ids), BITS // 64)
-            lists = table["sketch"].combine_chunks()
-            sketches, sizes_of = np.zeros((len(ids), SKETCH), np.int64), lists.value_lengths().to_numpy()
-            sketches[np.arange(SKETCH) < sizes_of[:, None]] = lists.flatten().to_numpy()
-            pairs = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-            for start, end in zip(starts, [*starts[1:], len(ids)]):
-                if end - start > 1 and labels[start:end].min() != labels[start:end].max():
-                    a, b = tree_pairs(sizes[start:end], bitmaps[start:end], labels[start:end], share)
-                    apart = (salt[start:end][a] != salt[start:end][b]) | (a_block[start] == b_block[start])
-                    apart &= _first_shared(sketches[start:end], a, b) == table["cell"][start].as_py()  # listed by one cell only
-                    pairs.append((ids[start:end][a[apart]], ids[start:end][b[apart]]))
-            a, b = (np.concatenate(x) for x in zip(*pairs))
-            found = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
+        for cell in _cells(batches):
+            sets = list(_shingles(cell["text"], size))
+            sketches = np.zeros((len(sets), SKETCH), np.int64)
+            for row, own in zip(sketches, sets):
+                row[:len(own)] = own[:SKETCH].view(np.int64)
+            bitmaps = np.frombuffer(b"".join(map(_bitmap, sets)), np.uint64).reshape(-1, BITS // 64)
+            a, b = _cell_pairs(cell, sketches, np.array([len(s) for s in sets]), bitmaps, share)
+            if len(a):
+                found = np.array(_joining(sets, cell["label"].to_numpy(), a, b, share), np.int64).reshape(-1, 2)
+                ids = cell["doc_id"].to_numpy()[found]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[:, 0]), pa.array(ids[:, 1])], ["a", "b"])
     return run
 
 
@@ -246,9 +309,9 @@ def near_documents(docs: DataFrame, size: int = 5, share: float = 0.75) -> DataF
     known = sketches.where("doc_id is not null and n_shingles > 0")
     classes = save(known.groupBy("shingles", "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("bitmap").alias("bitmap")))
-    cells = classes.select(F.explode("sketch").alias("cell"), "doc_id")
-    shared = cells.groupBy("cell").agg(F.count("*").alias("classes")).where("classes > 1")
-    cells = save(cells.join(shared, "cell"))
+    cells = classes.select(F.explode("sketch").alias("cell"), "doc_id", "n_shingles")
+    shared = cells.groupBy("cell").agg(F.count("*").alias("classes"), F.sum("n_shingles").alias("shingles")).where("classes > 1")
+    cells = save(cells.drop("n_shingles").join(shared, "cell"))
     # The text that a family's copies were made from shares most with them, so it stands for the family.
     known_by = cells.groupBy("doc_id").agg(F.sum("classes").alias("known_by"))
     first = save(cells.where(F.col("classes") > FAMILY).join(known_by, "doc_id")
@@ -265,16 +328,16 @@ def near_documents(docs: DataFrame, size: int = 5, share: float = 0.75) -> DataF
     else:
         members = members.withColumn("label", F.lit(None).cast("long"))
     members = members.withColumn("label", F.abs(F.xxhash64(F.coalesce("label", "doc_id"))))
-    blocks = F.ceil(F.col("classes") / BLOCK).cast("int")
+    blocks = F.ceil(F.greatest(F.col("classes") / BLOCK, F.col("shingles") / HELD)).cast("int")
     members = (members.withColumn("salt", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
                .select("cell", F.least("salt", "other").alias("block_a"), F.greatest("salt", "other").alias("block_b"),
                        "salt", "doc_id", "n_shingles", "label", "bitmap", "sketch"))
-    key = ["cell", "block_a", "block_b"]
-    pairs = save(members.repartition(*key).sortWithinPartitions(*key).mapInArrow(_candidates(share), "a long, b long")
-                 .where("a <> b").distinct())
-    if not pairs.isEmpty():
-        links = links.union(_verify(docs, pairs, size, share))
+    place = "cell long, block_a int, block_b int, salt int, label long, doc_id long"
+    left = save(members.repartition(*CELL).sortWithinPartitions(*CELL).mapInArrow(_partnered(share), place))
+    places = left.groupBy("doc_id").agg(F.collect_list(F.struct(*CELL, "salt", "label")).alias("places"))
+    texts = docs.join(places, "doc_id").select("doc_id", "text", F.inline("places"))
+    links = links.union(save(texts.repartition(*CELL).sortWithinPartitions(*CELL).mapInArrow(_links(size, share), "a long, b long")))
     copies = known.join(classes.select("shingles", "n_shingles", F.col("doc_id").alias("a")), ["shingles", "n_shingles"])
     groups = components(links.union(copies.select("a", F.col("doc_id").alias("b"))))
     return (sketches.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
