@@ -2,7 +2,8 @@
 
 Documents with equal shingle sets are one class. Classes that share one of their smallest
 shingle fingerprints meet in a cell; two sets at the threshold share one but for a chance of
-(1 - threshold) ** SKETCH. Within a cell, a signature tree holds the classes: each node has the
+(1 - threshold) ** SKETCH. Crowded cells, of phrases that many texts have, are left to classes with
+few other cells; the rest meet elsewhere, but for a chance of (1 - threshold) ** ENOUGH. Within a cell, a signature tree holds the classes: each node has the
 OR of its members' token bitmaps and their range of sizes. Walking the tree against itself drops
 every pair of nodes whose members cannot overlap enough, and nodes that are linked already.
 Classes that the walk leaves with a partner meet again in the same cell with their whole texts,
@@ -28,12 +29,13 @@ from wardline.llm import words as W
 from wardline.llm.components import components
 from wardline.operators.lineage import save
 
-SKETCH = 16
+SKETCH, ENOUGH = 16, 12
 BITS, SIGNED = 2048, 128  # bits of a signature, and the smallest shingle fingerprints that set them
 LEAF = 16  # classes in a tree's leaf
 FAMILY = 8  # classes in a cell from which on its first one is compared with all others
 BLOCK, HELD = 2048, 4_000_000  # classes of a block, and shingles of all their sets
 CELL = ["cell", "block_a", "block_b"]
+PLACE = [*CELL, "salt", "label", "cells"]
 COMPARED = 512  # documents that one task run compares with a copy of the same one
 
 
@@ -175,13 +177,16 @@ def _first_shared(sketches: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndar
     return out
 
 
-def _cell_pairs(cell: pa.Table, sketches: np.ndarray, sizes: np.ndarray, bitmaps: np.ndarray,
-                share: float) -> tuple[np.ndarray, np.ndarray]:
+def _cell_pairs(cell: pa.Table, sizes: np.ndarray, bitmaps: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a cell's rows that its tree leaves and that no other cell or block lists."""
     labels, salt = cell["label"].to_numpy(), cell["salt"].to_numpy()
     if len(labels) < 2 or labels.min() == labels.max():
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     a, b = tree_pairs(sizes, bitmaps, labels, share)
+    lists = cell["cells"].combine_chunks()
+    lengths = lists.value_lengths().to_numpy()
+    sketches = np.zeros((len(labels), lengths.max()), np.int64)
+    sketches[np.arange(lengths.max()) < lengths[:, None]] = lists.flatten().to_numpy()
     own = _first_shared(sketches, a, b) == cell["cell"][0].as_py()
     if cell["block_a"][0] != cell["block_b"][0]:
         own &= salt[a] != salt[b]
@@ -198,13 +203,10 @@ def _partnered(share: float):
     """Rows of each cell that have a possible partner in it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _cells(batches):
-            lists = cell["sketch"].combine_chunks()
-            sketches = np.zeros((cell.num_rows, SKETCH), np.int64)
-            sketches[np.arange(SKETCH) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
             bitmaps = np.frombuffer(b"".join(cell["bitmap"].to_pylist()), np.uint64).reshape(-1, BITS // 64)
-            a, b = _cell_pairs(cell, sketches, cell["n_shingles"].to_numpy(), bitmaps, share)
+            a, b = _cell_pairs(cell, cell["n_shingles"].to_numpy(), bitmaps, share)
             if len(a):
-                yield from cell.select([*CELL, "salt", "label", "doc_id"]).take(np.union1d(a, b)).combine_chunks().to_batches()
+                yield from cell.select([*PLACE, "doc_id"]).take(np.union1d(a, b)).combine_chunks().to_batches()
     return run
 
 
@@ -241,11 +243,8 @@ def _links(size: int, share: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _cells(batches):
             sets = list(_shingles(cell["text"], size))
-            sketches = np.zeros((len(sets), SKETCH), np.int64)
-            for row, own in zip(sketches, sets):
-                row[:len(own)] = own[:SKETCH].view(np.int64)
             bitmaps = np.frombuffer(b"".join(map(_bitmap, sets)), np.uint64).reshape(-1, BITS // 64)
-            a, b = _cell_pairs(cell, sketches, np.array([len(s) for s in sets]), bitmaps, share)
+            a, b = _cell_pairs(cell, np.array([len(s) for s in sets]), bitmaps, share)
             if len(a):
                 found = np.array(_joining(sets, cell["label"].to_numpy(), a, b, share), np.int64).reshape(-1, 2)
                 ids = cell["doc_id"].to_numpy()[found]
@@ -294,6 +293,19 @@ def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return both.where(F.size(F.array_intersect("sketch_a", "sketch_b")) * 2 >= F.size("sketch_a")).select("a", "b").distinct()
 
 
+def _cells_of(classes: DataFrame) -> DataFrame:
+    """The cells in which each class meets others, with the number of their classes and of all shingles of these."""
+    counts = F.count("*").alias("classes"), F.sum("n_shingles").alias("held")
+    cells = classes.select(F.explode("sketch").alias("cell"), "doc_id", "n_shingles", F.size("sketch").alias("entries"))
+    cells = save(cells.join(cells.groupBy("cell").agg(*counts).where("classes > 1"), "cell"))
+    crowded = cells.where(F.col("classes") > BLOCK)
+    elsewhere = crowded.groupBy("doc_id").agg((F.min("entries") - F.count("*")).alias("others")).where(F.col("others") >= ENOUGH)
+    crowded = crowded.drop("classes", "held").join(elsewhere, "doc_id", "left_anti")
+    crowded = crowded.join(crowded.groupBy("cell").agg(*counts), "cell")
+    columns = ["cell", "doc_id", "classes", "held"]
+    return save(cells.where(F.col("classes") <= BLOCK).select(columns).union(crowded.select(columns)))
+
+
 def near_documents(docs: DataFrame, size: int = 5, share: float = 0.75) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``share`` of their shingles.
 
@@ -309,9 +321,7 @@ def near_documents(docs: DataFrame, size: int = 5, share: float = 0.75) -> DataF
     known = sketches.where("doc_id is not null and n_shingles > 0")
     classes = save(known.groupBy("shingles", "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("bitmap").alias("bitmap")))
-    cells = classes.select(F.explode("sketch").alias("cell"), "doc_id", "n_shingles")
-    shared = cells.groupBy("cell").agg(F.count("*").alias("classes"), F.sum("n_shingles").alias("shingles")).where("classes > 1")
-    cells = save(cells.drop("n_shingles").join(shared, "cell"))
+    cells = _cells_of(classes)
     # The text that a family's copies were made from shares most with them, so it stands for the family.
     known_by = cells.groupBy("doc_id").agg(F.sum("classes").alias("known_by"))
     first = save(cells.where(F.col("classes") > FAMILY).join(known_by, "doc_id")
@@ -322,20 +332,21 @@ def near_documents(docs: DataFrame, size: int = 5, share: float = 0.75) -> DataF
     links = save(_verify(docs, stars, size, share)) if not stars.isEmpty() else stars.select("a", "b")
     labels = components(links) if not links.isEmpty() else None
 
-    members = cells.join(classes.select("doc_id", "n_shingles", "bitmap", "sketch"), "doc_id")
+    own = cells.groupBy("doc_id").agg(F.collect_set("cell").alias("cells"))
+    members = cells.join(classes.select("doc_id", "n_shingles", "bitmap").join(own, "doc_id"), "doc_id")
     if labels is not None:
         members = members.join(labels.select(F.col("id").alias("doc_id"), F.col("component_id").alias("label")), "doc_id", "left")
     else:
         members = members.withColumn("label", F.lit(None).cast("long"))
     members = members.withColumn("label", F.abs(F.xxhash64(F.coalesce("label", "doc_id"))))
-    blocks = F.ceil(F.greatest(F.col("classes") / BLOCK, F.col("shingles") / HELD)).cast("int")
+    blocks = F.ceil(F.greatest(F.col("classes") / BLOCK, F.col("held") / HELD)).cast("int")
     members = (members.withColumn("salt", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
                .select("cell", F.least("salt", "other").alias("block_a"), F.greatest("salt", "other").alias("block_b"),
-                       "salt", "doc_id", "n_shingles", "label", "bitmap", "sketch"))
-    place = "cell long, block_a int, block_b int, salt int, label long, doc_id long"
+                       "salt", "label", "cells", "doc_id", "n_shingles", "bitmap"))
+    place = "cell long, block_a int, block_b int, salt int, label long, cells array<long>, doc_id long"
     left = save(members.repartition(*CELL).sortWithinPartitions(*CELL).mapInArrow(_partnered(share), place))
-    places = left.groupBy("doc_id").agg(F.collect_list(F.struct(*CELL, "salt", "label")).alias("places"))
+    places = left.groupBy("doc_id").agg(F.collect_list(F.struct(*PLACE)).alias("places"))
     texts = docs.join(places, "doc_id").select("doc_id", "text", F.inline("places"))
     links = links.union(save(texts.repartition(*CELL).sortWithinPartitions(*CELL).mapInArrow(_links(size, share), "a long, b long")))
     copies = known.join(classes.select("shingles", "n_shingles", F.col("doc_id").alias("a")), ["shingles", "n_shingles"])
