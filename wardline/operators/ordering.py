@@ -23,6 +23,11 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> Data
 
     ``order`` must be a total order (end it with a unique key).
     """
+    return _numbered(df, order, name).drop("_part")
+
+
+def _numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``df`` with its positions and, as ``_part``, the sort partition of each row."""
     ranked = cut(df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_rid"), 33)
     counts = ranked.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
@@ -30,7 +35,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> Data
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     out = ranked.join(F.broadcast(offsets), part == offsets["_part"])
     pos = out["_off"] + out["_rid"].bitwiseAND(F.lit(_LOW_BITS)) + 1
-    return out.withColumn(name, pos.cast("bigint")).drop("_rid", "_part", "_off")
+    return out.withColumn(name, pos.cast("bigint")).drop("_rid", "_off")
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, name: str = "pos") -> DataFrame:
@@ -51,12 +56,14 @@ def position_within(df: DataFrame, group: list[str], order: list[Column], name:
     """1-based position of each row inside its group, in ``order``.
 
     Numbered through one global order on (group, order) so that a hot group is
-    spread over many range partitions; the group's first position is a
-    partial-aggregated minimum.
+    spread over many range partitions. The group's first position is joined on
+    sort partition and group, so that the group's rows stay spread.
     """
-    g = with_position(df, [F.col(c).asc_nulls_first() for c in group] + list(order), "_gpos")
-    starts = g.groupBy(*group).agg(F.min("_gpos").alias("_start"))
-    out = g.join(starts, [g[c].eqNullSafe(starts[c]) for c in group]).drop(*[starts[c] for c in group])
+    g = _numbered(df, [F.col(c).asc_nulls_first() for c in group] + list(order), "_gpos")
+    keys = ["_part", *group]
+    starts = g.groupBy(*keys).agg(F.min("_gpos").alias("_start"))
+    starts = starts.withColumn("_start", F.min("_start").over(Window.partitionBy(*group)))
+    out = g.join(starts, [g[c].eqNullSafe(starts[c]) for c in keys]).drop(*[starts[c] for c in keys])
     out = out.withColumn(name, (F.col("_gpos") - F.col("_start") + 1).cast("bigint"))
     return out.select(*df.columns, name)
 
