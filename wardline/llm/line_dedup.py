@@ -1,29 +1,40 @@
-"""Line dedup: drop lines that equal an earlier one or differ from it by one edit.
-
-With a threshold of one edit a line is split into two segments, and the one without the edit is
-equal in both lines; the other is split once more in the same way. So two such lines agree on
-three quarters of their characters, at places that follow from the shorter line's length. Each
-line writes those keys for its own length, and probes the keys that a line one character shorter
-would have. Pairs that share a key are verified by a banded bit-parallel edit distance.
-
-Keys of very many lines, such as numbered boilerplate, make no pairs: those lines are compared
-by every form they have with one character left out, which are equal for lines within one edit.
+"""Line dedup: drop lines that equal an earlier one or differ from it by few edits.
+
+Two lines are near if at most a tenth of the shorter one's characters, but at least one, are
+edited. Lines that may be near share a key, and pairs that do are verified by a banded bit-parallel
+edit distance. A line of under ``SHORT`` characters is cut into one segment more than edits are
+allowed, so that one of them stands unchanged in every near line, shifted by few places at most.
+In longer lines such segments are common syllables, which a good part of all lines share. Their
+keys are pairs of sampled runs of ``RUN`` characters, so that a pair is missed with a small
+chance if its edits stand together in a few words, and often if they are spread over the whole line.
+
+Keys of very many lines, such as numbered boilerplate, pair each line with the earliest ones
+first; only lines that are near none of them meet all others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from wardline.llm import words as W
 from wardline.operators.lineage import save
 
-PARTS = 4
-CROWD = 32  # lines with one key from which on no pairs are made
+SHORT = 60  # characters from which on lines have sampled keys
+RUN = 12
+SAMPLES = 20  # keys of a longer line
+CROWD = 128  # rows with one key from which on not all lines are paired at once
+HEADS = 8  # earliest lines of such a key, which all others meet first
+
+
+def allowed(size: int) -> int:
+    """Edits between near lines of which the shorter has ``size`` characters."""
+    return max(1, size // 10)
 
 
 class Lines:
@@ -71,22 +82,61 @@ def _places(shortest: int):
     return run
 
 
+@cache
+def _segments(size: int) -> np.ndarray:
+    """Where a line of ``size`` characters may hold a segment of a near line that is no longer:
+    rows of start, end, a number for the other line's size and the segment, and whether it is the line's own."""
+    rows = []
+    for other in range(1, min(size, SHORT - 1) + 1):
+        edits, more = allowed(other), size - other
+        if more > edits:
+            continue
+        for part in range(edits + 1):
+            start, end = other * part // (edits + 1), other * (part + 1) // (edits + 1)
+            # Edits before the segment shift it, and those after it must make up for the rest.
+            least, most = max(-part, more - (edits - part)), min(part, more + edits - part)
+            for shift in range(max(least, -start), min(most, size - end) + 1):
+                rows.append((start + shift, end + shift, other * SHORT + part, more == 0 and shift == 0))
+    return np.array(rows, np.int64).reshape(-1, 4)
+
+
+FACTORS = W.mix(np.arange(991, 991 + 2 * SAMPLES, dtype=np.uint64)) | np.uint64(1)
+
+
+def _samples(lines: Lines, kept: np.ndarray) -> Iterator[np.ndarray]:
+    """Keys of the lines ``kept``: for each, two runs drawn by the least of their hashes."""
+    sizes = lines.ends[kept] - lines.starts[kept] - RUN + 1
+    begins = np.cumsum(sizes) - sizes
+    at = np.arange(sizes.sum()) + np.repeat(lines.starts[kept] - begins, sizes)
+    runs = W.mix(lines.span(at, at + RUN)) >> np.uint64(24) | np.repeat(np.arange(len(kept), dtype=np.uint64) << np.uint64(40), sizes)
+    runs.sort()
+    # Repeated runs of a line count as different ones, by their number.
+    new = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
+    number = np.arange(len(runs)) - np.repeat(new, np.diff(np.append(new, len(runs))))
+    runs = W.mix((runs & np.uint64((1 << 40) - 1)) + (number.astype(np.uint64) << np.uint64(40)))
+    for sample in range(SAMPLES):
+        one, two = (np.minimum.reduceat(runs * factor, begins) for factor in FACTORS[2 * sample:2 * sample + 2])
+        yield W.mix(one * np.uint64(3) + W.mix(two) + np.uint64(sample))
+
+
 def _keys(shortest: int):
-    """Keys of each line: ``own`` for its length, else as a line one shorter would have them."""
+    """Keys of each line: ``own`` unless only a shorter line's segment may stand there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in _runs(batch.column("text")):
                 lines = Lines(texts)
                 kept = np.unique(lines.hashes, return_index=True)[1]
-                kept = kept[lines.ends[kept] - lines.starts[kept] >= shortest]
-                start, end = lines.starts[kept], lines.ends[kept]
-                for shorter in (0, 1):
-                    size = end - start - shorter
-                    for part in range(PARTS):
-                        left, right = start + size * part // PARTS, start + size * (part + 1) // PARTS + shorter
-                        key = W.mix(lines.span(start, left) * np.uint64(3) + lines.span(right, end)
-                                    + (size * PARTS + part).astype(np.uint64))
-                        yield _batch({"key": key, "line": lines.hashes[kept], "own": np.full(len(key), shorter == 0)})
+                sizes = lines.ends[kept] - lines.starts[kept]
+                for size in np.unique(sizes[(sizes >= shortest) & (sizes < SHORT * 11 // 10 + 1)]).tolist():
+                    start, end, part, own = _segments(size).T
+                    same = kept[sizes == size]
+                    first = lines.starts[same][:, None]
+                    key = W.mix(lines.span((first + start).ravel(), (first + end).ravel()) + np.tile(W.mix(part.astype(np.uint64)), len(same)))
+                    yield _batch({"key": key, "line": np.repeat(lines.hashes[same], len(part)), "own": np.tile(own == 1, len(same))})
+                long_ = kept[sizes >= max(SHORT, shortest)]
+                if len(long_):
+                    for key in _samples(lines, long_):
+                        yield _batch({"key": key, "line": lines.hashes[long_], "own": np.full(len(key), True)})
     return run
 
 
@@ -136,23 +186,8 @@ def within(a: str, b: str, edits: int) -> bool:
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        near = [within(a, b, 1) for a, b in zip(batch.column("text").to_pylist(), batch.column("other_text").to_pylist())]
-        yield batch.select(["later"]).filter(pa.array(near, pa.bool_()))
-
-
-def _left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every form of a line with one character left out, by place, and the line itself as such a form."""
-    for batch in batches:
-        for i, text in enumerate(batch.column("text").to_pylist()):
-            lines = Lines([text])
-            start, end = lines.starts[0], lines.ends[0]
-            at = np.arange(start, end)
-            form = W.mix(lines.span(np.full_like(at, start), at) * np.uint64(3)) + lines.span(at + 1, np.full_like(at, end))
-            at = np.arange(start, end + 1)
-            whole = W.mix(lines.span(np.full_like(at, start), at) * np.uint64(3)) + lines.span(at, np.full_like(at, end))
-            n = len(form) + len(whole)
-            yield _batch({"form": np.concatenate([form + np.arange(len(form), dtype=np.uint64), whole + np.arange(len(whole), dtype=np.uint64)]),
-                          "whole": np.arange(n) >= len(form), "line": np.full(n, batch.column("line")[i].as_py())})
+        near = [within(a, b, allowed(min(len(a), len(b)))) for a, b in zip(batch.column("text").to_pylist(), batch.column("other_text").to_pylist())]
+        yield batch.select(["line"]).filter(pa.array(near, pa.bool_()))
 
 
 def _cut(shortest: int, lists: str):
@@ -178,8 +213,25 @@ def _cut(shortest: int, lists: str):
     return run
 
 
+def _texts_of(known: DataFrame, lines: DataFrame) -> DataFrame:
+    wanted = lines.groupBy("first.doc_id").agg(F.collect_list("line").alias("wanted"))
+    return (known.join(wanted, "doc_id").select("text", "wanted").mapInArrow(_texts, "line long, text string")
+            .groupBy("line").agg(F.min("text").alias("text")))
+
+
+def _near(lines: DataFrame, others: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of ``lines`` that are near an earlier one of ``others`` with the same key."""
+    size = texts.select("line", F.length("text").alias("size"))
+    earlier = others.select("key", F.col("line").alias("other"), F.col("own").alias("other_own"), F.col("first").alias("other_first"))
+    pairs = (lines.join(earlier, "key").where("other_first < first and (own or other_own)").select("line", "other").distinct()
+             .join(size, "line").join(size.select(F.col("line").alias("other"), F.col("size").alias("other_size")), "other")
+             .where("abs(size - other_size) <= greatest(1, least(size, other_size) div 10)").select("line", "other"))
+    return (pairs.join(texts, "line").join(texts.select(F.col("line").alias("other"), F.col("text").alias("other_text")), "other")
+            .select("line", "text", "other_text").mapInArrow(_verify, "line long").distinct())
+
+
 def line_dedup(docs: DataFrame, shortest: int = 20) -> DataFrame:
-    """``docs`` without the lines that stand earlier, exactly or but for one edit of a character.
+    """``docs`` without the lines that stand earlier, exactly or but for edits of a tenth of their characters.
 
     ``docs`` needs ``doc_id`` and ``text``. Lines are ordered by document id, then by place; all are
     judged on the input, so a line goes also if the earlier one goes itself. Lines of fewer than
@@ -197,30 +249,19 @@ def line_dedup(docs: DataFrame, shortest: int = 20) -> DataFrame:
     keys = known.select("text").mapInArrow(_keys(shortest), "key long, line long, own boolean").repartition("key")
     shared = (keys.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b"), F.max("own").alias("own"),
                                       F.count("*").alias("lines")).where("a <> b and own"))
-    members = save(keys.join(shared.select("key", "lines"), "key").distinct())
-    few, crowd = members.where(F.col("lines") <= CROWD * 4), members.where(F.col("lines") > CROWD * 4)
-    other = few.where("own").select("key", F.col("line").alias("other"))
-    pairs = few.join(other, "key").where("line <> other").select("line", "other").distinct()
-
-    earlier = first.select(F.col("line").alias("other"), F.col("first").alias("other_first"))
-    pairs = pairs.join(first, "line").join(earlier, "other").select(
-        "line", "other", F.when(F.col("first") > F.col("other_first"), F.col("line")).otherwise(F.col("other")).alias("later"))
-    pairs, crowd = save(pairs), save(crowd.select("line").distinct())
-    wanted = pairs.select("line").union(pairs.select("other")).union(crowd).distinct().join(first, "line")
-    wanted = wanted.groupBy("first.doc_id").agg(F.collect_list("line").alias("wanted"))
-    texts = save(known.join(wanted, "doc_id").select("text", "wanted").mapInArrow(_texts, "line long, text string")
-                 .groupBy("line").agg(F.min("text").alias("text")))
-    near = (pairs.join(texts, "line").join(texts.select(F.col("line").alias("other"), F.col("text").alias("other_text")), "other")
-            .select("later", "text", "other_text").mapInArrow(_verify, "later long"))
-
-    forms = save(crowd.join(texts, "line").mapInArrow(_left_out, "form long, whole boolean, line long").join(first, "line"))
-    # Two lines with one form in common are within an edit, unless both are that form themselves.
-    least = forms.groupBy("form").agg(F.min("first").alias("least"), F.min(F.when(~F.col("whole"), F.col("first"))).alias("least_cut"))
-    crowded = (forms.join(least, "form").where(F.when(F.col("whole"), F.col("least_cut")).otherwise(F.col("least")) < F.col("first"))
-               .select("line"))
-    gone = near.union(crowded).distinct().withColumn("near", F.lit(True))
-
-    standing = places.select("line", "doc_id").distinct().join(first, "line").join(gone.withColumnRenamed("later", "line"), "line", "left")
+    members = save(keys.join(shared.select("key", "lines"), "key").groupBy("key", "line", "lines").agg(F.max("own").alias("own"))
+                   .join(first, "line"))
+    texts = save(_texts_of(known, members.select("line", "first").distinct()))
+    few, crowd = members.where(F.col("lines") <= CROWD), members.where(F.col("lines") > CROWD)
+    gone = save(_near(few, few, texts))
+    rest = crowd.join(gone, "line", "left_anti")
+    order = Window.partitionBy("key").orderBy("first")
+    heads = crowd.withColumn("n", F.row_number().over(order)).where(F.col("n") <= HEADS).drop("n")
+    gone = save(gone.union(_near(rest, heads, texts)).distinct())
+    rest = crowd.join(gone, "line", "left_anti")
+    gone = gone.union(_near(rest, crowd, texts)).distinct().withColumn("near", F.lit(True))
+
+    standing = places.select("line", "doc_id").distinct().join(first, "line").join(gone, "line", "left")
     lists = "gone" + "_" * max(map(len, docs.columns))  # a name that no input column has
     gone = (standing.where(F.col("near") | (F.col("first.doc_id") < F.col("doc_id")))
             .groupBy(F.col("doc_id").alias(f"{lists}id")).agg(F.collect_list("line").alias(lists)))
