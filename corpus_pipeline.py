@@ -19,7 +19,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Texts without lines that stand earlier, exactly or but for one character; emptied documents go."""
+    """Texts without lines that stand earlier, exactly or but for few edits; emptied documents go."""
     cleaned = line_dedup.line_dedup(docs).where("lines_removed = 0 or text <> ''")
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

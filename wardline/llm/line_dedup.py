@@ -28,7 +28,7 @@ from wardline.operators.lineage import save
 SHORT = 60  # characters from which on lines have sampled keys
 RUN = 12
 SAMPLES = 20  # keys of a longer line
-CROWD = 128  # rows with one key from which on not all lines are paired at once
+CROWD = 128  # lines with one key from which on not all lines are paired at once
 HEADS = 8  # earliest lines of such a key, which all others meet first
 
 
@@ -140,6 +140,25 @@ def _keys(shortest: int):
     return run
 
 
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by key and line, one for each line whose key another line has too."""
+    last = before = None  # the last row, which waits for the next batch, and the key before it
+    for batch in batches:
+        key, line, own = (batch.column(n).to_numpy(zero_copy_only=False) for n in ("key", "line", "own"))
+        if last is not None:
+            key, line, own = (np.concatenate([[a], b]) for a, b in zip(last, (key, line, own)))
+        if not len(key):
+            continue
+        new = np.concatenate([[True], (key[1:] != key[:-1]) | (line[1:] != line[:-1])])
+        key, line, own = key[new], line[new], np.logical_or.reduceat(own.astype(bool), np.flatnonzero(new))
+        same = np.concatenate([[before is not None and before == key[0]], key[1:] == key[:-1]])
+        found = (same[:-1] | same[1:])
+        yield _batch({"key": key[:-1][found], "line": line[:-1][found], "own": own[:-1][found]})
+        last, before = (key[-1], line[-1], own[-1]), key[-2] if len(key) > 1 else before
+    if last is not None and before is not None and before == last[0]:
+        yield _batch({n: np.array([v]) for n, v in zip(("key", "line", "own"), last)})
+
+
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of the lines that ``wanted`` lists for each document."""
     for batch in batches:
@@ -246,11 +265,10 @@ def line_dedup(docs: DataFrame, shortest: int = 20) -> DataFrame:
     places = known.mapInArrow(_places(shortest), "line long, doc_id long, number long")
     first = save(places.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first")))
 
-    keys = known.select("text").mapInArrow(_keys(shortest), "key long, line long, own boolean").repartition("key")
-    shared = (keys.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b"), F.max("own").alias("own"),
-                                      F.count("*").alias("lines")).where("a <> b and own"))
-    members = save(keys.join(shared.select("key", "lines"), "key").groupBy("key", "line", "lines").agg(F.max("own").alias("own"))
-                   .join(first, "line"))
+    keys = known.select("text").mapInArrow(_keys(shortest), "key long, line long, own boolean")
+    shared = save(keys.repartition("key").sortWithinPartitions("key", "line").mapInArrow(_shared, keys.schema))
+    sizes = shared.groupBy("key").agg(F.count("*").alias("lines"), F.max("own").alias("own")).where("own").drop("own")
+    members = save(shared.join(sizes, "key").join(first, "line"))
     texts = save(_texts_of(known, members.select("line", "first").distinct()))
     few, crowd = members.where(F.col("lines") <= CROWD), members.where(F.col("lines") > CROWD)
     gone = save(_near(few, few, texts))
