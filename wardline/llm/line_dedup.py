@@ -48,6 +48,8 @@ class Lines:
         self.text = np.repeat(np.arange(len(texts)), [(t or "").count("\n") + 1 for t in texts])
         self.sums = W.running_hash(W.mix(self.codes.astype(np.uint64) + np.uint64(77)))
         self.hashes = self.span(self.starts, self.ends)
+        seen = np.concatenate([[0], np.cumsum((self.codes > 32) & (self.codes != 0xA0))])
+        self.blank = seen[self.ends] == seen[self.starts]
 
     def span(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return W.span_hash(self.sums, starts, ends)
@@ -222,7 +224,8 @@ def _cut(shortest: int, lists: str):
                     own = slice(ends[i], ends[i + 1])
                     first = np.zeros(ends[i + 1] - ends[i], bool)
                     first[np.unique(hashes[own], return_index=True)[1]] = True
-                    keep = first & ~np.isin(hashes[own], gone[row + i] or []) | (lines.ends[own] - lines.starts[own] < shortest)
+                    keep = first & ~np.isin(hashes[own], gone[row + i] or [])
+                    keep |= lines.blank[own] & (lines.ends[own] - lines.starts[own] < shortest)
                     counts.append(len(keep) if text else 0)
                     removed.append(int((~keep).sum()))
                     out.append(text if keep.all() else "\n".join([t for t, k in zip(text.split("\n"), keep) if k]))
@@ -254,7 +257,8 @@ def line_dedup(docs: DataFrame, shortest: int = 20) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``. Lines are ordered by document id, then by place; all are
     judged on the input, so a line goes also if the earlier one goes itself. Lines of fewer than
-    ``shortest`` characters stay. Returns the rows with their other columns, the shortened ``text``,
+    ``shortest`` characters go only if the same text holds an equal line before them; blank ones
+    stay. Returns the rows with their other columns, the shortened ``text``,
     and the numbers ``lines`` and ``lines_removed``; input columns of these names are replaced.
 
     A null or empty text has no lines and stays as it is. A row without id loses only lines that it
