@@ -1,4 +1,4 @@
-from wardline.llm.licenses import TEMPLATES, scan_licenses
+from wardline.llm.licenses import TEMPLATES, Matcher, scan_licenses
 
 SCHEMA = "path string, text string, license string"
 
@@ -18,5 +18,20 @@ def test_notices_and_inheritance(spark):
     assert got == sorted(expected, key=str)
 
 
+def test_headers_over_several_lines():
+    """Customary headers between made-up code."""
+    matcher = Matcher(TEMPLATES, {"": 1000, "the": 900, "of": 800, "and": 800, "to": 700}, 0.75)
+    texts = dict(TEMPLATES)
+    wrap = lambda text, n=9: "\n".join("# " + " ".join(text.split()[i:i + n]) for i in range(0, len(text.split()), n))
+    code = "\n\nimport river\nstone = river.mill(12)\n"
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that the following conditions are met:")
+    gpl = next(t for n, t in TEMPLATES if n == "GPL-3.0" and t.startswith("This program"))
+    assert matcher.notice(bsd + code)[2] == "BSD-3-Clause"
+    assert matcher.notice("# Copyright 2020 A. Miller\n#\n" + wrap(gpl) + code)[2] == "GPL-3.0"
+    for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "LGPL-2.1", "GPL-2.0"):
+        assert matcher.notice(wrap(texts[name]) + code)[2] == name
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
