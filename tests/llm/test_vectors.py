@@ -51,6 +51,12 @@ def test_links_equal_all_pairs(spark, monkeypatch, cell):
     assert linked.sum() > 2000 and len(wrong) <= (0 if cell > 1000 else 0.02 * len(rows))
 
 
+def test_links_within_each_length(spark):
+    rows = [(i, [1.0, float(i % 2)] if i < 4 else [1.0, 2.0, 3.0], 1, None) for i in range(7)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {0: (1, 0), 1: (1, 1), 2: (1, 0), 3: (1, 1), 4: (2, 4), 5: (2, 4), 6: (2, 4)}
+
+
 def test_nearest_neighbours(spark):
     rows = odd_rows()
     ids, known = good(rows)

@@ -46,9 +46,14 @@ def _windows(threshold: float) -> tuple[float, int]:
     return half, least
 
 
+def _by_length(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    sizes = np.diff(batch.column("vector").offsets.to_numpy())
+    return [batch.filter(pa.array(sizes == size)) for size in np.unique(sizes)]
+
+
 def _codes(planes: int, dealings: int):
     def run(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in _by_length(whole)):
             vectors = matrix(batch.column("vector"))
             sides = np.random.default_rng(31).standard_normal((vectors.shape[1], max(1, planes * dealings)))
             bits = (vectors @ sides > 0)[:, :planes * dealings].reshape(len(vectors), dealings, planes)
@@ -110,7 +115,7 @@ def _links(threshold: float):
 
 
 def near_vectors(table: DataFrame, vector: str = "embedding", threshold: float = 0.93) -> DataFrame:
-    """Links between vectors of equal ``label`` whose cosine is at least ``threshold``.
+    """Links between vectors of equal ``label`` and length whose cosine is at least ``threshold``.
 
     ``table`` needs ``vec_id``, ``label`` and ``vector``. Returns one row per input row: ``vec_id``,
     ``n_links`` (other vectors linked directly), ``component_id`` (the smallest id reachable by
@@ -122,10 +127,11 @@ def near_vectors(table: DataFrame, vector: str = "embedding", threshold: float =
     nothing. A row without id has no links, no component and is kept. Rows that share an id
     count as one vector, the smallest of them, and get the same result.
     """
-    rows = save(comparable(table.where("label is not null"), vector, "label"))
+    rows = comparable(table.where("label is not null"), vector, "label", any_length=True)
+    rows = save(rows.withColumn("label", F.concat_ws(" ", F.size("vector"), F.col("label").cast("string"))))
     largest = rows.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     planes, dealings = _plan(threshold, largest)
-    rows = save(rows.withColumn("label", F.col("label").cast("string")).mapInArrow(
+    rows = save(rows.mapInArrow(
         _codes(planes, dealings), "vec_id long, label string, vector array<double>, codes array<int>"))
     cell = ["label", "dealing", "code"]
     cells = rows.select("*", F.posexplode("codes").alias("dealing", "code"))

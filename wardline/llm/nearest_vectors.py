@@ -151,7 +151,8 @@ def nearest(table: DataFrame, queries: Column, vector: str = "embedding", k: int
     ``table`` needs ``vec_id`` and ``vector``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``, the distance; ties go to the smaller id. About ``recall`` of the true neighbours are
     found. Vectors null, zero or with null or non-finite components, and rows without id, are
-    neither queries nor candidates; rows that share an id count as one.
+    neither queries nor candidates; rows that share an id count as one. Only vectors of the table's
+    commonest length take part.
     """
     rows = save(comparable(table, vector))
     books = fit(rows, k, recall)

@@ -13,20 +13,25 @@ def usable(vector: str) -> Column:
     return F.coalesce(plain & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def comparable(table: DataFrame, vector: str, *also: str) -> DataFrame:
+def comparable(table: DataFrame, vector: str, *also: str, any_length: bool = False) -> DataFrame:
     """One row per ``vec_id`` with a usable vector, as doubles, and the columns ``also``.
 
     Rows without an id are left out; of rows that share one, the smallest counts. Vectors whose
-    length is not the table's commonest cannot be compared and are left out too.
+    length is not the table's commonest are left out too, unless ``any_length`` is set.
     """
     rows = table.select(F.col("vec_id").cast("long").alias("vec_id"), *also, F.col(vector).cast("array<double>").alias("vector"))
     rows = rows.where(usable("vector") & F.col("vec_id").isNotNull())
-    sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    rows = rows.where(F.size("vector") == (sizes["size"] if sizes else 0))
+    if not any_length:
+        rows = _of_commonest_length(rows)
     one = rows.groupBy("vec_id").agg(F.min(F.struct(*also, "vector")).alias("row"))
     return one.select("vec_id", *[f"row.{c}" for c in also], "row.vector")
 
 
+def _of_commonest_length(rows: DataFrame) -> DataFrame:
+    sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    return rows.where(F.size("vector") == (sizes["size"] if sizes else 0))
+
+
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Vectors of one length as the rows of a matrix of doubles."""
     if isinstance(column, pa.ChunkedArray):
