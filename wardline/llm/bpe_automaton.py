@@ -1,15 +1,16 @@
-"""BPE as an automaton: encode words by walking states, decode by writing out arc labels.
+"""BPE as an automaton: encode words by walking states, decode by writing out token labels.
 
 States stand for the token read last; an arc carries the next token. Before any merge, every
 symbol may follow every symbol. Each merge (a, b) then adds a gadget for the joined token c:
 arcs into c start wherever arcs into a do, arcs out of c go wherever those out of b do, and the
 arc from a to b goes. After all merges the automaton accepts one token sequence for each word,
-the one that BPE makes, so reading a word symbol by symbol never has to look back.
+the one that BPE makes. Reading tries, at each symbol, the tokens that end there, from every earlier
+place that was reached, and takes the one that may follow the state there.
 
 Copied arcs are shared with the state they come from. A state keeps the chain of tokens along
 its right edge (for arcs out) and left edge (for arcs in), each with the merge that buries it;
 the arc between two states is gone if a merge joins an exposed pair of their edges.
-Arcs that words have used are kept in a transition table.
+Whether an arc exists is worked out when a word first needs it, and then kept in a table.
 """
 
 from __future__ import annotations
