@@ -28,7 +28,8 @@ SCHEMA = ("part int, first long, n_ids int, doc_id array<long>, doc_ids array<in
           "block_starts array<int>, words binary")
 
 
-def _encoder(definition: str) -> tuple[Splitter, PieceIds]:
+def byte_encoder(definition: str) -> tuple[Splitter, PieceIds]:
+    """What cuts a text into pieces and what gives their ids, from the text of a tokenizer's JSON file."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task is one thread's work
     tokenizer = Tokenizer.from_str(definition)
     split, model = Splitter(tokenizer, BYTE_LEVEL), tokenizer.model
@@ -41,7 +42,7 @@ def _encoder(definition: str) -> tuple[Splitter, PieceIds]:
 
 def _write(definition: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, ids_of = worker_table((BYTE_LEVEL, hash(definition)), lambda: _encoder(definition))
+        split, ids_of = worker_table((BYTE_LEVEL, hash(definition)), lambda: byte_encoder(definition))
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             doc_ids = batch.column("doc_id")
