@@ -26,6 +26,7 @@ SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 #: Prices in tokens of padding.
 NEW_SEQUENCE, SENTENCE, WITHIN = 32, 8, 32
 STRETCH = 64  # tokens of a sentence after which it may be cut too
+PIECES = 1_000_000  # pieces of text whose ids each Python worker remembers, in some 200 MB
 
 
 def choose_cuts(places: np.ndarray, prices: np.ndarray, window: int) -> list[int]:
@@ -132,7 +133,7 @@ class Stream:
 
 def _pack(definition: str, window: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, ids_of = worker_table((BYTE_LEVEL, hash(definition)), lambda: byte_encoder(definition))
+        split, ids_of = worker_table(("packing", hash(definition)), lambda: byte_encoder(definition, PIECES))
         sentences = worker_table(("sentences", hash(definition)), lambda: Sentences(Tokenizer.from_str(definition)))
         stream = Stream(sentences, window, TaskContext.get().partitionId() << 32)
         for batch in batches:

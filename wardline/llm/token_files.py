@@ -28,8 +28,10 @@ SCHEMA = ("part int, first long, n_ids int, doc_id array<long>, doc_ids array<in
           "block_starts array<int>, words binary")
 
 
-def byte_encoder(definition: str) -> tuple[Splitter, PieceIds]:
-    """What cuts a text into pieces and what gives their ids, from the text of a tokenizer's JSON file."""
+def byte_encoder(definition: str, most: int = 250_000) -> tuple[Splitter, PieceIds]:
+    """What cuts a text into pieces and what gives their ids, from the text of a tokenizer's JSON file.
+
+    It remembers about ``most`` pieces."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task is one thread's work
     tokenizer = Tokenizer.from_str(definition)
     split, model = Splitter(tokenizer, BYTE_LEVEL), tokenizer.model
@@ -37,7 +39,7 @@ def byte_encoder(definition: str) -> tuple[Splitter, PieceIds]:
     def encode(pieces: list[str]) -> list[list[int]]:
         return [[split.added[p]] if p in split.added else [t.id for t in model.tokenize(in_symbols(p))] for p in pieces]
 
-    return split, PieceIds(encode)
+    return split, PieceIds(encode, most)
 
 
 def _write(definition: str, end_id: int):
