@@ -33,33 +33,39 @@ def choose_cuts(places: np.ndarray, prices: np.ndarray, window: int) -> list[int
     """Numbers of the ``places`` where sequences end, at the least sum of padding and prices.
 
     ``places`` rise from 0, where the first sequence starts, by steps of ``window`` at most; the last one is always an end."""
+    number = np.full(int(places[-1]) + 1, -1)
+    number[places] = np.arange(len(places))
     pairs = []
     for size in (1 << k for k in range(window.bit_length())):
-        before = np.searchsorted(places, places - size)
-        after = np.flatnonzero((places >= size) & (places[before] == places - size))
-        pairs.append(np.column_stack([after, before[after]]))
+        after = np.arange(np.searchsorted(places, size), len(places))
+        before = number[places[after] - size]
+        pairs.append(np.column_stack([after, before])[before >= 0])
     pairs = np.concatenate(pairs)
     pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
-    unpadded = pairs[:, 1].tolist()
-    bounds = np.searchsorted(pairs[:, 0], np.arange(len(places) + 1)).tolist()
+    unpadded = zip(pairs[:, 0].tolist(), pairs[:, 1].tolist())
+    after, before = next(unpadded, (0, 0))  # the next two places a power of two apart
 
-    places, prices, costs, origins = places.tolist(), prices.tolist(), [0], [0]
-    queue = deque([(0, 0)])  # cost plus place, and number
-    for i in range(1, len(places)):
+    costs, origins, places = [0], [0], places.tolist()
+    queue, values = deque([0]), deque([0])  # numbers of places, and their costs plus places
+    for i, price in enumerate(prices[1:].tolist(), 1):
         place = places[i]
-        while places[queue[0][1]] < place - window:
+        while places[queue[0]] < place - window:
             queue.popleft()
-        least, origin = queue[0]
-        least += window - place
-        for j in unpadded[bounds[i]:bounds[i + 1]]:
-            if costs[j] < least:
-                least, origin = costs[j], j
-        least += prices[i]
+            values.popleft()
+        least, origin = values[0] + window - place, queue[0]
+        while after == i:
+            if costs[before] < least:
+                least, origin = costs[before], before
+            after, before = next(unpadded, (0, 0))
+        least += price
         costs.append(least)
         origins.append(origin)
-        while queue and queue[-1][0] >= least + place:
+        least += place
+        while values and values[-1] >= least:
             queue.pop()
-        queue.append((least + place, i))
+            values.pop()
+        queue.append(i)
+        values.append(least)
     cuts, i = [], len(places) - 1
     while i:
         cuts.append(i)
@@ -72,24 +78,26 @@ class Sentences:
 
     def __init__(self, tokenizer: Tokenizer):
         labels = [tokenizer.decode([i], skip_special_tokens=False) for i in range(tokenizer.get_vocab_size())]
-        self.always = np.array(["\n" in t or t.endswith(("。", "！", "？")) for t in labels])
-        self.before_blank = np.array([t.rstrip("\"')”’»").endswith((".", "!", "?", "…")) for t in labels])
-        self.blank = np.array([t[:1].isspace() for t in labels])
+        ends = [2 if "\n" in t or t.endswith(("。", "！", "？")) else t.rstrip("\"')”’»").endswith((".", "!", "?", "…")) for t in labels]
+        #: 2 for tokens that end a sentence, 1 for those that do so before a blank; 4 more for tokens that start with one.
+        self.kinds = np.array(ends, np.uint8) + np.array([4 * t[:1].isspace() for t in labels], np.uint8)
 
     def ends(self, ids: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(self.always[ids[:-1]] | (self.before_blank[ids[:-1]] & self.blank[ids[1:]])) + 1
+        kinds = self.kinds[ids]
+        return np.flatnonzero((kinds[:-1] & 3) + (kinds[1:] >> 2) >= 2) + 1
 
 
 def possible_cuts(ids: np.ndarray, doc_ends: np.ndarray, sentences: Sentences, stretch: int) -> tuple[np.ndarray, np.ndarray]:
     """Places from 0 on where the ids may be cut, and the price of each."""
-    ends = np.union1d(sentences.ends(ids), np.append(doc_ends, 0))
+    prices = np.zeros(len(ids) + 1, np.int64)
+    prices[sentences.ends(ids)] = NEW_SEQUENCE + SENTENCE
+    prices[0] = prices[doc_ends] = NEW_SEQUENCE
+    ends = np.flatnonzero(prices)
     extra = np.maximum(np.diff(ends) - 1, 0) // stretch
     number = np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra) + 1
-    within = np.repeat(ends[:-1], extra) + number * stretch
-    places = np.concatenate([ends, within])
-    prices = np.concatenate([np.where(np.isin(ends, doc_ends), 0, SENTENCE), np.full(len(within), WITHIN)]) + NEW_SEQUENCE
-    order = np.argsort(places)
-    return places[order], prices[order]
+    prices[np.repeat(ends[:-1], extra) + number * stretch] = NEW_SEQUENCE + WITHIN
+    places = np.flatnonzero(prices)
+    return places, prices[places]
 
 
 class Stream:

@@ -37,7 +37,10 @@ def byte_encoder(definition: str, most: int = 250_000) -> tuple[Splitter, PieceI
     split, model = Splitter(tokenizer, BYTE_LEVEL), tokenizer.model
 
     def encode(pieces: list[str]) -> list[list[int]]:
-        return [[split.added[p]] if p in split.added else [t.id for t in model.tokenize(in_symbols(p))] for p in pieces]
+        symbols = in_symbols("\0".join(pieces)).split(in_symbols("\0"))  # all at once, unless a piece holds the joint
+        if len(symbols) != len(pieces):
+            symbols = map(in_symbols, pieces)
+        return [[split.added[p]] if p in split.added else [t.id for t in model.tokenize(s)] for p, s in zip(pieces, symbols)]
 
     return split, PieceIds(encode, most)
 
