@@ -49,7 +49,7 @@ def test_daily_appointment_counts_after_restart(spark, sf001, scratch):
     land(spark, run, "appointments", second)
     jobs.daily_counts(spark, f"{run}/appointments", "appointments", "appt_datetime", ["status"], "appointments",
                       f"{run}/out", f"{run}/ck", layout="parts").awaitTermination()
-    compare(spark.read.parquet(f"{run}/out"), duck(sf001), """
+    compare(jobs.published(spark, f"{run}/out"), duck(sf001), """
         SELECT CAST(appt_datetime AS DATE) AS day, status, count(*) AS appointments FROM appointments
         WHERE appt_datetime IS NOT NULL GROUP BY 1, 2""")
 
@@ -73,7 +73,7 @@ def test_dashboard_stream_equals_batch_after_restart(spark, sf001, scratch):
         if phase == 0:
             for name, (_, second, _) in parts.items():
                 land(spark, f"{run}/in", name, second)
-    got = spark.read.parquet(f"{run}/out").collect()
+    got = jobs.published(spark, f"{run}/out").collect()
     want = dashboard.dashboard_kpis(spark, sf001).collect()
     assert got == want
 

@@ -49,6 +49,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A path for one run's results below the session's checkpoint folder, where they stay."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():

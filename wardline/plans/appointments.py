@@ -29,12 +29,16 @@ def todays_rows(h: Hospital, as_of=None) -> DataFrame:
     return _detailed(h, h.appointments.filter(on_day("appt_datetime", as_of)))
 
 
-def todays_appointments(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """The day's appointments, cancelled included, earliest first."""
-    rows = todays_rows(Hospital(spark, root), as_of).select(
+def todays_schedule(h: Hospital, as_of=None) -> DataFrame:
+    """The day's appointments, cancelled included, in no order."""
+    return todays_rows(h, as_of).select(
         "appt_id", "patient_name", F.col("patient_phone").alias("phone"), "doctor_name", "dept_name",
         "appt_datetime", "appt_type", "status")
-    return with_position(rows, [F.col("appt_datetime").asc_nulls_last(), F.col("appt_id")])
+
+
+def todays_appointments(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The day's appointments, cancelled included, earliest first."""
+    return with_position(todays_schedule(Hospital(spark, root), as_of), [F.col("appt_datetime").asc_nulls_last(), F.col("appt_id")])
 
 
 def appointment_list(spark: SparkSession, root: str, date: str | dt.date | None = None,

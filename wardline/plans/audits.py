@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from wardline.functions.text import ci
+from wardline.operators.lineage import run_folder, save
 from wardline.operators.sequence import running_max_before
 from wardline.plans import appointments, billing, census, pharmacy
 from wardline.plans.common import Hospital
 from wardline.schemas import DOMAINS, ENUM_COLUMNS, EXPORTED, PRIMARY_KEY, REFERENCES, REQUIRED, TABLES, UNIQUE_KEYS
 from wardline.sources.requests import is_object
+from wardline.sources.sinks import write_table
 from wardline.sources.tables import read_table, register_views
 
 
@@ -172,25 +174,23 @@ def _quarantine_reasons(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def ingest_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Read the exported tables with their declared schemas and quarantine rule-breaking rows.
 
-    Returns one row per (table, key, reason). With ``out``, writes each clean
-    table to ``out/clean/<table>``, the quarantined rows with their reason to
-    ``out/quarantine/<table>``. Registers the tables, clean ones if written, and the reports
-    that SQL users ask for most as temp views.
+    Returns one row per (table, key, reason). Writes each clean table to ``clean/<table>`` and
+    the quarantined rows with their reason to ``quarantine/<table>``, under ``out`` or a folder of
+    this run. Registers the clean tables, and the reports that SQL users ask for most, as temp views.
     """
+    out = out or run_folder(spark, "ingest")
     tables = {name: read_table(spark, root, name) for name in EXPORTED}
     checked = _quarantine_reasons(tables)
     reports = []
     for name, rows in checked.items():
+        rows = save(rows)
         bad = rows.filter(F.col("_reason").isNotNull())
         reports.append(bad.select(F.lit(name).alias("table_name"),
                                   F.col(PRIMARY_KEY[name]).cast("string").alias("record_key"),
                                   F.col("_reason").alias("reason")))
-        if out is not None:
-            clean = rows.filter(F.col("_reason").isNull()).drop("_reason")
-            clean.write.mode("overwrite").parquet(f"{out}/clean/{name}")
-            bad.write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
-    shown = tables if out is None else {name: spark.read.parquet(f"{out}/clean/{name}") for name in checked}
-    register_views(spark, shown, {
+        write_table(rows.filter(F.col("_reason").isNull()).drop("_reason"), f"{out}/clean/{name}")
+        write_table(bad, f"{out}/quarantine/{name}")
+    register_views(spark, {name: spark.read.schema(TABLES[name]).parquet(f"{out}/clean/{name}") for name in checked}, {
         "admitted_census": census.admitted_census(spark, root),
         "todays_appointments": appointments.todays_appointments(spark, root),
         "low_stock": pharmacy.low_stock(spark, root),
@@ -198,6 +198,20 @@ def ingest_tables(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return _union(reports).dropDuplicates()
 
 
+def report_views(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Offer the four standing reports as views for ``spark.sql``; their names and row counts.
+
+    The views last as long as the session and read the tables under ``root`` each time."""
+    views = {
+        "vw_admitted_patients": census.admitted_census(spark, root),
+        "vw_today_appointments": appointments.todays_schedule(Hospital(spark, root), as_of),
+        "vw_low_stock": pharmacy.low_stock(spark, root),
+        "vw_pending_bills": billing.outstanding_bills(spark, root)}
+    register_views(spark, {}, views)
+    return _union([spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count")
+                   for name in views])
+
+
 # Equivalent SQL (DuckDB dialect) stating what each audit returns; the tests compare the audits with it.
 DANGLING_REFERENCES_SQL = """
 SELECT DISTINCT * FROM (

@@ -7,31 +7,38 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.lineage import run_folder
 from wardline.operators.sequence import number_in_order
 from wardline.plans.common import Hospital
 from wardline.sources.requests import parse_requests
-from wardline.sources.tables import read_table
+from wardline.sources.sinks import write_table
 
 
 @dataclass
 class ChangeResult:
-    """Outcome rows of a job plus the new versions of the tables it changed."""
+    """Outcome rows of a job plus the new versions of the tables it changed.
+
+    ``requests`` has one row per request where ``outcomes`` has another grain."""
 
     outcomes: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
-
-    def write(self, out: str) -> None:
-        """Write outcomes, rejected requests and every changed table under ``out``."""
-        self.outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
-        if "accepted" in self.outcomes.columns and "reason" in self.outcomes.columns:
-            self.outcomes.filter(~F.col("accepted")).write.mode("overwrite").parquet(f"{out}/rejected")
+    requests: DataFrame | None = None
+
+    def write(self, out: str) -> DataFrame:
+        """Write outcomes, rejected requests and every changed table under ``out``; the outcomes as written."""
+        write_table(self.outcomes, f"{out}/outcomes")
+        written = self.outcomes.sparkSession.read.schema(self.outcomes.schema).parquet(f"{out}/outcomes")
+        requests = written if self.requests is None else self.requests
+        if "reason" in requests.columns:
+            write_table(requests.filter(~F.col("accepted")), f"{out}/rejected")
         for name, df in self.tables.items():
-            df.write.mode("overwrite").parquet(f"{out}/{name}")
+            write_table(df, f"{out}/{name}")
+        return written
 
 
 def requests_of(h: Hospital, *kinds: str) -> DataFrame:
     """Parsed requests of the given kinds, one row per request_seq."""
-    raw = read_table(h.spark, h.root, "change_requests").filter(F.col("kind").isin(*kinds))
+    raw = h.table("change_requests", distinct=False).filter(F.col("kind").isin(*kinds))
     return parse_requests(raw)
 
 
@@ -55,6 +62,5 @@ def null_if_empty(col: Column) -> Column:
 
 
 def finish(result: ChangeResult, out: str | None) -> DataFrame:
-    if out is not None:
-        result.write(out)
-    return result.outcomes
+    """Write a job's result under ``out``, or a folder of this run, and return its outcomes."""
+    return result.write(out or run_folder(result.outcomes.sparkSession, "changes"))

@@ -19,7 +19,7 @@ from wardline.functions.validation import (
     present,
     too_long,
 )
-from wardline.plans.changes.common import requests_of
+from wardline.plans.changes.common import ChangeResult, finish, requests_of
 from wardline.plans.common import Hospital
 from wardline.schemas import KINDS, REQUIRED_FIELDS
 from wardline.sources.requests import parse_requests
@@ -67,13 +67,13 @@ def field_reason() -> Column:
 
 
 def validate_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Field-level validation of every request before any table lookup, with the first failing reason."""
+    """Field-level validation of every request before any table lookup, with the first failing reason.
+
+    Rejected requests are written with their reasons under ``out`` or a folder of this run."""
     parsed = parse_requests(read_table(spark, root, "change_requests"))
     rows = parsed.select(SEQ, "kind", field_reason().alias("reason"))
-    rows = rows.select(SEQ, "kind", F.col("reason").isNull().alias("valid"), "reason")
-    if out is not None:
-        rows.filter(~F.col("valid")).write.mode("overwrite").parquet(out)
-    return rows
+    rows = rows.select(SEQ, "kind", F.col("reason").isNull().alias("accepted"), "reason")
+    return finish(ChangeResult(rows), out).withColumnRenamed("accepted", "valid")
 
 
 def apply_defaults(spark: SparkSession, root: str) -> DataFrame:

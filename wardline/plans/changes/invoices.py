@@ -135,9 +135,7 @@ def assign_bill_numbers(spark: SparkSession, root: str) -> DataFrame:
     return outcomes.filter("accepted").select(SEQ, "bill_id", "bill_number")
 
 
-def record_payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Record payment status and mode; the last accepted request per bill wins."""
-    h = Hospital(spark, root)
+def payments_job(h: Hospital) -> ChangeResult:
     r = requests_of(h, "record_payment")
     known = h.bills.select(F.col("bill_id").alias("target_id"), F.col("payment_status").alias("_s"),
                            F.col("payment_mode").alias("_m")).dropDuplicates(["target_id"]).withColumn("_k", F.lit(True))
@@ -156,4 +154,9 @@ def record_payments(spark: SparkSession, root: str, out: str | None = None) -> D
              .withColumn("payment_status", F.coalesce(F.col("_last.s"), F.col("payment_status")))
              .withColumn("payment_mode", F.coalesce(F.col("_last.m"), F.col("payment_mode")))
              .select(*h.bills.columns))
-    return finish(ChangeResult(outcomes, {"bills": bills}), out)
+    return ChangeResult(outcomes, {"bills": bills})
+
+
+def record_payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Record payment status and mode; the last accepted request per bill wins."""
+    return finish(payments_job(Hospital(spark, root)), out)

@@ -208,7 +208,7 @@ def delete_patients(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def load_ignore(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Bulk-load patients in id order into an empty table, skipping rows that repeat a unique key.
+    """Bulk-load patients in id order into a new table, skipping rows that repeat a unique key.
 
     The first row wins and a skipped row claims nothing, which is exactly the
     first-come resolution over the keys id, code and phone (text keys
@@ -222,6 +222,4 @@ def load_ignore(spark: SparkSession, root: str, out: str | None = None) -> DataF
     loaded_seqs = first_come(numbered.select("_seq", "patient_id", "_code", "_phone"), "_seq",
                              ["patient_id", "_code", "_phone"])
     loaded = numbered.join(loaded_seqs, "_seq", "left_semi")
-    if out is not None:
-        loaded.select(*rows.columns).write.mode("overwrite").parquet(out)
-    return loaded.select("patient_id", "patient_code", "phone")
+    return finish(ChangeResult(loaded.select("patient_id", "patient_code", "phone"), {"patients": loaded.select(*rows.columns)}), out)

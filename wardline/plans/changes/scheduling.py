@@ -120,17 +120,18 @@ def _status_job(requests: DataFrame, table: DataFrame, key: str, status_col: str
     return outcomes, new_table.select(*table.columns)
 
 
-def set_appointment_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Change appointment statuses; the last accepted request per appointment wins."""
-    h = Hospital(spark, root)
+def appointment_status_job(h: Hospital) -> ChangeResult:
     outcomes, table = _status_job(requests_of(h, "set_appointment_status"), h.appointments, "appt_id", "status",
                                   "appt_status")
-    return finish(ChangeResult(outcomes, {"appointments": table}), out)
+    return ChangeResult(outcomes, {"appointments": table})
 
 
-def cancel_appointments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Cancel appointments by marking them cancelled; the rows stay."""
-    h = Hospital(spark, root)
+def set_appointment_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Change appointment statuses; the last accepted request per appointment wins."""
+    return finish(appointment_status_job(Hospital(spark, root)), out)
+
+
+def cancel_job(h: Hospital) -> ChangeResult:
     r = requests_of(h, "cancel_appointment")
     known = h.appointments.select(F.col("appt_id").alias("target_id")).distinct().withColumn("_k", F.lit(True))
     r = r.join(known, "target_id", "left")
@@ -139,7 +140,12 @@ def cancel_appointments(spark: SparkSession, root: str, out: str | None = None)
         .withColumn("_c", F.lit(True))
     table = (h.appointments.join(targets, "appt_id", "left")
              .withColumn("status", F.when(F.col("_c"), F.lit("cancelled")).otherwise(F.col("status"))).drop("_c"))
-    return finish(ChangeResult(outcomes, {"appointments": table.select(*h.appointments.columns)}), out)
+    return ChangeResult(outcomes, {"appointments": table.select(*h.appointments.columns)})
+
+
+def cancel_appointments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Cancel appointments by marking them cancelled; the rows stay."""
+    return finish(cancel_job(Hospital(spark, root)), out)
 
 
 def add_doctors_job(h: Hospital) -> ChangeResult:
@@ -193,9 +199,12 @@ def add_doctors(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return finish(add_doctors_job(Hospital(spark, root)), out)
 
 
-def set_doctor_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Change doctors' duty status; the last accepted request per doctor wins."""
-    h = Hospital(spark, root)
+def doctor_status_job(h: Hospital) -> ChangeResult:
     outcomes, table = _status_job(requests_of(h, "set_doctor_status"), h.doctors, "doctor_id", "status",
                                   "doctor_status")
-    return finish(ChangeResult(outcomes, {"doctors": table}), out)
+    return ChangeResult(outcomes, {"doctors": table})
+
+
+def set_doctor_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Change doctors' duty status; the last accepted request per doctor wins."""
+    return finish(doctor_status_job(Hospital(spark, root)), out)

@@ -111,9 +111,7 @@ def occupy_beds(spark: SparkSession, root: str, out: str | None = None) -> DataF
     held = h.active_admissions.select("bed_id").distinct().withColumn("_held", F.lit(True))
     beds = h.beds.join(held, "bed_id", "left").withColumn(
         "status", F.when(F.col("_held"), F.lit("occupied")).otherwise(F.col("status")))
-    if out is not None:
-        beds.select(*h.beds.columns).write.mode("overwrite").parquet(out)
-    return beds.select("bed_id", "status")
+    return finish(ChangeResult(beds.select("bed_id", "status"), {"beds": beds.select(*h.beds.columns)}), out)
 
 
 def release_beds(spark: SparkSession, root: str) -> DataFrame:

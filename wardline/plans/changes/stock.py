@@ -78,7 +78,9 @@ def add_medicines(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 
 def restock_job(h: Hospital) -> ChangeResult:
-    """Add positive whole quantities to stock; repeats accumulate (a partial sum per medicine)."""
+    """Add positive whole quantities to stock; repeats accumulate (a partial sum per medicine).
+
+    The new table keeps stock as a 64-bit number, because sums can outgrow a smaller one."""
     r = requests_of(h, "restock_medicine")
     # A quantity that no stock column holds is refused, so that it cannot stop the other requests.
     good = is_positive_whole(F.col("qty")) & F.col("qty").try_cast("decimal(38,10)").try_cast("int").isNotNull()
@@ -91,29 +93,26 @@ def restock_job(h: Hospital) -> ChangeResult:
         "med_id", "requests", "added_qty", (F.col("stock_qty").cast("bigint") + F.col("added_qty")).alias("stock_qty"))
     outcomes = r.select(SEQ, F.col("target_id").alias("med_id"), F.col("reason").isNull().alias("accepted"), "reason")
     table = (meds.join(added.select("med_id", "added_qty"), "med_id", "left")
-             .withColumn("stock_qty", (F.col("stock_qty") + F.coalesce(F.col("added_qty"), F.lit(0))).cast("int"))
+             .withColumn("stock_qty", F.col("stock_qty").cast("bigint") + F.coalesce(F.col("added_qty"), F.lit(0)))
              .select(*meds.columns))
-    return ChangeResult(per_med, {"medicines": table, "restock_outcomes": outcomes})
+    return ChangeResult(per_med, {"medicines": table}, outcomes)
 
 
 def restock_medicines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Add restocked quantities to stock; non-positive or fractional quantities are refused."""
-    result = restock_job(Hospital(spark, root))
-    if out is not None:
-        result.tables["restock_outcomes"].filter(~F.col("accepted")).write.mode("overwrite").parquet(f"{out}/rejected")
-        result.tables["medicines"].write.mode("overwrite").parquet(f"{out}/medicines")
-        result.outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
-    return result.outcomes
+    return finish(restock_job(Hospital(spark, root)), out)
 
 
-def delete_medicines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def delete_medicines_job(h: Hospital) -> ChangeResult:
     """Delete every stored medicine named by a request, unconditionally."""
-    h = Hospital(spark, root)
-    targets = requests_of(h, "delete_medicine").select(F.col("target_id").alias("med_id")).distinct()
-    deleted = h.medicines.join(targets, "med_id", "left_semi")
-    if out is not None:
-        h.medicines.join(targets, "med_id", "left_anti").write.mode("overwrite").parquet(f"{out}/medicines")
-    return deleted.select("med_id", "med_code")
+    requests = requests_of(h, "delete_medicine").select(SEQ, F.col("target_id").alias("med_id"))
+    deleted = h.medicines.join(requests, "med_id", "left_semi").select("med_id", "med_code")
+    return ChangeResult(deleted, {"medicines": h.medicines.join(requests, "med_id", "left_anti")}, requests)
+
+
+def delete_medicines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Delete medicines on request; the deleted rows."""
+    return finish(delete_medicines_job(Hospital(spark, root)), out)
 
 
 def add_lab_reports_job(h: Hospital) -> ChangeResult:

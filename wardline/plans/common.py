@@ -21,10 +21,11 @@ class Hospital:
 
     _deduplicated = {"lab_reports", "change_requests"}
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None):
+        """``tables`` stand in for stored ones of the same name."""
         self.spark = spark
         self.root = root
-        self._cache: dict[str, DataFrame] = {}
+        self._cache = {f"{name}:{distinct}": df for name, df in (tables or {}).items() for distinct in (True, False)}
 
     def table(self, name: str, distinct: bool | None = None) -> DataFrame:
         if distinct is None:
