@@ -160,3 +160,11 @@ def test_delete_medicines(spark, data_dir, root):
     want, _ = replay(f"{data_dir}/{root}", kinds={"delete_medicine"})
     deleted = {e: x["med_code"] for _, ok, _, e, x in want.values() if x.get("matched")}
     assert got == deleted
+
+
+@pytest.mark.parametrize("root", ROOTS)
+def test_generated_codes_and_numbers(spark, data_dir, root):
+    codes = {tuple(r) for r in patients.assign_patient_codes(spark, f"{data_dir}/{root}").collect()}
+    assert codes == {(seq, e, x["patient_code"]) for seq, (_, ok, _, e, x) in model(data_dir, root, "register_patient").items() if ok}
+    numbers = {tuple(r) for r in invoices.assign_bill_numbers(spark, f"{data_dir}/{root}").collect()}
+    assert numbers == {(seq, e, x["bill_number"]) for seq, (_, ok, _, e, x) in model(data_dir, root, "create_bill").items() if ok}

@@ -1,12 +1,15 @@
 """Reports over a small hospital made up for these tests, with each expected row written out."""
 
 import datetime as dt
+import glob
 from decimal import Decimal
 
 import pytest
 
-from wardline.plans import appointments, billing, census, patients, pharmacy, staff
-from wardline.plans.changes import patients as patient_changes, stays
+from wardline.operators.lineage import ensure_checkpoint_dir
+from wardline.plans import appointments, billing, census, dashboard, patients, pharmacy, staff
+from wardline.plans.changes import patients as patient_changes, stays, stock
+from wardline.plans.common import Hospital
 from wardline.schemas import EXPORTED, TABLES
 
 DAY = dt.datetime(2025, 12, 31, 9)
@@ -86,3 +89,38 @@ def test_patient_rows(spark, root):
                   "appointments.appt_id", "labs.report_id") == [(1, 7, "North", [1], [1], []), (2, None, None, [2], [3, 2], [])]
     # The second row repeats a code and so claims no phone, which leaves its number to the third.
     assert values(patient_changes.load_ignore(spark, root), "patient_id") == [(1,), (3,)]
+
+
+def test_lists_and_directory(spark, root):
+    assert values(appointments.appointment_list(spark, root), "pos", "appt_id", "patient_name", "patient_phone", "dept_name") == [
+        (1, 3, "Bo", "2", "Surgery"), (2, 1, "Ana", "1", "cardiology"), (3, 2, "Bo", "2", "Surgery")]
+    assert values(appointments.appointment_list(spark, root, date="2025-12-31", status="Waiting", doctor_id=1), "appt_id") == [(2,)]
+    columns = ("pos", "full_name", "admission_status", "doctor_name", "ward_name", "bed_number")
+    assert values(patients.patient_directory(spark, root), *columns) == [
+        (1, "Ana", "admitted", "Zoe", "North", "B2"), (2, "Bo", None, None, None, None), (3, "Cy", None, None, None, None)]
+    assert values(patients.patient_directory(spark, root, page=2, limit=2), *columns) == [(3, "Cy", None, None, None, None)]
+
+
+def test_dashboard_document(spark, root, scratch):
+    assert values(pharmacy.low_stock(spark, root), "med_code", "stock_qty", "reorder_level") == [("M1", 5, 5)]
+    activity = [("admission", "Ana"), ("admission", "Bo"), ("bill", "₹-15"), ("bill", None)]
+    assert values(dashboard.recent_activity(spark, root), "pos", "type", "detail") == [(i, *row) for i, row in enumerate(activity, 1)]
+    row = dashboard.dashboard_summary(spark, root, DAY, f"{scratch}/summary").first()
+    assert (row.totalPatients, row.admitted, row.doctorsOnDuty, row.appointmentsToday, row.bedsAvailable, row.bedsOccupied,
+            row.todayRevenue, row.pendingBills) == (3, 1, 1, 2, 1, 0, 0, 0)
+    assert [r.med_code for r in row.lowStockAlerts] == ["M1"] and [(r.type, r.detail) for r in row.recentActivity] == activity
+    assert [tuple(r) for r in row.weeklyAdmits] == [(DAY.date(), 2)]
+    assert [tuple(r) for r in row.deptDist] == [("Surgery", 1), ("cardiology", 0)]
+    assert spark.read.json(f"{scratch}/summary").select("totalPatients", "deptDist.val").collect() == [(3, [1, 0])]
+
+
+def test_results_are_written_unasked(spark, root):
+    """Two restocks that no 32-bit number holds together."""
+    requests = [(i, DAY, "restock_medicine", 1, '{"qty": ' + qty + "}") for i, qty in enumerate(["2000000000", "2000000000", "-1"])]
+    h = Hospital(spark, root, {"change_requests": spark.createDataFrame(requests, TABLES["change_requests"])})
+    folders = lambda: set(glob.glob(f"{ensure_checkpoint_dir(spark).removeprefix('file:')}/runs/changes-*"))
+    before = folders()
+    assert values(stock.finish(stock.restock_job(h), None), "med_id", "requests", "stock_qty") == [(1, 2, 4_000_000_005)]
+    written, = folders() - before
+    assert values(spark.read.parquet(f"{written}/medicines"), "med_id", "stock_qty") == [(1, 4_000_000_005), (2, 9)]
+    assert values(spark.read.parquet(f"{written}/rejected"), "request_seq", "reason") == [(2, "bad_quantity")]

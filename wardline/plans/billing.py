@@ -118,6 +118,32 @@ def latest_bills(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     return top_k(rows, _latest_bill(), k)
 
 
+def billing_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Lost and wrong billing: one row per record and issue, with the amount in question.
+
+    Stays never billed or billed twice, bills on an unknown stay or another patient's, totals that differ
+    from their items, and negative net amounts."""
+    h = Hospital(spark, root)
+    bills = h.bills.select("bill_id", "patient_id", "admission_id", "payment_status", "total_amount",
+                           items_total().alias("items_total"), net_payable().alias("net"))
+    stays = h.admissions.select("admission_id", F.col("patient_id").alias("_stay_patient"), "status")
+    named = bills.filter(F.col("admission_id").isNotNull())
+    unbilled = stays.filter(F.col("status") == "discharged").join(named, "admission_id", "left_anti").select(
+        F.lit("unbilled_stay").alias("issue"), F.col("admission_id").alias("record_id"), F.lit(None).cast(SUM).alias("amount"))
+    twice = (named.filter(F.col("payment_status") != "waived").groupBy("admission_id")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").cast(SUM).alias("amount")).filter("n > 1")
+             .select(F.lit("billed_twice"), "admission_id", "amount"))
+    on_stays = bills.join(stays.withColumn("_known", F.lit(True)), "admission_id", "left")
+    issues = {"unknown_admission": (F.col("admission_id").isNotNull() & F.col("_known").isNull(), F.lit(None)),
+              "other_patient": (F.col("_stay_patient") != F.col("patient_id"), F.lit(None)),
+              "wrong_total": (F.col("total_amount") != F.col("items_total"), F.col("total_amount") - F.col("items_total")),
+              "negative_net": (F.col("net") < 0, F.col("net"))}
+    found = F.array_compact(F.array(*[
+        F.when(wrong, F.struct(F.lit(issue).alias("issue"), F.col("bill_id").alias("record_id"), amount.cast(SUM).alias("amount")))
+        for issue, (wrong, amount) in issues.items()]))
+    return unbilled.union(twice).union(on_stays.select(F.inline(found)))
+
+
 def revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly billing: bills, billed, net, collected and outstanding net."""
     bills = Hospital(spark, root).bills.filter(F.col("bill_date").isNotNull())
@@ -185,3 +211,18 @@ SELECT CAST(date_trunc('month', bill_date) AS DATE) AS month, count(*) AS bills,
 FROM bills WHERE bill_date IS NOT NULL GROUP BY 1
 """
 
+BILLING_AUDIT_SQL = """
+WITH b AS (
+  SELECT *, coalesce((SELECT sum(i.qty * i.unit_price) FROM (SELECT unnest(bills.items) AS i)), 0) AS items_total,
+         total_amount - discount - insurance_cover AS net FROM bills)
+SELECT 'unbilled_stay' AS issue, admission_id AS record_id, NULL AS amount FROM admissions
+ WHERE status = 'discharged' AND admission_id NOT IN (SELECT admission_id FROM b WHERE admission_id IS NOT NULL)
+UNION ALL SELECT 'billed_twice', admission_id, sum(total_amount) FROM b
+ WHERE admission_id IS NOT NULL AND payment_status <> 'waived' GROUP BY admission_id HAVING count(*) > 1
+UNION ALL SELECT 'unknown_admission', bill_id, NULL FROM b
+ WHERE admission_id IS NOT NULL AND admission_id NOT IN (SELECT admission_id FROM admissions)
+UNION ALL SELECT 'other_patient', bill_id, NULL FROM b JOIN admissions a ON a.admission_id = b.admission_id
+ WHERE a.patient_id <> b.patient_id
+UNION ALL SELECT 'wrong_total', bill_id, total_amount - items_total FROM b WHERE total_amount <> items_total
+UNION ALL SELECT 'negative_net', bill_id, net FROM b WHERE net < 0
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.codes import padded
@@ -18,8 +18,8 @@ from wardline.functions.validation import (
     too_long,
 )
 from wardline.operators.conflicts import first_accepted, first_come
-from wardline.operators.lineage import cut
-from wardline.operators.ordering import with_position
+from wardline.operators.lineage import cut, save
+from wardline.operators.ordering import position_within, top_k_within, with_position
 from wardline.plans.changes.common import ChangeResult, assign_ids, finish, max_id, null_if_empty, requests_of
 from wardline.plans.common import Hospital
 from wardline.schemas import PATIENT_FIELDS, REQUIRED_FIELDS
@@ -96,77 +96,77 @@ def assign_patient_codes(spark: SparkSession, root: str) -> DataFrame:
     return outcomes.filter("accepted").select(SEQ, "patient_id", "patient_code")
 
 
-def update_job(h: Hospital) -> ChangeResult:
-    """Overwrite patient details; a phone may not be held by another patient at that moment.
+def _taken_phones(stored: DataFrame, asked: DataFrame) -> DataFrame:
+    """Of ``asked`` (``request_seq``, patient ``t``, ``phone``, ``writes``), the requests whose phone another
+    patient holds at that moment.
 
-    Phones move as updates are accepted, so requests are judged in rounds.
-    A writer's keys are its patient, its new phone and the patient's current
-    phone; a request with a bad value only reads holders of its phone. A
-    request is judged once it is the earliest undecided request on all its
-    keys, against the stored phones overlaid with accepted changes.
+    A phone that one patient alone holds or asks for is never taken. The others are settled in rounds. Each
+    patient's known changes show who holds a phone from when to when, and for how long that is sure,
+    which is until the patient's next open request. A request within a sure time of another patient is
+    refused. It is free if no other holds the phone and none asked for it earlier and is still open. The
+    earliest open request is always one or the other.
     """
-    stored = h.patients
+    holders = stored.select("phone", F.col("patient_id").alias("q"))
+    people = (asked.select("phone", F.coalesce("t", F.lit(-1)).alias("q"))
+              .union(holders.join(asked, "phone", "left_semi")).distinct())
+    contested = save(people.groupBy("phone").agg(F.count(F.lit(1)).alias("people")).filter("people > 1"))
+    open_ = save(asked.join(contested, "phone", "left_semi"))
+    involved = people.join(contested, "phone", "left_semi").select("q").distinct()
+    changes = (asked.filter("writes").join(contested, "phone", "left_anti").select(F.col("t").alias("q"), SEQ, "phone")
+               .unionByName(holders.withColumn(SEQ, F.lit(-(1 << 62)))))
+    known = save(changes.join(involved, "q", "left_semi"))
+    later = Window.partitionBy("q").orderBy(F.desc(SEQ))
+    taken = asked.select(SEQ).limit(0)
+    while not open_.isEmpty():
+        moves = known.withColumn("known", F.lit(True)).unionByName(
+            open_.filter("writes").select(F.col("t").alias("q"), SEQ, "phone", F.lit(False).alias("known")))
+        held = (moves.withColumn("sure_until", F.lag(SEQ).over(later))
+                .withColumn("until", F.min(F.when(F.col("known"), F.col(SEQ))).over(later.rowsBetween(Window.unboundedPreceding, -1)))
+                .filter("known").withColumnRenamed(SEQ, "since").drop("known"))
+        at = F.col(SEQ)
+        clashes = (open_.join(held, "phone").filter(~F.col("q").eqNullSafe(F.col("t")) & (F.col("since") < at))
+                   .filter(F.col("until").isNull() | (F.col("until") > at))
+                   .groupBy(SEQ).agg(F.max(F.col("sure_until").isNull() | (F.col("sure_until") > at)).alias("taken")))
+        asking = open_.filter("writes").groupBy("phone", "t").agg(F.min(SEQ).alias("first"))
+        asking = (top_k_within(asking, ["phone"], [F.col("first")], 2, "n").groupBy("phone")
+                  .agg(*[F.max(F.when(F.col("n") == n, F.struct("t", "first"))).alias(f"ask{n}") for n in (1, 2)]))
+        other = F.when(F.col("ask1.t").eqNullSafe(F.col("t")), F.col("ask2.first")).otherwise(F.col("ask1.first"))
+        judged = save(open_.join(clashes, SEQ, "left").join(asking, "phone", "left").select(
+            *open_.columns, F.when(F.col("taken"), "taken").when(F.col("taken").isNull() & F.coalesce(other > at, F.lit(True)), "free").alias("found")))
+        taken = taken.union(judged.filter("found = 'taken'").select(SEQ))
+        known = save(known.unionByName(judged.filter("found = 'free' and writes").select(F.col("t").alias("q"), SEQ, "phone")))
+        open_ = judged.filter("found is null").drop("found")
+    return taken
+
+
+def judged_updates(h: Hospital) -> DataFrame:
+    """Update requests with ``t``, the patient, ``matched``, if stored, and ``reason``, NULL if accepted."""
     r = requests_of(h, "update_patient").withColumn("t", F.col("target_id"))
-    missing = _missing("update_patient")
-    bad_value = _bad_patient_values()
-    r = r.withColumn("_early", F.col("corrupt") | missing).withColumn("_bad_value", bad_value)
-    known = stored.select(F.col("patient_id").alias("t")).distinct().withColumn("_known", F.lit(True))
-    r = cut(r.join(known, "t", "left").withColumn(
-        "matched", F.coalesce(F.col("_known"), F.lit(False))).drop("_known"))
-    part = r.filter(~F.col("_early")).select(SEQ, "t", "phone", (~F.col("_bad_value")).alias("_writer"), "matched")
-    # Stored holders of every phone the requests name (small: bounded by the requests).
-    holders = cut(stored.select(F.col("patient_id").alias("q"), "phone")
-                  .join(part.select("phone").distinct(), "phone", "left_semi"))
-    current = cut(stored.select(F.col("patient_id").alias("t"), F.col("phone").alias("c"))
-                  .join(part.select("t").distinct(), "t", "left_semi"))
-    overlay = cut(part.limit(0).select(F.col("t").alias("q"), "phone"))
-    undecided = cut(part)
-    decided = [part.select(SEQ, F.lit(False).alias("_dup")).limit(0)]
-    while not undecided.isEmpty():
-        cur_t = undecided.join(current, "t", "left")
-        cur_t = cur_t.join(overlay.select(F.col("q").alias("t"), F.col("phone").alias("_ov")), "t", "left") \
-            .withColumn("c", F.coalesce("_ov", "c")).drop("_ov")
-        pairs = (cur_t.select(SEQ, F.lit("p").alias("space"), F.col("phone").alias("v"))
-                 .unionByName(cur_t.filter("_writer").select(SEQ, F.lit("p").alias("space"), F.col("c").alias("v")))
-                 .unionByName(cur_t.filter("_writer").select(SEQ, F.lit("t").alias("space"),
-                                                             F.col("t").cast("string").alias("v")))
-                 .filter(F.col("v").isNotNull()).distinct())
-        first = pairs.groupBy("space", "v").agg(F.min(SEQ).alias("_m"))
-        late = pairs.join(first, ["space", "v"]).filter(F.col(SEQ) != F.col("_m")).select(SEQ)
-        ready = cut(undecided.join(late, SEQ, "left_anti"))
-        # Current holders of each ready request's phone: stored holders not moved, plus moved-in ones.
-        moved = overlay.select("q", F.col("phone").alias("_now"))
-        still = holders.join(moved, "q", "left").filter(F.col("_now").isNull() | (F.col("_now") == F.col("phone"))) \
-            .select("q", "phone")
-        now_holding = still.unionByName(overlay.select("q", "phone"))
-        clash = (ready.select(SEQ, "t", "phone").join(now_holding, "phone")
-                 .filter(F.col("t").isNull() | (F.col("q") != F.col("t"))).select(SEQ).distinct()
-                 .withColumn("_dup", F.lit(True)))
-        judged = cut(ready.join(clash, SEQ, "left").withColumn("_dup", F.coalesce("_dup", F.lit(False))))
-        decided.append(judged.select(SEQ, "_dup"))
-        changes = judged.filter(F.col("_writer") & ~F.col("_dup") & F.col("matched")).select(
-            F.col("t").alias("q"), "phone")
-        overlay = cut(overlay.join(changes.select("q"), "q", "left_anti").unionByName(changes))
-        undecided = cut(undecided.join(ready.select(SEQ), SEQ, "left_anti"))
-    dup = decided[0]
-    for d in decided[1:]:
-        dup = dup.unionByName(d)
-    judged = r.join(dup, SEQ, "left")
+    missing, bad_value = _missing("update_patient"), _bad_patient_values()
+    known = h.patients.select(F.col("patient_id").alias("t")).distinct().withColumn("_known", F.lit(True))
+    r = save(r.join(known, "t", "left").withColumn("matched", F.coalesce("_known", F.lit(False))).drop("_known"))
+    asked = r.filter(~(F.col("corrupt") | missing)).select(SEQ, "t", "phone", (F.col("matched") & ~bad_value).alias("writes"))
+    taken = _taken_phones(h.patients, asked).withColumn("_taken", F.lit(True))
     reason = first_reason([("bad_request", F.col("corrupt")), ("missing_field", missing),
-                           ("duplicate_phone", F.coalesce(F.col("_dup"), F.lit(False))),
-                           ("bad_value", F.col("_bad_value"))])
-    judged = cut(judged.withColumn("reason", reason))
+                           ("duplicate_phone", F.col("_taken")), ("bad_value", bad_value)])
+    return save(r.join(taken, SEQ, "left").withColumn("reason", reason).drop("_taken"))
+
+
+def _new_details(judged: DataFrame) -> DataFrame:
+    """The details that each accepted update of a stored patient sets, with its ``request_seq`` and ``request_ts``."""
+    typed = {"dob": as_date(F.col("dob"))} | {c: canonical(F.col(c), c) for c in ("gender", "blood_group")}
+    return judged.filter(F.col("reason").isNull() & F.col("matched")).select(
+        F.col("t").alias("patient_id"), SEQ, "request_ts", *[typed.get(c, F.col(c)).alias(c) for c in PATIENT_FIELDS])
+
+
+def update_job(h: Hospital) -> ChangeResult:
+    """Overwrite patient details; the last accepted update of a patient stands."""
+    stored, judged = h.patients, judged_updates(h)
     outcomes = judged.select(SEQ, F.col("t").alias("patient_id"), F.col("reason").isNull().alias("accepted"),
                              "matched", "reason")
-    last = (judged.filter(F.col("reason").isNull() & F.col("matched")).groupBy("t")
-            .agg(F.max_by(F.struct(*[F.col(c) for c in PATIENT_FIELDS], F.col("request_ts")), SEQ).alias("u")))
-    new_values = last.select(
-        F.col("t").alias("patient_id"), F.col("u.full_name").alias("full_name"),
-        as_date(F.col("u.dob")).alias("dob"), canonical(F.col("u.gender"), "gender").alias("gender"),
-        canonical(F.col("u.blood_group"), "blood_group").alias("blood_group"), F.col("u.phone").alias("phone"),
-        F.col("u.email").alias("email"), F.col("u.address").alias("address"),
-        F.col("u.emergency_name").alias("emergency_name"), F.col("u.emergency_phone").alias("emergency_phone"),
-        F.col("u.request_ts").cast("timestamp").alias("updated_at"))
+    last = _new_details(judged).groupBy("patient_id").agg(
+        F.max_by(F.struct(*PATIENT_FIELDS, F.col("request_ts").cast("timestamp").alias("updated_at")), SEQ).alias("u"))
+    new_values = last.select("patient_id", "u.*")
     kept = stored.join(new_values.select("patient_id"), "patient_id", "left_anti")
     changed = stored.select("patient_id", "patient_code", "created_at").join(new_values, "patient_id")
     table = kept.unionByName(changed.select(*stored.columns))
@@ -178,6 +178,21 @@ def update_patients(spark: SparkSession, root: str, out: str | None = None) -> D
     return finish(update_job(Hospital(spark, root)), out)
 
 
+def patient_detail_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each patient's details: the stored row, then one for each accepted update.
+
+    Versions are numbered in one order over all patients, so that one who changes very often does
+    not burden a single task."""
+    h = Hospital(spark, root)
+    updates = position_within(_new_details(judged_updates(h)), ["patient_id"], [F.col(SEQ)], "_n")
+    updates = save(updates.withColumn("version", F.col("_n") + 1).drop("_n")).withColumnsRenamed({SEQ: "from_seq", "request_ts": "changed_at"})
+    stored = h.patients.select("patient_id", F.lit(1).cast("bigint").alias("version"), F.lit(None).cast("bigint").alias("from_seq"),
+                               F.lit(None).cast("timestamp_ntz").alias("changed_at"), *PATIENT_FIELDS)
+    following = updates.select("patient_id", (F.col("version") - 1).alias("version"), F.col("from_seq").alias("to_seq"))
+    return stored.unionByName(updates).join(following, ["patient_id", "version"], "left").select(
+        "patient_id", "version", "from_seq", "to_seq", "changed_at", *PATIENT_FIELDS)
+
+
 def delete_job(h: Hospital) -> ChangeResult:
     """Delete patients unless admitted or referenced; later requests for a deleted patient match nothing."""
     r = requests_of(h, "delete_patient").withColumn("t", F.col("target_id"))
