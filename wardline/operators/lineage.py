@@ -9,6 +9,7 @@ removed when the Python process ends, because lazy results may read them until t
 from __future__ import annotations
 
 import atexit
+import gc
 import tempfile
 import uuid
 from contextlib import suppress
@@ -75,3 +76,12 @@ def save(df: DataFrame) -> DataFrame:
     path = new_folder(spark, "saved")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let go of the shuffle files of finished jobs.
+
+    Spark drops them once its driver has collected the plans that wrote them as garbage, which may take
+    long with a large heap; a job that writes several times its input calls this in between."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
