@@ -1,40 +1,36 @@
 """Line dedup: drop lines that equal an earlier one or differ from it by few edits.
 
-Two lines are near if at most a tenth of the shorter one's characters, but at least one, are
-edited. Lines that may be near share a key, and pairs that do are verified by a banded bit-parallel
-edit distance. A line of under ``SHORT`` characters is cut into one segment more than edits are
-allowed, so that one of them stands unchanged in every near line, shifted by few places at most.
-In longer lines such segments are common syllables, which a good part of all lines share. Their
-keys are pairs of sampled runs of ``RUN`` characters, so that a pair is missed with a small
-chance if its edits stand together in a few words, and often if they are spread over the whole line.
-
-Keys of very many lines, such as numbered boilerplate, pair each line with the earliest ones
-first; only lines that are near none of them meet all others.
+Two lines are near if at most a tenth of the shorter one's characters are edited, one at least and
+``MOST_EDITS`` at most. A line is cut into one segment more than edits are allowed. Half of them are
+counted from its start and half from its end, and in one of the halves a near line has fewer edits than the half has
+segments. So it holds one of these unchanged, shifted by no more places than there are segments
+before it. Segments and the places where they may stand are the lines' keys, whose width goes by size class.
+
+Lines with a common key are compared by size and by how often they use eight groups of characters; the few
+pairs that remain are verified by a banded bit-parallel edit distance. Families of near lines are large, so
+each line first meets the earliest ones with its key, and only lines near none of them meet all others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from wardline.llm import words as W
-from wardline.operators.lineage import save
+from wardline.operators.lineage import free_shuffles, save
 
-SHORT = 60  # characters from which on lines have sampled keys
-RUN = 12
-SAMPLES = 20  # keys of a longer line
-CROWD = 128  # lines with one key from which on not all lines are paired at once
-HEADS = 8  # earliest lines of such a key, which all others meet first
+MOST_EDITS = 4
+HEADS = 4  # earliest lines of a key, which all others meet first
 
 
 def allowed(size: int) -> int:
     """Edits between near lines of which the shorter has ``size`` characters."""
-    return max(1, size // 10)
+    return min(max(1, size // 10), MOST_EDITS)
 
 
 class Lines:
@@ -51,6 +47,14 @@ class Lines:
         seen = np.concatenate([[0], np.cumsum((self.codes > 32) & (self.codes != 0xA0))])
         self.blank = seen[self.ends] == seen[self.starts]
 
+    def uses(self, which: np.ndarray) -> np.ndarray:
+        """How often lines use each of eight groups of characters, modulo 256, in the bytes of a number."""
+        groups, found = self.codes * np.uint32(0x9E3779B1) >> np.uint32(29), np.zeros(len(which), np.uint64)
+        for group in range(8):
+            upto = np.concatenate([[0], np.cumsum(groups == group)])
+            found |= (upto[self.ends[which]] - upto[self.starts[which]]).astype(np.uint64) % np.uint64(256) << np.uint64(8 * group)
+        return found
+
     def span(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return W.span_hash(self.sums, starts, ends)
 
@@ -72,7 +76,7 @@ def _batch(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
 
 
 def _places(shortest: int):
-    """Each line of a document with the place at which it stands first in it."""
+    """Each line of a document with its place, its size and the characters that it uses."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
@@ -80,65 +84,54 @@ def _places(shortest: int):
                 lines = Lines(texts)
                 long_ = np.flatnonzero(lines.ends - lines.starts >= shortest)
                 number = np.arange(len(lines.starts)) - np.searchsorted(lines.text, lines.text)
-                yield _batch({"line": lines.hashes[long_], "doc_id": ids[row + lines.text[long_]], "number": number[long_]})
+                yield _batch({"line": lines.hashes[long_], "doc_id": ids[row + lines.text[long_]], "number": number[long_],
+                              "size": lines.ends[long_] - lines.starts[long_], "uses": lines.uses(long_)})
     return run
 
 
+class SizeClass:
+    """Sizes from ``low`` to below ``high``, and where lines of these sizes may hold a segment of each other."""
+
+    def __init__(self, low: int):
+        edits = self.edits = allowed(low)
+        self.low, self.high = low, low + 1
+        while self.high < max(low + 1, low * 3 // 2) and allowed(self.high) == edits:
+            self.high += 1
+        self.width = low // (edits + 1)
+        places = []  # distance from the start or the end, a number for the segment, and whether it stands there itself
+        for from_end, segments in enumerate(((edits + 2) // 2, (edits + 1) // 2)):
+            for part in range(segments):
+                places += [(part * self.width + shift, from_end, low * 64 + 2 * part + from_end, shift == 0)
+                           for shift in range(-part, part + 1) if part * self.width + shift >= 0]
+        self.offset, self.from_end, self.part, self.own = np.array(places).T
+        self.part = W.mix(self.part.astype(np.uint64))
+
+
 @cache
-def _segments(size: int) -> np.ndarray:
-    """Where a line of ``size`` characters may hold a segment of a near line that is no longer:
-    rows of start, end, a number for the other line's size and the segment, and whether it is the line's own."""
-    rows = []
-    for other in range(1, min(size, SHORT - 1) + 1):
-        edits, more = allowed(other), size - other
-        if more > edits:
-            continue
-        for part in range(edits + 1):
-            start, end = other * part // (edits + 1), other * (part + 1) // (edits + 1)
-            # Edits before the segment shift it, and those after it must make up for the rest.
-            least, most = max(-part, more - (edits - part)), min(part, more + edits - part)
-            for shift in range(max(least, -start), min(most, size - end) + 1):
-                rows.append((start + shift, end + shift, other * SHORT + part, more == 0 and shift == 0))
-    return np.array(rows, np.int64).reshape(-1, 4)
-
-
-FACTORS = W.mix(np.arange(991, 991 + 2 * SAMPLES, dtype=np.uint64)) | np.uint64(1)
-
-
-def _samples(lines: Lines, kept: np.ndarray) -> Iterator[np.ndarray]:
-    """Keys of the lines ``kept``: for each, two runs drawn by the least of their hashes."""
-    sizes = lines.ends[kept] - lines.starts[kept] - RUN + 1
-    begins = np.cumsum(sizes) - sizes
-    at = np.arange(sizes.sum()) + np.repeat(lines.starts[kept] - begins, sizes)
-    runs = W.mix(lines.span(at, at + RUN)) >> np.uint64(24) | np.repeat(np.arange(len(kept), dtype=np.uint64) << np.uint64(40), sizes)
-    runs.sort()
-    # Repeated runs of a line count as different ones, by their number.
-    new = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
-    number = np.arange(len(runs)) - np.repeat(new, np.diff(np.append(new, len(runs))))
-    runs = W.mix((runs & np.uint64((1 << 40) - 1)) + (number.astype(np.uint64) << np.uint64(40)))
-    for sample in range(SAMPLES):
-        one, two = (np.minimum.reduceat(runs * factor, begins) for factor in FACTORS[2 * sample:2 * sample + 2])
-        yield W.mix(one * np.uint64(3) + W.mix(two) + np.uint64(sample))
+def size_class(low: int) -> SizeClass:
+    return SizeClass(low)
 
 
 def _keys(shortest: int):
-    """Keys of each line: ``own`` unless only a shorter line's segment may stand there."""
+    """Keys of each line: ``own`` unless only another line's segment may stand there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in _runs(batch.column("text")):
                 lines = Lines(texts)
                 kept = np.unique(lines.hashes, return_index=True)[1]
                 sizes = lines.ends[kept] - lines.starts[kept]
-                for size in np.unique(sizes[(sizes >= shortest) & (sizes < SHORT * 11 // 10 + 1)]).tolist():
-                    start, end, part, own = _segments(size).T
-                    same = kept[sizes == size]
-                    first = lines.starts[same][:, None]
-                    key = W.mix(lines.span((first + start).ravel(), (first + end).ravel()) + np.tile(W.mix(part.astype(np.uint64)), len(same)))
-                    yield _batch({"key": key, "line": np.repeat(lines.hashes[same], len(part)), "own": np.tile(own == 1, len(same))})
-                long_ = kept[sizes >= max(SHORT, shortest)]
-                if len(long_):
-                    for key in _samples(lines, long_):
-                        yield _batch({"key": key, "line": lines.hashes[long_], "own": np.full(len(key), True)})
+                low, longest = 1, sizes.max(initial=0)
+                while low <= longest:
+                    sized = size_class(low)
+                    # A longer line may be near one of this class too.
+                    which = (sizes >= max(low, shortest)) & (sizes < sized.high + sized.edits)
+                    same, inside = kept[which], sizes[which] < sized.high
+                    starts = np.where(sized.from_end, lines.ends[same][:, None] - sized.offset - sized.width, lines.starts[same][:, None] + sized.offset)
+                    key = W.mix(lines.span(starts.ravel(), starts.ravel() + sized.width) + np.tile(sized.part, len(same)))
+                    if len(same):
+                        yield _batch({"key": key, "line": np.repeat(lines.hashes[same], len(sized.part)),
+                                      "own": (inside[:, None] & (sized.own == 1)).ravel()})
+                    low = sized.high
     return run
 
 
@@ -177,6 +170,23 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.string())], ["line", "text"])
 
 
+def _same_start(a: str, b: str) -> int:
+    """How many characters ``a`` and ``b`` start with alike."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+    return low
+
+
+def near(a: str, b: str) -> bool:
+    """Whether two lines are near; what they start and end with alike is left out."""
+    edits, start = allowed(min(len(a), len(b))), _same_start(a, b)
+    a, b = a[start:], b[start:]
+    end = _same_start(a[::-1], b[::-1])
+    return within(a[:len(a) - end], b[:len(b) - end], edits)
+
+
 def within(a: str, b: str, edits: int) -> bool:
     """Whether ``edits`` insertions, deletions and replacements turn ``a`` into ``b``.
 
@@ -207,8 +217,8 @@ def within(a: str, b: str, edits: int) -> bool:
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        near = [within(a, b, allowed(min(len(a), len(b)))) for a, b in zip(batch.column("text").to_pylist(), batch.column("other_text").to_pylist())]
-        yield batch.select(["line"]).filter(pa.array(near, pa.bool_()))
+        found = [near(a, b) for a, b in zip(batch.column("text").to_pylist(), batch.column("other_text").to_pylist())]
+        yield batch.select(["line"]).filter(pa.array(found, pa.bool_()))
 
 
 def _cut(shortest: int, lists: str):
@@ -236,24 +246,32 @@ def _cut(shortest: int, lists: str):
 
 
 def _texts_of(known: DataFrame, lines: DataFrame) -> DataFrame:
-    wanted = lines.groupBy("first.doc_id").agg(F.collect_list("line").alias("wanted"))
+    wanted = lines.groupBy("doc_id").agg(F.collect_list("line").alias("wanted"))
     return (known.join(wanted, "doc_id").select("text", "wanted").mapInArrow(_texts, "line long, text string")
             .groupBy("line").agg(F.min("text").alias("text")))
 
 
-def _near(lines: DataFrame, others: DataFrame, texts: DataFrame) -> DataFrame:
+def _alike(edits: Column) -> Column:
+    """Whether two lines' uses of characters allow for them to be that near: an edit changes two counts by one."""
+    steps = [F.abs(F.shiftrightunsigned("uses", 8 * i).bitwiseAND(255) - F.shiftrightunsigned("other_uses", 8 * i).bitwiseAND(255)) for i in range(8)]
+    return reduce(lambda a, b: a + b, [F.least(step, 256 - step) for step in steps]) <= 2 * edits
+
+
+def _near(known: DataFrame, lines: DataFrame, others: DataFrame) -> DataFrame:
     """Those of ``lines`` that are near an earlier one of ``others`` with the same key."""
-    size = texts.select("line", F.length("text").alias("size"))
-    earlier = others.select("key", F.col("line").alias("other"), F.col("own").alias("other_own"), F.col("first").alias("other_first"))
-    pairs = (lines.join(earlier, "key").where("other_first < first and (own or other_own)").select("line", "other").distinct()
-             .join(size, "line").join(size.select(F.col("line").alias("other"), F.col("size").alias("other_size")), "other")
-             .where("abs(size - other_size) <= greatest(1, least(size, other_size) div 10)").select("line", "other"))
-    return (pairs.join(texts, "line").join(texts.select(F.col("line").alias("other"), F.col("text").alias("other_text")), "other")
+    others = others.select("key", *[F.col(c).alias(f"other_{c}") for c in ("line", "own", "first", "size", "uses")])
+    edits = F.greatest(F.lit(1), F.least(F.lit(MOST_EDITS), F.expr("least(size, other_size) div 10")))
+    pairs = lines.join(others, "key").where("other_first < first and (own or other_own)")
+    pairs = save(pairs.where((F.abs(F.col("size") - F.col("other_size")) <= edits) & _alike(edits))
+                 .select("line", "first.doc_id", "other_line", F.col("other_first.doc_id").alias("other_id")).distinct())
+    texts = save(_texts_of(known, pairs.select("line", "doc_id").union(pairs.select("other_line", "other_id")).distinct()))
+    return (pairs.select("line", "other_line").join(texts, "line")
+            .join(texts.select(F.col("line").alias("other_line"), F.col("text").alias("other_text")), "other_line")
             .select("line", "text", "other_text").mapInArrow(_verify, "line long").distinct())
 
 
 def line_dedup(docs: DataFrame, shortest: int = 20) -> DataFrame:
-    """``docs`` without the lines that stand earlier, exactly or but for edits of a tenth of their characters.
+    """``docs`` without the lines that stand earlier, exactly or but for few edits.
 
     ``docs`` needs ``doc_id`` and ``text``. Lines are ordered by document id, then by place; all are
     judged on the input, so a line goes also if the earlier one goes itself. Lines of fewer than
@@ -266,22 +284,17 @@ def line_dedup(docs: DataFrame, shortest: int = 20) -> DataFrame:
     """
     docs = docs.drop("lines", "lines_removed").withColumn("text", F.col("text").cast("string"))
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    places = known.mapInArrow(_places(shortest), "line long, doc_id long, number long")
-    first = save(places.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first")))
+    places = known.mapInArrow(_places(shortest), "line long, doc_id long, number long, size long, uses long")
+    first = save(places.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.min("size").alias("size"), F.min("uses").alias("uses")))
 
     keys = known.select("text").mapInArrow(_keys(shortest), "key long, line long, own boolean")
     shared = save(keys.repartition("key").sortWithinPartitions("key", "line").mapInArrow(_shared, keys.schema))
-    sizes = shared.groupBy("key").agg(F.count("*").alias("lines"), F.max("own").alias("own")).where("own").drop("own")
-    members = save(shared.join(sizes, "key").join(first, "line"))
-    texts = save(_texts_of(known, members.select("line", "first").distinct()))
-    few, crowd = members.where(F.col("lines") <= CROWD), members.where(F.col("lines") > CROWD)
-    gone = save(_near(few, few, texts))
-    rest = crowd.join(gone, "line", "left_anti")
-    order = Window.partitionBy("key").orderBy("first")
-    heads = crowd.withColumn("n", F.row_number().over(order)).where(F.col("n") <= HEADS).drop("n")
-    gone = save(gone.union(_near(rest, heads, texts)).distinct())
-    rest = crowd.join(gone, "line", "left_anti")
-    gone = gone.union(_near(rest, crowd, texts)).distinct().withColumn("near", F.lit(True))
+    members = save(shared.join(first, "line"))
+    free_shuffles(docs.sparkSession)
+    heads = members.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("first"))).where(F.col("n") <= HEADS)
+    gone = save(_near(known, members, heads))
+    gone = gone.union(_near(known, members.join(gone, "line", "left_anti"), members)).distinct().withColumn("near", F.lit(True))
+    first = first.select("line", "first")
 
     standing = places.select("line", "doc_id").distinct().join(first, "line").join(gone, "line", "left")
     lists = "gone" + "_" * max(map(len, docs.columns))  # a name that no input column has
