@@ -8,20 +8,20 @@ before it. Segments and the places where they may stand are the lines' keys, who
 
 Lines with a common key are compared by size and by how often they use eight groups of characters; the few
 pairs that remain are verified by a banded bit-parallel edit distance. Families of near lines are large, so
-each line first meets the earliest ones with its key, and only lines near none of them meet all others.
+each line first meets the earliest one that it may be near to, and only lines not near that meet all others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from wardline.llm import words as W
 from wardline.operators.lineage import free_shuffles, save
 
 MOST_EDITS = 4
@@ -33,59 +33,39 @@ def allowed(size: int) -> int:
     return min(max(1, size // 10), MOST_EDITS)
 
 
-class Lines:
-    """The lines of some texts as character codes: line ``i`` is ``codes[starts[i]:ends[i]]``."""
+BLANK = "".join(map(chr, range(33))) + "\xa0"
+COUNTED = " eaionrt"
 
-    def __init__(self, texts: list[str | None]):
-        whole = "\n".join([t or "" for t in texts]) + "\n"
-        self.codes = np.frombuffer(whole.encode("utf-32-le"), np.uint32)
-        self.ends = np.flatnonzero(self.codes == 10)
-        self.starts = np.concatenate([[0], self.ends[:-1] + 1])
-        self.text = np.repeat(np.arange(len(texts)), [(t or "").count("\n") + 1 for t in texts])
-        self.sums = W.running_hash(W.mix(self.codes.astype(np.uint64) + np.uint64(77)))
-        self.hashes = self.span(self.starts, self.ends)
-        seen = np.concatenate([[0], np.cumsum((self.codes > 32) & (self.codes != 0xA0))])
-        self.blank = seen[self.ends] == seen[self.starts]
 
-    def uses(self, which: np.ndarray) -> np.ndarray:
-        """How often lines use each of eight groups of characters, modulo 256, in the bytes of a number."""
-        groups, found = self.codes * np.uint32(0x9E3779B1) >> np.uint32(29), np.zeros(len(which), np.uint64)
-        for group in range(8):
-            upto = np.concatenate([[0], np.cumsum(groups == group)])
-            found |= (upto[self.ends[which]] - upto[self.starts[which]]).astype(np.uint64) % np.uint64(256) << np.uint64(8 * group)
-        return found
+def _hash(text: str) -> int:
+    """A signed 64-bit fingerprint."""
+    return (xxhash.xxh3_64_intdigest(text) ^ 1 << 63) - (1 << 63)
 
-    def span(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return W.span_hash(self.sums, starts, ends)
 
+def _uses(line: str) -> int:
+    """How often a line uses each of eight common characters, modulo 256, in the bytes of a number."""
+    found = int.from_bytes([line.count(c) & 255 for c in COUNTED])
+    return found - (found >> 63 << 64)
 
-def _runs(column: pa.Array, most: int = 1 << 19) -> Iterator[tuple[int, list[str | None]]]:
-    row, run, size = 0, [], 0
-    for text in column.to_pylist():
-        run.append(text)
-        size += len(text or "")
-        if size >= most:
-            yield row, run
-            row, run, size = row + len(run), [], 0
-    if run:
-        yield row, run
+
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
 
-def _batch(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({k: pa.array(v.view(np.int64) if v.dtype == np.uint64 else v) for k, v in columns.items()})
+def _batch(names: tuple[str, ...], columns: Iterable) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.bool_() if n == "own" else pa.int64()) for n, c in zip(names, columns)], names)
 
 
 def _places(shortest: int):
     """Each line of a document with its place, its size and the characters that it uses."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for row, texts in _runs(batch.column("text")):
-                lines = Lines(texts)
-                long_ = np.flatnonzero(lines.ends - lines.starts >= shortest)
-                number = np.arange(len(lines.starts)) - np.searchsorted(lines.text, lines.text)
-                yield _batch({"line": lines.hashes[long_], "doc_id": ids[row + lines.text[long_]], "number": number[long_],
-                              "size": lines.ends[long_] - lines.starts[long_], "uses": lines.uses(long_)})
+        for batch in _slices(batches):
+            rows = [(_hash(line), doc_id, number, len(line), _uses(line))
+                    for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()) if text
+                    for number, line in enumerate(text.split("\n")) if len(line) >= shortest]
+            yield _batch(("line", "doc_id", "number", "size", "uses"), zip(*rows) if rows else [[]] * 5)
     return run
 
 
@@ -98,40 +78,46 @@ class SizeClass:
         while self.high < max(low + 1, low * 3 // 2) and allowed(self.high) == edits:
             self.high += 1
         self.width = low // (edits + 1)
-        places = []  # distance from the start or the end, a number for the segment, and whether it stands there itself
+        #: Distance from the start or the end, a number for the segment, and whether it stands there itself.
+        self.places = []
         for from_end, segments in enumerate(((edits + 2) // 2, (edits + 1) // 2)):
             for part in range(segments):
-                places += [(part * self.width + shift, from_end, low * 64 + 2 * part + from_end, shift == 0)
-                           for shift in range(-part, part + 1) if part * self.width + shift >= 0]
-        self.offset, self.from_end, self.part, self.own = np.array(places).T
-        self.part = W.mix(self.part.astype(np.uint64))
+                self.places += [(part * self.width + shift, from_end, _hash(f"{low} {from_end} {part}"), shift == 0)
+                                for shift in range(-part, part + 1) if part * self.width + shift >= 0]
+
+    def keys(self, line: str) -> Iterator[tuple[int, bool]]:
+        """Keys of a line of this class or a slightly longer one; ``own`` unless only another line's segment may stand there."""
+        inside = len(line) < self.high
+        for offset, from_end, part, own in self.places:
+            start = len(line) - offset - self.width if from_end else offset
+            yield _hash(line[start:start + self.width]) ^ part, inside and own
+
+
+@cache
+def _classes(size: int) -> list[SizeClass]:
+    """The class of lines of ``size`` characters, and the one before it if such lines may be near some of that."""
+    found, low = [], 1
+    while low <= size:
+        sized = _size_class(low)
+        if size < sized.high + sized.edits:
+            found.append(sized)
+        low = sized.high
+    return found
 
 
 @cache
-def size_class(low: int) -> SizeClass:
+def _size_class(low: int) -> SizeClass:
     return SizeClass(low)
 
 
 def _keys(shortest: int):
-    """Keys of each line: ``own`` unless only another line's segment may stand there."""
+    """Keys of the distinct lines of each few documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in _runs(batch.column("text")):
-                lines = Lines(texts)
-                kept = np.unique(lines.hashes, return_index=True)[1]
-                sizes = lines.ends[kept] - lines.starts[kept]
-                low, longest = 1, sizes.max(initial=0)
-                while low <= longest:
-                    sized = size_class(low)
-                    # A longer line may be near one of this class too.
-                    which = (sizes >= max(low, shortest)) & (sizes < sized.high + sized.edits)
-                    same, inside = kept[which], sizes[which] < sized.high
-                    starts = np.where(sized.from_end, lines.ends[same][:, None] - sized.offset - sized.width, lines.starts[same][:, None] + sized.offset)
-                    key = W.mix(lines.span(starts.ravel(), starts.ravel() + sized.width) + np.tile(sized.part, len(same)))
-                    if len(same):
-                        yield _batch({"key": key, "line": np.repeat(lines.hashes[same], len(sized.part)),
-                                      "own": (inside[:, None] & (sized.own == 1)).ravel()})
-                    low = sized.high
+        for batch in _slices(batches):
+            lines = {line for text in batch.column("text").to_pylist() if text for line in text.split("\n") if len(line) >= shortest}
+            rows = [(key, line_hash, own) for line in lines for line_hash in [_hash(line)]
+                    for sized in _classes(len(line)) for key, own in sized.keys(line)]
+            yield _batch(("key", "line", "own"), zip(*rows) if rows else [[]] * 3)
     return run
 
 
@@ -148,26 +134,20 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, line, own = key[new], line[new], np.logical_or.reduceat(own.astype(bool), np.flatnonzero(new))
         same = np.concatenate([[before is not None and before == key[0]], key[1:] == key[:-1]])
         found = (same[:-1] | same[1:])
-        yield _batch({"key": key[:-1][found], "line": line[:-1][found], "own": own[:-1][found]})
+        yield _batch(("key", "line", "own"), (key[:-1][found], line[:-1][found], own[:-1][found]))
         last, before = (key[-1], line[-1], own[-1]), key[-2] if len(key) > 1 else before
     if last is not None and before is not None and before == last[0]:
-        yield _batch({n: np.array([v]) for n, v in zip(("key", "line", "own"), last)})
+        yield _batch(("key", "line", "own"), [[v] for v in last])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of the lines that ``wanted`` lists for each document."""
-    for batch in batches:
-        wanted = batch.column("wanted").to_pylist()
-        for row, texts in _runs(batch.column("text")):
-            lines = Lines(texts)
-            found: dict[int, str] = {}
-            hashes = lines.hashes.view(np.int64)
-            ends = np.searchsorted(lines.text, np.arange(len(texts) + 1))
-            for i, text in enumerate(texts):
-                for n in np.flatnonzero(np.isin(hashes[ends[i]:ends[i + 1]], wanted[row + i])):
-                    a, b = lines.starts[ends[i] + n], lines.ends[ends[i] + n]
-                    found[int(hashes[ends[i] + n])] = lines.codes[a:b].tobytes().decode("utf-32-le")
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.string())], ["line", "text"])
+    for batch in _slices(batches):
+        found: dict[int, str] = {}
+        for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
+            hashes = {_hash(line): line for line in (text or "").split("\n")}
+            found |= {line: hashes[line] for line in wanted if line in hashes}
+        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.string())], ["line", "text"])
 
 
 def _same_start(a: str, b: str) -> int:
@@ -221,27 +201,28 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["line"]).filter(pa.array(found, pa.bool_()))
 
 
+def _kept(text: str, gone: list[int] | None, shortest: int) -> tuple[str, int, int]:
+    """A text without its repeated lines and those of ``gone``, how many lines it had, and how many went."""
+    lines = text.split("\n")
+    if not gone and len(set(lines)) == len(lines):
+        return text, len(lines), 0
+    out, seen, gone = [], set(), set(gone or ())
+    for line in lines:
+        if (len(line) < shortest and not line.strip(BLANK)) or (line not in seen and not (gone and _hash(line) in gone)):
+            out.append(line)
+        seen.add(line)
+    return "\n".join(out), len(lines), len(lines) - len(out)
+
+
 def _cut(shortest: int, lists: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            gone = batch.column(lists).to_pylist()
-            out, counts, removed = [], [], []
-            for row, texts in _runs(batch.column("text")):
-                lines = Lines(texts)
-                hashes = lines.hashes.view(np.int64)
-                ends = np.searchsorted(lines.text, np.arange(len(texts) + 1))
-                for i, text in enumerate(texts):
-                    own = slice(ends[i], ends[i + 1])
-                    first = np.zeros(ends[i + 1] - ends[i], bool)
-                    first[np.unique(hashes[own], return_index=True)[1]] = True
-                    keep = first & ~np.isin(hashes[own], gone[row + i] or [])
-                    keep |= lines.blank[own] & (lines.ends[own] - lines.starts[own] < shortest)
-                    counts.append(len(keep) if text else 0)
-                    removed.append(int((~keep).sum()))
-                    out.append(text if keep.all() else "\n".join([t for t, k in zip(text.split("\n"), keep) if k]))
-            columns = [pa.array(out, pa.string()) if n == "text" else batch.column(n) for n in batch.schema.names if n != lists]
+        for batch in _slices(batches):
+            texts = zip(batch.column("text").to_pylist(), batch.column(lists).to_pylist())
+            texts, counts, removed = zip(*[_kept(text, gone, shortest) if text else (text, 0, 0) for text, gone in texts])
+            names = [n for n in batch.schema.names if n != lists]
+            columns = [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
-                                             [*[n for n in batch.schema.names if n != lists], "lines", "lines_removed"])
+                                             [*names, "lines", "lines_removed"])
     return run
 
 
@@ -257,13 +238,15 @@ def _alike(edits: Column) -> Column:
     return reduce(lambda a, b: a + b, [F.least(step, 256 - step) for step in steps]) <= 2 * edits
 
 
-def _near(known: DataFrame, lines: DataFrame, others: DataFrame) -> DataFrame:
-    """Those of ``lines`` that are near an earlier one of ``others`` with the same key."""
+def _near(known: DataFrame, lines: DataFrame, others: DataFrame, earliest: bool = False) -> DataFrame:
+    """Those of ``lines`` that are near an earlier one of ``others`` with the same key, or near the ``earliest`` alone."""
     others = others.select("key", *[F.col(c).alias(f"other_{c}") for c in ("line", "own", "first", "size", "uses")])
     edits = F.greatest(F.lit(1), F.least(F.lit(MOST_EDITS), F.expr("least(size, other_size) div 10")))
     pairs = lines.join(others, "key").where("other_first < first and (own or other_own)")
-    pairs = save(pairs.where((F.abs(F.col("size") - F.col("other_size")) <= edits) & _alike(edits))
-                 .select("line", "first.doc_id", "other_line", F.col("other_first.doc_id").alias("other_id")).distinct())
+    pairs = pairs.where((F.abs(F.col("size") - F.col("other_size")) <= edits) & _alike(edits)).select("line", "first", "other_line", "other_first")
+    if earliest:
+        pairs = pairs.groupBy("line", "first").agg(F.min(F.struct("other_first", "other_line")).alias("o")).select("line", "first", "o.*")
+    pairs = save(pairs.select("line", "first.doc_id", "other_line", F.col("other_first.doc_id").alias("other_id")).distinct())
     texts = save(_texts_of(known, pairs.select("line", "doc_id").union(pairs.select("other_line", "other_id")).distinct()))
     return (pairs.select("line", "other_line").join(texts, "line")
             .join(texts.select(F.col("line").alias("other_line"), F.col("text").alias("other_text")), "other_line")
@@ -284,7 +267,7 @@ def line_dedup(docs: DataFrame, shortest: int = 20) -> DataFrame:
     """
     docs = docs.drop("lines", "lines_removed").withColumn("text", F.col("text").cast("string"))
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    places = known.mapInArrow(_places(shortest), "line long, doc_id long, number long, size long, uses long")
+    places = save(known.mapInArrow(_places(shortest), "line long, doc_id long, number long, size long, uses long"))
     first = save(places.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.min("size").alias("size"), F.min("uses").alias("uses")))
 
     keys = known.select("text").mapInArrow(_keys(shortest), "key long, line long, own boolean")
@@ -292,7 +275,8 @@ def line_dedup(docs: DataFrame, shortest: int = 20) -> DataFrame:
     members = save(shared.join(first, "line"))
     free_shuffles(docs.sparkSession)
     heads = members.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("first"))).where(F.col("n") <= HEADS)
-    gone = save(_near(known, members, heads))
+    gone = save(_near(known, members, heads, earliest=True))
+    free_shuffles(docs.sparkSession)
     gone = gone.union(_near(known, members.join(gone, "line", "left_anti"), members)).distinct().withColumn("near", F.lit(True))
     first = first.select("line", "first")
 
