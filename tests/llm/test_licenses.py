@@ -33,5 +33,13 @@ def test_headers_over_several_lines():
         assert matcher.notice(wrap(texts[name]) + code)[2] == name
 
 
+def test_affero_text_is_told_from_its_model():
+    matcher = Matcher(TEMPLATES, {"": 1000, "the": 900, "of": 800, "and": 800, "to": 700}, 0.75)
+    text = next(t for n, t in TEMPLATES if n == "GPL-3.0" and len(t) > 9999)
+    assert matcher.notice(text)[2] == "GPL-3.0"
+    affero = text.replace("GNU General Public", "GNU Affero General Public").replace("GENERAL PUBLIC", "AFFERO GENERAL PUBLIC")
+    assert matcher.notice(affero)[2] == "AGPL-3.0"
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).count() == 0

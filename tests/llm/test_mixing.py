@@ -63,3 +63,13 @@ def test_leaves_take_epochs_and_a_prefix(spark):
 
 def test_empty_table(spark):
     assert mix(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_columns_named_like_those_of_the_plan(spark):
+    names = ["end", "epochs", "buckets", "rest", "copies", "cut_bucket", "leaf_lang", "row", "weight"]
+    rows = [(i, "some words here", "d", "en", "s", *[f"{n} {i}" for n in names]) for i in range(20)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "domain", "lang", "source", *names])
+    got = mix(docs, budget=90, max_epochs=3)
+    assert got.columns == [*docs.columns, "mix_tokens", "mix_epoch"]
+    taken = got.collect()
+    assert len(taken) == 30 and {tuple(r)[:-2] for r in taken} == set(rows)

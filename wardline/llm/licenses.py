@@ -122,7 +122,14 @@ class Matcher:
         # A few common words may point the same way as a full text, which consists of them largely.
         found = [(full, score / math.sqrt(length), name)
                  for score, (full, name), fewest in zip(scores, self.names, self.least_words) if len(words) >= fewest]
-        return max((f for f in found if f[1] >= self.least), default=None)
+        best = max((f for f in found if f[1] >= self.least), default=None)
+        return self.with_affero(best, counts) if best else None
+
+    @staticmethod
+    def with_affero(best: tuple[bool, float, str], counts: Counter[str]) -> tuple[bool, float, str]:
+        """The Affero text is that of GPL-3.0 but for its name and a section, so the name decides between the two."""
+        full, score, name = best
+        return (full, score, "AGPL-3.0") if name == "GPL-3.0" and full and counts["affero"] > 3 else best
 
     def notice(self, text: str) -> tuple[bool, float, str] | None:
         """The best match among lines, runs of neighbouring lines, and the whole text."""

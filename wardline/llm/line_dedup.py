@@ -6,7 +6,7 @@ counted from its start and half from its end, and in one of the halves a near li
 segments. So it holds one of these unchanged, shifted by no more places than there are segments
 before it. Segments and the places where they may stand are the lines' keys, whose width goes by size class.
 
-Lines with a common key are compared by size and by how often they use eight groups of characters; the few
+Lines with a common key are compared by size and by how often they use sixteen common characters; the few
 pairs that remain are verified by a banded bit-parallel edit distance. Families of near lines are large, so
 each line first meets the earliest one that it may be near to, and only lines not near that meet all others.
 """
@@ -34,7 +34,7 @@ def allowed(size: int) -> int:
 
 
 BLANK = "".join(map(chr, range(33))) + "\xa0"
-COUNTED = " eaionrt"
+COUNTED = (" eaionrt", "slcdumhg")
 
 
 def _hash(text: str) -> int:
@@ -42,10 +42,9 @@ def _hash(text: str) -> int:
     return (xxhash.xxh3_64_intdigest(text) ^ 1 << 63) - (1 << 63)
 
 
-def _uses(line: str) -> int:
-    """How often a line uses each of eight common characters, modulo 256, in the bytes of a number."""
-    found = int.from_bytes([line.count(c) & 255 for c in COUNTED])
-    return found - (found >> 63 << 64)
+def _uses(line: str, counted: str) -> int:
+    """How often a line uses each of eight characters, modulo 256, in the bytes of a number."""
+    return int.from_bytes([line.count(c) & 255 for c in counted], signed=True)
 
 
 def _slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
@@ -62,10 +61,10 @@ def _places(shortest: int):
     """Each line of a document with its place, its size and the characters that it uses."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            rows = [(_hash(line), doc_id, number, len(line), _uses(line))
+            rows = [(_hash(line), doc_id, number, len(line), *[_uses(line, c) for c in COUNTED])
                     for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()) if text
                     for number, line in enumerate(text.split("\n")) if len(line) >= shortest]
-            yield _batch(("line", "doc_id", "number", "size", "uses"), zip(*rows) if rows else [[]] * 5)
+            yield _batch(("line", "doc_id", "number", "size", "uses0", "uses1"), zip(*rows) if rows else [[]] * 6)
     return run
 
 
@@ -234,13 +233,14 @@ def _texts_of(known: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _alike(edits: Column) -> Column:
     """Whether two lines' uses of characters allow for them to be that near: an edit changes two counts by one."""
-    steps = [F.abs(F.shiftrightunsigned("uses", 8 * i).bitwiseAND(255) - F.shiftrightunsigned("other_uses", 8 * i).bitwiseAND(255)) for i in range(8)]
+    steps = [F.abs(F.shiftrightunsigned(uses, 8 * i).bitwiseAND(255) - F.shiftrightunsigned(f"other_{uses}", 8 * i).bitwiseAND(255))
+             for uses in ("uses0", "uses1") for i in range(8)]
     return reduce(lambda a, b: a + b, [F.least(step, 256 - step) for step in steps]) <= 2 * edits
 
 
 def _near(known: DataFrame, lines: DataFrame, others: DataFrame, earliest: bool = False) -> DataFrame:
     """Those of ``lines`` that are near an earlier one of ``others`` with the same key, or near the ``earliest`` alone."""
-    others = others.select("key", *[F.col(c).alias(f"other_{c}") for c in ("line", "own", "first", "size", "uses")])
+    others = others.select("key", *[F.col(c).alias(f"other_{c}") for c in ("line", "own", "first", "size", "uses0", "uses1")])
     edits = F.greatest(F.lit(1), F.least(F.lit(MOST_EDITS), F.expr("least(size, other_size) div 10")))
     pairs = lines.join(others, "key").where("other_first < first and (own or other_own)")
     pairs = pairs.where((F.abs(F.col("size") - F.col("other_size")) <= edits) & _alike(edits)).select("line", "first", "other_line", "other_first")
@@ -267,8 +267,8 @@ def line_dedup(docs: DataFrame, shortest: int = 20) -> DataFrame:
     """
     docs = docs.drop("lines", "lines_removed").withColumn("text", F.col("text").cast("string"))
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    places = save(known.mapInArrow(_places(shortest), "line long, doc_id long, number long, size long, uses long"))
-    first = save(places.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.min("size").alias("size"), F.min("uses").alias("uses")))
+    places = save(known.mapInArrow(_places(shortest), "line long, doc_id long, number long, size long, uses0 long, uses1 long"))
+    first = save(places.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), *[F.min(c).alias(c) for c in ("size", "uses0", "uses1")]))
 
     keys = known.select("text").mapInArrow(_keys(shortest), "key long, line long, own boolean")
     shared = save(keys.repartition("key").sortWithinPartitions("key", "line").mapInArrow(_shared, keys.schema))

@@ -72,7 +72,7 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, budget: float | None
     costs nothing. Rows that share a ``doc_id`` within a leaf are taken together or not at all.
     Columns of ``docs`` named like the two new ones are replaced.
     """
-    docs = docs.withColumn("mix_tokens", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    docs = docs.drop("mix_epoch").withColumn("mix_tokens", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
     sized = save(docs.select("doc_id", *LEVELS, "mix_tokens"))
     leaves = sized.groupBy(*LEVELS).agg(F.sum("mix_tokens").alias("tokens"), F.count("*").alias("docs"))
     if weights is None:
@@ -116,6 +116,6 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, budget: float | None
     bucket = F.floor((place / 2.0**64 + 0.5) * F.col("buckets"))
     taken = (bucket < F.col("cut_bucket")) | ((bucket == F.col("cut_bucket")) & (F.struct(place, F.col("doc_id")) <= F.col("end")))
     copies = F.col("epochs") + F.coalesce(taken, F.lit(False)).cast("int")
-    return (docs.join(plan, same_leaf).withColumn("copies", copies).where("copies > 0")
-            .withColumn("mix_epoch", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-            .drop("copies", "epochs", "rest", "buckets", "cut_bucket", "end", *leaf))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", *LEVELS)  # columns may be named like those of the plan
+    return (rows.join(plan, same_leaf).withColumn("copies", copies).where("copies > 0")
+            .select("row.*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("mix_epoch")))
