@@ -13,15 +13,25 @@ from wardline.llm import bpe_automaton, line_dedup, mixing, ngram_join, quality
 from wardline.operators.lineage import save
 
 
+def _parted(docs: DataFrame) -> DataFrame:
+    """What the operators read, with all other columns in one, so that none has the name of a new column."""
+    return docs.select("doc_id", "text", "lang", "source", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"))
+
+
+def _whole(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows made from ``_parted`` ones, with the columns of ``docs``."""
+    return rows.select(*[F.col("text" if c == "text" else f"others.{c}") for c in docs.columns])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the labels under ``root``, does not reject."""
-    return quality.score(docs, quality.fit_tables(spark, root)).where("score >= 0.5").select(*docs.columns)
+    return _whole(quality.score(_parted(docs), quality.fit_tables(spark, root)).where("score >= 0.5"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Texts without lines that stand earlier, exactly or but for few edits; emptied documents go."""
-    cleaned = line_dedup.line_dedup(docs).where("lines_removed = 0 or text <> ''")
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cleaned = line_dedup.line_dedup(_parted(docs)).where("lines_removed = 0 or text <> ''")
+    return _whole(cleaned, docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -32,7 +42,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """As many words as before, spread evenly over languages and then sources; no document more than twice."""
-    return mixing.mix(docs.withColumn("domain", F.lit("all")), max_epochs=2).select(*docs.columns)
+    return _whole(mixing.mix(_parted(docs).withColumn("domain", F.lit("all")), max_epochs=2), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
