@@ -8,7 +8,7 @@ before it. Segments and the places where they may stand are the lines' keys, who
 
 Lines with a common key are compared by size and by how often they use sixteen common characters; the few
 pairs that remain are verified by a banded bit-parallel edit distance. Families of near lines are large, so
-each line first meets the earliest one that it may be near to, and only lines not near that meet all others.
+a line first meets the earliest line of each of its keys, and only if it isn't near the first of these, all others.
 """
 
 from __future__ import annotations
@@ -19,13 +19,12 @@ from functools import cache, reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from wardline.operators.lineage import free_shuffles, save
 
 MOST_EDITS = 4
-HEADS = 4  # earliest lines of a key, which all others meet first
 
 
 def allowed(size: int) -> int:
@@ -274,7 +273,8 @@ def line_dedup(docs: DataFrame, shortest: int = 20) -> DataFrame:
     shared = save(keys.repartition("key").sortWithinPartitions("key", "line").mapInArrow(_shared, keys.schema))
     members = save(shared.join(first, "line"))
     free_shuffles(docs.sparkSession)
-    heads = members.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("first"))).where(F.col("n") <= HEADS)
+    rest = [F.col(c) for c in members.columns if c not in ("key", "first")]
+    heads = members.groupBy("key").agg(F.min(F.struct("first", *rest)).alias("head")).select("key", "head.*")
     gone = save(_near(known, members, heads, earliest=True))
     free_shuffles(docs.sparkSession)
     gone = gone.union(_near(known, members.join(gone, "line", "left_anti"), members)).distinct().withColumn("near", F.lit(True))
