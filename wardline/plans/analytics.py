@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardline.plans.common import Hospital
+from wardline.operators.ordering import top_k_within
+from wardline.plans.common import Hospital, as_timestamp
 
 EPOCH_NTZ = "1970-01-01 00:00:00"
 
@@ -100,62 +101,72 @@ def approx_length_of_stay_quantiles(spark: SparkSession, root: str, accuracy: in
 def readmissions_30d(spark: SparkSession, root: str, window_days: int = 30) -> DataFrame:
     """Monthly share of discharges followed by another admission of the patient within 30 days.
 
-    Admissions are first reduced to one row per (patient, day) with the count
-    and the earliest and latest times (ids kept to tell a stay from itself).
-    Each discharge then probes the 31 dates its window touches with equi-joins
-    on (patient, day): the first date needs a later time, the last an earlier
-    one, the dates between only a count. A patient with very many stays adds
-    one row per day, never one row per pair of stays.
+    Time is cut into bins as long as the window, so that a window touches the discharge's own bin and the next
+    one. In its own bin it reaches to the end, in the next it begins at the start: the two latest and two earliest
+    admissions of each patient and bin tell whether one lies inside, one of them besides the stay itself.
     """
     h = Hospital(spark, root)
-    limit_us = window_days * 86400 * 1_000_000
-    adm = h.admissions.filter(F.col("admission_date").isNotNull() & F.col("patient_id").isNotNull()).select(
-        "admission_id", "patient_id", _micros("admission_date").alias("t"), F.to_date("admission_date").alias("day"))
-    # Per (patient, day): count, two latest and two earliest (time, id) pairs.
-    w_desc = Window.partitionBy("patient_id", "day").orderBy(F.col("t").desc(), F.col("admission_id").desc())
-    w_asc = Window.partitionBy("patient_id", "day").orderBy(F.col("t"), F.col("admission_id"))
-    ranked = adm.withColumn("rd", F.row_number().over(w_desc)).filter(F.col("rd") <= 2).select(
-        "patient_id", "day", "rd", F.struct("t", "admission_id").alias("e"))
-    latest = ranked.groupBy("patient_id", "day").agg(
-        F.max_by("e", F.when(F.col("rd") == 1, 1)).alias("l1"), F.max_by("e", F.when(F.col("rd") == 2, 1)).alias("l2"))
-    ranked_a = adm.withColumn("ra", F.row_number().over(w_asc)).filter(F.col("ra") <= 2).select(
-        "patient_id", "day", "ra", F.struct("t", "admission_id").alias("e"))
-    earliest = ranked_a.groupBy("patient_id", "day").agg(
-        F.max_by("e", F.when(F.col("ra") == 1, 1)).alias("e1"), F.max_by("e", F.when(F.col("ra") == 2, 1)).alias("e2"))
-    counts = adm.groupBy("patient_id", "day").agg(F.count(F.lit(1)).alias("n"))
-    days = counts.join(latest, ["patient_id", "day"]).join(earliest, ["patient_id", "day"])
-
-    dis = h.admissions.filter(F.col("discharge_date").isNotNull()).select(
-        "admission_id", "patient_id", _micros("discharge_date").alias("dt"),
-        F.to_date("discharge_date").alias("dday"), _micros("admission_date").alias("own_t"),
-        F.to_date("admission_date").alias("own_day"))
-    probes = dis.withColumn("off", F.explode(F.sequence(F.lit(0), F.lit(window_days)))).withColumn(
-        "day", F.date_add("dday", F.col("off")))
-    joined = probes.join(days, ["patient_id", "day"])
-    hi = F.col("dt") + F.lit(limit_us)
-    own = F.col("admission_id")
-
-    def other(first, second):
-        # The best pair of the day that is not the discharged stay itself.
-        return F.when(F.col(first)["admission_id"] != own, F.col(first)).otherwise(F.col(second))
-
-    lat = other("l1", "l2")
-    ear = other("e1", "e2")
-    in_window = (F.col("own_t") > F.col("dt")) & (F.col("own_t") <= hi) & (F.col("own_day") == F.col("day"))
-    n_other = F.col("n") - F.when(in_window, 1).otherwise(0)
-    first_day = F.col("off") == 0
-    last_day = F.col("off") == window_days
-    hit = (F.when(first_day & last_day, F.lit(False))
-           .when(first_day, lat.isNotNull() & (lat["t"] > F.col("dt")) & (lat["t"] <= hi))
-           .when(last_day, ear.isNotNull() & (ear["t"] <= hi) & (ear["t"] > F.col("dt")))
-           .otherwise(n_other > 0))
-    flagged = joined.groupBy("admission_id").agg(F.max(hit.cast("int")).alias("hit"))
-    per = dis.select("admission_id", F.trunc("dday", "month").alias("month")).join(flagged, "admission_id", "left")
-    rows = per.groupBy("month").agg(F.count(F.lit(1)).alias("discharges"),
-                                    F.sum(F.coalesce("hit", F.lit(0))).cast("bigint").alias("readmitted"))
+    length = window_days * 86400 * 1_000_000
+    stays = h.admissions.select("admission_id", "patient_id", _micros("admission_date").alias("t")).filter(
+        F.col("t").isNotNull()).withColumn("bin", F.floor(F.col("t") / length))
+    by_bin = ["patient_id", "bin"]
+    edges = top_k_within(stays, by_bin, [F.col("t"), F.col("admission_id")], 2).union(
+        top_k_within(stays, by_bin, [F.col("t").desc(), F.col("admission_id")], 2))
+    edges = edges.groupBy(*by_bin).agg(F.collect_list(F.struct("t", "admission_id")).alias("edges"))
+
+    left = h.admissions.filter(F.col("discharge_date").isNotNull()).select(
+        "admission_id", "patient_id", F.trunc(F.to_date("discharge_date"), "month").alias("month"), _micros("discharge_date").alias("out"))
+    own = F.floor(F.col("out") / length)
+    probes = left.withColumn("bin", F.explode(F.array(own, own + 1))).join(edges, by_bin, "left")
+    back = F.exists("edges", lambda e: (e["admission_id"] != F.col("admission_id")) & (e["t"] > F.col("out"))
+                    & (e["t"] <= F.col("out") + length))
+    per_stay = probes.groupBy("admission_id", "month").agg(F.max(F.coalesce(back, F.lit(False))).alias("back"))
+    rows = per_stay.groupBy("month").agg(F.count(F.lit(1)).alias("discharges"), F.count_if("back").alias("readmitted"))
     return rows.withColumn("rate", F.col("readmitted").cast("double") / F.col("discharges"))
 
 
+def care_episodes(spark: SparkSession, root: str, gap_days: int = 30, as_of=None) -> DataFrame:
+    """Each patient's visits, stays and lab work, grouped into episodes of care.
+
+    An event more than ``gap_days`` after the end of all before it opens the next episode; a stay without discharge
+    lasts until ``as_of``. Bills count for the episode last begun, those before the first for none.
+
+    Events that start within one gap of each other always belong together, so they are first added up per
+    patient and stretch of that length. However often somebody comes, few rows remain to be put in order."""
+    h = Hospital(spark, root)
+    gap = gap_days * 86400 * 1_000_000
+    stretch = max(gap, 1)
+
+    def events(table, start, end, kind):
+        return table.filter(start.isNotNull()).select("patient_id", start.alias("started"), F.greatest(start, end).alias("ended"), *[
+            F.lit(int(kind == k)).alias(k) for k in ("visits", "stays", "lab_reports")])
+
+    visit, admitted, sampled = F.col("appt_datetime"), F.col("admission_date"), F.col("sample_date")
+    until = F.coalesce("discharge_date", F.lit(as_timestamp(as_of)).cast("timestamp_ntz"))
+    care = (events(h.appointments.filter(F.col("status") == "completed"), visit, visit, "visits")
+            .union(events(h.admissions, admitted, until, "stays")).union(events(h.lab_reports, sampled, sampled, "lab_reports")))
+    sums = [F.sum(c).alias(c) for c in ("visits", "stays", "lab_reports")]
+    span = [F.min("started").alias("started"), F.max("ended").alias("ended")]
+    care = care.groupBy("patient_id", F.floor(_micros("started") / stretch).alias("bin")).agg(*span, *sums)
+    in_time = Window.partitionBy("patient_id").orderBy("bin")
+    before = F.max("ended").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    opens = before.isNull() | (F.timestamp_diff("MICROSECOND", before, F.col("started")) > gap)
+    care = care.withColumn("_opens", opens).withColumn("episode", F.count_if("_opens").over(in_time))
+    episodes = care.groupBy("patient_id", "episode").agg(*span, *sums, F.min("bin").alias("bin"))
+
+    # A stretch holds at most one start. Bills are added up per stretch, apart before and after that start.
+    starts = episodes.select("patient_id", "bin", F.col("started").alias("_start"))
+    bills = (h.bills.filter(F.col("bill_date").isNotNull()).select("patient_id", "bill_date", "total_amount")
+             .withColumn("bin", F.floor(_micros("bill_date") / stretch)).join(starts, ["patient_id", "bin"], "left")
+             .groupBy("patient_id", "bin", F.coalesce(F.col("bill_date") >= F.col("_start"), F.lit(False)).alias("after"))
+             .agg(F.sum("total_amount").alias("billed")))
+    running = F.max("episode").over(Window.partitionBy("patient_id").orderBy("bin", "after"))
+    rows = episodes.withColumn("after", F.lit(True)).unionByName(bills, allowMissingColumns=True).withColumn("episode", running)
+    figures = [F.max(c).alias(c) for c in ("started", "ended", "visits", "stays", "lab_reports")]
+    return (rows.filter(F.col("episode").isNotNull()).groupBy("patient_id", "episode")
+            .agg(*figures, F.coalesce(F.sum("billed"), F.lit(0)).cast("decimal(22,2)").alias("billed")))
+
+
 def doctor_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
     """Monthly appointments (not cancelled), completions, admissions and lab orders per doctor id."""
     h = Hospital(spark, root)
@@ -237,3 +248,24 @@ SELECT doctor_id, month, CAST(sum(a) AS BIGINT) AS appointments, CAST(sum(c) AS
        CAST(sum(ad) AS BIGINT) AS admissions, CAST(sum(l) AS BIGINT) AS lab_orders
 FROM u GROUP BY doctor_id, month
 """
+
+CARE_EPISODES_SQL = """
+WITH e AS (
+  SELECT patient_id, appt_datetime AS s, appt_datetime AS f, 1 AS v, 0 AS a, 0 AS l
+  FROM appointments WHERE status = 'completed' AND appt_datetime IS NOT NULL
+  UNION ALL SELECT patient_id, admission_date, greatest(admission_date, coalesce(discharge_date, TIMESTAMP '2025-12-31 23:59:59')), 0, 1, 0
+  FROM admissions WHERE admission_date IS NOT NULL
+  UNION ALL SELECT patient_id, sample_date, sample_date, 0, 0, 1 FROM (SELECT DISTINCT * FROM lab_reports) WHERE sample_date IS NOT NULL),
+gaps AS (
+  SELECT *, max(f) OVER (PARTITION BY patient_id ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM e),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE before IS NULL OR s > before + INTERVAL 720 HOUR) OVER (PARTITION BY patient_id ORDER BY s) AS episode
+  FROM gaps),
+episodes AS (
+  SELECT patient_id, episode, min(s) AS started, max(f) AS ended, sum(v) AS visits, sum(a) AS stays, sum(l) AS lab_reports
+  FROM numbered GROUP BY patient_id, episode),
+spans AS (SELECT *, lead(started) OVER (PARTITION BY patient_id ORDER BY episode) AS next FROM episodes)
+SELECT s.patient_id, s.episode, s.started, s.ended, s.visits, s.stays, s.lab_reports, coalesce(sum(b.total_amount), 0) AS billed
+FROM spans s LEFT JOIN bills b ON b.patient_id = s.patient_id AND b.bill_date >= s.started AND (s.next IS NULL OR b.bill_date < s.next)
+GROUP BY ALL
+"""

@@ -9,6 +9,11 @@ from wardline.operators.ordering import with_position
 from wardline.plans.common import Hospital
 
 EPOCH_NTZ = "1970-01-01 00:00:00"
+_NUMBER = r"(\d+(?:\.\d+)?|\.\d+)"
+_UNIT = r"\s*(?:[\p{L}%]\S*)?\s*$"
+BETWEEN = rf"^\s*(\p{{L}}.*?)?\s*{_NUMBER}\s*-\s*{_NUMBER}{_UNIT}"  # '70-100 mg/dL'
+BEYOND = rf"^\s*(\p{{L}}[^<>]*)?([<>])\s*{_NUMBER}{_UNIT}"  # 'LDL < 100 mg/dL'
+MEASURED = rf"^\s*(?:(\p{{L}}[^:]*):)?\s*{_NUMBER}{_UNIT}"  # 'LDL: 142 mg/dL'
 
 
 def lab_report_list(spark: SparkSession, root: str, result_status: str | None = None) -> DataFrame:
@@ -43,6 +48,45 @@ def lab_turnaround(spark: SparkSession, root: str, late_hours: float = 48.0) ->
         "test_id", "test_name", "reports", "avg_hours", "late_share")
 
 
+def _normal_ranges(tests: DataFrame) -> DataFrame:
+    """Tests whose normal range can be read: what it is a range of ('' if unnamed), and its bounds.
+
+    A range of one bound has ``low`` or ``high`` alone, and the bound itself lies outside."""
+    text = F.col("normal_range")
+
+    def part(pattern, group):
+        return F.regexp_extract(text, pattern, group)
+
+    two, side, bound = text.rlike(BETWEEN), part(BEYOND, 2), part(BEYOND, 3).try_cast("double")
+    return tests.filter(two | text.rlike(BEYOND)).select(
+        "test_id", F.lower(F.trim(F.when(two, part(BETWEEN, 1)).otherwise(part(BEYOND, 1)))).alias("of"), two.alias("closed"),
+        F.when(two, part(BETWEEN, 2).try_cast("double")).when(side == ">", bound).alias("low"),
+        F.when(two, part(BETWEEN, 3).try_cast("double")).when(side == "<", bound).alias("high"))
+
+
+def check_lab_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Reports whose status contradicts the measured value: ``missed`` if filed as normal though outside the
+    test's normal range, ``false_alarm`` if filed as abnormal or critical though inside.
+
+    Of several measured values, the one with the range's name counts. Reports are left out where the range or the
+    result is no plain number, or where it is open which value the range is about."""
+    h = Hospital(spark, root)
+    reports = h.lab_reports.filter(F.col("result_status").isin("normal", "abnormal", "critical"))
+    rows = reports.join(_normal_ranges(h.lab_tests), "test_id").withColumn("_parts", F.split("result_value", ","))
+    rows = rows.filter(F.forall("_parts", lambda p: p.rlike(MEASURED))).withColumn("_parts", F.transform("_parts", lambda p: F.struct(
+        F.lower(F.trim(F.regexp_extract(p, MEASURED, 1))).alias("of"), F.regexp_extract(p, MEASURED, 2).try_cast("double").alias("value"))))
+    named = F.filter("_parts", lambda p: (F.col("of") != "") & (p["of"] == F.col("of")))
+    only = F.col("_parts")[0]
+    value = (F.when(F.size(named) == 1, F.get(named, F.lit(0))["value"])
+             .when((F.size("_parts") == 1) & ((F.col("of") == "") | (only["of"] == "")), only["value"]))
+    rows = rows.withColumn("value", value).filter(F.col("value").isNotNull())
+    inside = (F.when(F.col("closed"), F.col("value").between(F.col("low"), F.col("high")))
+              .otherwise(F.coalesce(F.col("value") > F.col("low"), F.col("value") < F.col("high"))))
+    issue = F.when((F.col("result_status") == "normal") & ~inside, "missed").when((F.col("result_status") != "normal") & inside, "false_alarm")
+    return rows.withColumn("issue", issue).filter(F.col("issue").isNotNull()).select(
+        "report_id", "patient_id", "test_id", "result_status", "value", "issue")
+
+
 # Equivalent SQL (DuckDB dialect) stating what each report returns; the tests compare the reports with it.
 LAB_REPORT_LIST_SQL = """
 SELECT r.report_id, r.patient_id, p.full_name AS patient_name, d.full_name AS doctor_name, t.test_name,
