@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wardline.operators.lineage import cut
 
 _LOW_BITS = (1 << 33) - 1
+FRONT = 100_000  # rows that one task may sort for a page
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
@@ -45,10 +46,13 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "pos") -> Data
 
 
 def page(df: DataFrame, order: list[Column], page_no: int = 1, limit: int = 20, name: str = "pos") -> DataFrame:
-    """Rows ``(page-1)*limit < pos <= page*limit`` of ``order``."""
+    """Rows ``(page-1)*limit < pos <= page*limit`` of ``order``.
+
+    Pages near the front come from the first rows alone, deeper ones from a numbering of the whole table."""
     if page_no < 1 or limit < 1:
         return top_k(df, order, 0, name).limit(0)
-    head = top_k(df, order, page_no * limit, name)
+    last = page_no * limit
+    head = top_k(df, order, last, name) if last <= FRONT else with_position(df, order, name).filter(F.col(name) <= last)
     return head.filter(F.col(name) > (page_no - 1) * limit)
 
 

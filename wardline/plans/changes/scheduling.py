@@ -21,8 +21,9 @@ from wardline.functions.validation import (
 )
 from wardline.operators.conflicts import first_accepted, first_come
 from wardline.operators.lineage import cut
+from wardline.operators.ordering import position_within
 from wardline.plans.changes.common import ChangeResult, assign_ids, finish, max_id, null_if_empty, requests_of
-from wardline.plans.common import Hospital
+from wardline.plans.common import Hospital, as_timestamp
 from wardline.schemas import DOMAINS, REQUIRED_FIELDS
 
 SEQ = "request_seq"
@@ -45,30 +46,28 @@ def book_job(h: Hospital) -> ChangeResult:
     r = requests_of(h, "book_appointment")
     r = r.withColumn("_p", as_long(F.col("patient_id"))).withColumn("_d", as_long(F.col("doctor_id"))) \
         .withColumn("_t", as_datetime(F.col("appt_datetime")))
-    r = r.withColumn("_slot", F.when(F.col("_d").isNotNull() & F.col("_t").isNotNull(),
-                                     F.concat_ws("|", F.col("_d").cast("string"), F.col("_t").cast("string"))))
-    r = r.withColumn("_visit", F.when(F.col("_slot").isNotNull() & F.col("_p").isNotNull(), F.concat_ws(
-        "|", F.col("_p").cast("string"), F.col("_d").cast("string"), F.to_date("_t").cast("string"))))
+    r = r.withColumn("_day", F.to_date("_t"))
+    slot, visit = ["_d", "_t"], ["_p", "_d", "_day"]
     appts = h.appointments
-    slot = F.concat_ws("|", F.col("doctor_id").cast("string"), F.col("appt_datetime").cast("string"))
-    visit = F.concat_ws("|", F.col("patient_id").cast("string"), F.col("doctor_id").cast("string"),
-                        F.to_date("appt_datetime").cast("string"))
-    live = appts.filter(F.col("status") != "cancelled").select(slot.alias("_slot")).distinct() \
-        .withColumn("_live", F.lit(True))
-    cancelled = appts.filter(F.col("status") == "cancelled").select(slot.alias("_slot")).distinct() \
-        .withColumn("_cancelled", F.lit(True))
-    open_visits = appts.filter(~F.col("status").isin("cancelled", "completed")).select(visit.alias("_visit")) \
-        .distinct().withColumn("_open", F.lit(True))
+    # Only stored appointments of the doctors and days asked for are looked at further.
+    asked = r.filter(F.col("_d").isNotNull() & F.col("_day").isNotNull()).select("_d", "_day").distinct()
+    stored = cut(appts.select(F.col("patient_id").alias("_p"), F.col("doctor_id").alias("_d"), F.col("appt_datetime").alias("_t"),
+                              F.to_date("appt_datetime").alias("_day"), "status").join(asked, ["_d", "_day"], "left_semi"))
+    slots = stored.groupBy(*slot).agg(F.max(F.when(F.col("status") != "cancelled", True)).alias("_live"),
+                                      F.max(F.when(F.col("status") == "cancelled", True)).alias("_cancelled"))
+    open_visits = stored.filter(~F.col("status").isin("cancelled", "completed")).select(*visit).distinct().withColumn("_open", F.lit(True))
     patients = h.patients.select(F.col("patient_id").alias("_p"), F.col("full_name").alias("patient_name")) \
         .dropDuplicates(["_p"])
     doctors = h.doctors.select(F.col("doctor_id").alias("_d"), F.col("full_name").alias("doctor_name")) \
         .dropDuplicates(["_d"])
-    r = (r.join(live, "_slot", "left").join(cancelled, "_slot", "left").join(open_visits, "_visit", "left")
+    r = (r.join(slots, slot, "left").join(open_visits, visit, "left")
          .join(patients, "_p", "left").join(doctors, "_d", "left"))
     miss = missing("book_appointment")
     bad_value = (~is_integer(F.col("patient_id")) | ~is_integer(F.col("doctor_id"))
                  | ~is_datetime(F.col("appt_datetime")) | ~in_domain(F.col("appt_type"), "appt_type"))
     orphan = F.col("patient_name").isNull() | F.col("doctor_name").isNull()
+    r = r.withColumn("_slot", F.when(F.col("_day").isNotNull(), F.concat(F.col("_d").cast("string"), F.lit("|"), F.col("_t").cast("string"))))
+    r = r.withColumn("_visit", F.concat(*[part for c in visit for part in (F.col(c).cast("string"), F.lit("|"))]))
     r = cut(r.withColumn("_static_ok", ~(F.col("corrupt") | miss | bad_value)))
     cands = r.filter(F.col("_static_ok") & F.col("_live").isNull() & F.col("_open").isNull()
                      & F.col("_cancelled").isNull() & ~orphan)
@@ -208,3 +207,35 @@ def doctor_status_job(h: Hospital) -> ChangeResult:
 def set_doctor_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Change doctors' duty status; the last accepted request per doctor wins."""
     return finish(doctor_status_job(Hospital(spark, root)), out)
+
+
+def cover_job(h: Hospital, as_of=None) -> ChangeResult:
+    """Hand open appointments of doctors on leave to colleagues on duty who have none at that time.
+
+    The n-th appointment of a department and time goes to its n-th free colleague. That one is found by counting
+    past the busy colleagues, so free ones are never listed for each time."""
+    later = h.appointments.filter(F.col("appt_datetime") > F.lit(as_timestamp(as_of)).cast("timestamp_ntz"))
+    away = h.doctors.filter(F.col("status") == "leave").select("doctor_id", "dept_id")
+    affected = later.filter(F.col("status").isin("scheduled", "confirmed", "waiting")).join(away, "doctor_id").select(
+        "appt_id", "patient_id", "appt_datetime", "doctor_id", "dept_id")
+    place = ["dept_id", "appt_datetime"]
+    affected = cut(position_within(affected, place, [F.col("appt_id")], "_nth"))
+    on_duty = position_within(h.doctors.filter(F.col("status") == "on-duty").select("doctor_id", "dept_id"), ["dept_id"], [F.col("doctor_id")], "_place")
+    on_duty = cut(on_duty)
+    busy = (later.select("doctor_id", "appt_datetime").join(affected.select("appt_datetime").distinct(), "appt_datetime", "left_semi")
+            .join(on_duty, "doctor_id").groupBy(*place).agg(F.array_sort(F.collect_set("_place")).alias("_busy")))
+    # So many colleagues are free before each busy one.
+    free_before = F.transform("_busy", lambda p, i: p - i - 1)
+    rows = affected.join(busy.select(*place, free_before.alias("_free")), place, "left")
+    passed = F.when(F.col("_free").isNull(), 0).otherwise(F.size(F.filter("_free", lambda n: n < F.col("_nth"))))
+    colleagues = on_duty.select("dept_id", "_place", F.col("doctor_id").alias("new_doctor_id"))
+    rows = rows.withColumn("_place", F.col("_nth") + passed).join(colleagues, ["dept_id", "_place"], "left")
+    outcomes = cut(rows.select("appt_id", "patient_id", "appt_datetime", "doctor_id", F.col("new_doctor_id").isNotNull().alias("covered"), "new_doctor_id"))
+    moved = outcomes.filter("covered").select("appt_id", "new_doctor_id")
+    appts = h.appointments.join(moved, "appt_id", "left").withColumn("doctor_id", F.coalesce("new_doctor_id", "doctor_id"))
+    return ChangeResult(outcomes, {"appointments": appts.select(*h.appointments.columns)})
+
+
+def cover_leave(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
+    """Open appointments of doctors on leave, each with the colleague who takes it, or none if all are busy."""
+    return finish(cover_job(Hospital(spark, root), as_of), out)
