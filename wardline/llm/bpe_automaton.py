@@ -4,13 +4,16 @@ States stand for the token read last; an arc carries the next token. Before any
 symbol may follow every symbol. Each merge (a, b) then adds a gadget for the joined token c:
 arcs into c start wherever arcs into a do, arcs out of c go wherever those out of b do, and the
 arc from a to b goes. After all merges the automaton accepts one token sequence for each word,
-the one that BPE makes. Reading tries, at each symbol, the tokens that end there, from every earlier
-place that was reached, and takes the one that may follow the state there.
+the one that BPE makes.
 
-Copied arcs are shared with the state they come from. A state keeps the chain of tokens along
-its right edge (for arcs out) and left edge (for arcs in), each with the merge that buries it;
-the arc between two states is gone if a merge joins an exposed pair of their edges.
-Whether an arc exists is worked out when a word first needs it, and then kept in a table.
+Words come symbol by symbol, while an arc reads a whole token. A reading state therefore stands for
+all arcs under way at once, and a table gives the state that each symbol leads to. In each state, at
+most one token ends that the automaton accepts; walking back over these gives the word's tokens.
+
+Copied arcs are shared with the state they come from: a gadget only notes its merge and the two
+tokens joined. From there the right edge of a state (for arcs out) and its left edge (for arcs in)
+can be followed down; the arc between two states is gone if a merge joins an exposed pair of their edges.
+A row of the table is worked out when a word first needs it, since most are never needed.
 """
 
 from __future__ import annotations
@@ -32,7 +35,8 @@ from wardline.llm.pieces import PieceIds, Splitter, in_symbols, text_runs, worke
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _BLANK = regex.compile(r"\s+")
 NEVER = 1 << 60
-MOST_ARCS = 500_000  # in the transition table, which then starts anew
+SPAN = 1 << 22  # more than there are symbols, or places in the tree of tokens
+MOST_STATES, MOST_ARCS = 40_000, 150_000  # kept in tables, which then start anew
 
 
 class Automaton:
@@ -40,63 +44,99 @@ class Automaton:
 
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], word_end: str = ""):
         self.word_end, self.labels = word_end, {i: t for t, i in vocab.items()}
+        #: The merge that joins each pair of tokens, and the one that made each token, from which two.
         self.joined: dict[tuple[int, int], int] = {}
-        #: For each state: tokens along its right and left edge, as (token, merge after which it shows, merge that buries it).
-        self.right = {i: [(i, -1, NEVER)] for i in vocab.values()}
-        self.left = {i: [(i, -1, NEVER)] for i in vocab.values()}
+        self.made: dict[int, tuple[int, int, int]] = {}
         self.arcs: dict[tuple[int, int], bool] = {}
-        made = {}
         for rank, (a, b) in enumerate(merges):
             first, second, whole = vocab[a], vocab[b], vocab[a + b]
-            if whole not in made and self._arc(first, second):
-                self._add_gadget(rank, first, second, whole)
-                made[whole] = rank
+            if whole not in self.made and self._arc(first, second):
+                self.made[whole] = rank, first, second
             self.joined.setdefault((first, second), rank)
-        symbols = {t for t in vocab if len(t.removesuffix(word_end)) == 1 or t == word_end}
-        self.states = {t: vocab[t] for t in {*symbols, *(self.labels[i] for i in made)}}
-        self.longest = max(map(len, self.states), default=1)
-        self.arcs.clear()
-
-    def _add_gadget(self, rank: int, first: int, second: int, whole: int) -> None:
-        bury = lambda edge: [(t, since, min(until, rank)) for t, since, until in edge]
-        self.right[whole] = [(whole, rank, NEVER), *bury(self.right[second])]
-        self.left[whole] = [(whole, rank, NEVER), *bury(self.left[first])]
+        symbols = {t for t in vocab if len(t.removesuffix(word_end)) == 1}
+        self.sizes, self.ends, self.below = {}, {}, {}
+        for label in {*symbols, *(self.labels[i] for i in self.made)}:
+            node, read = 0, self._symbols(label.removesuffix(word_end), label.endswith(word_end))
+            for symbol in read:
+                node = self.below.setdefault(node * SPAN + symbol, len(self.below) + 1)
+            self.ends[node], self.sizes[vocab[label]] = vocab[label], len(read)
+        self._start()
+
+    def _start(self) -> None:
+        #: For each reading state: the arcs under way, each as its place in the tree and the token before it; and the token that ends here.
+        self.under_way, self.last = [(0,)], [-1]
+        self.numbers, self.table = {(0,): 0}, {}
+
+    def _symbols(self, text: str, ends_word: bool = True) -> list[int]:
+        """Code points; the last one of a word is a symbol of its own where tokens mark the word's end."""
+        read = [*map(ord, text)]
+        if ends_word and self.word_end and read:
+            read[-1] += SPAN // 2
+        return read
+
+    def _edge(self, token: int, side: int) -> Iterator[tuple[int, int, int]]:
+        """Tokens along the left (1) or right (2) edge of ``token``, with the merges since which each shows and that buries it."""
+        until = NEVER
+        while token in self.made:
+            rank = self.made[token][0]
+            yield token, rank, until
+            token, until = self.made[token][side], rank
+        yield token, -1, until
 
     def _arc(self, state: int, token: int) -> bool:
         """Whether ``token`` may follow ``state``: no merge has joined their facing edges."""
-        for a, since_a, until_a in self.right[state]:
-            for b, since_b, until_b in self.left[token]:
+        facing = list(self._edge(token, 1))
+        for a, since_a, until_a in self._edge(state, 2):
+            for b, since_b, until_b in facing:
                 rank = self.joined.get((a, b))
                 # In a run of equal symbols the leftmost pair merges first, so ties bury the left side only.
                 if rank is not None and since_a < rank < until_a and since_b < rank <= until_b:
                     return False
         return True
 
+    def _transition(self, state: int, symbol: int) -> int:
+        """The reading state that ``symbol`` leads to, written to the table."""
+        under_way, last = [], -1
+        for arc in self.under_way[state]:
+            before, node = divmod(arc, SPAN)
+            node = self.below.get(node * SPAN + symbol)
+            if node is None:
+                continue
+            under_way.append(before * SPAN + node)
+            token = self.ends.get(node)
+            if last < 0 and token is not None and (not before or self._open(before - 1, token)):
+                last = token
+        if last >= 0:
+            under_way.append((last + 1) * SPAN)
+        key = tuple(under_way)
+        number = self.numbers.setdefault(key, len(self.last))
+        if number == len(self.last):
+            self.under_way.append(key)
+            self.last.append(last)
+        self.table[state * SPAN + symbol] = number
+        return number
+
+    def _open(self, state: int, token: int) -> bool:
+        found = self.arcs.get((state, token))
+        if found is None:
+            if len(self.arcs) > MOST_ARCS:
+                self.arcs.clear()
+            found = self.arcs[state, token] = self._arc(state, token)
+        return found
+
     def encode(self, word: str) -> list[int]:
         """Ids of a word given in byte symbols."""
-        size, end = len(word), self.word_end
-        reached = [(-1, 0)] + [None] * size  # by symbols read: the state, and where its token starts
-        for at in range(1, size + 1):
-            tail = end if at == size else ""
-            for start in range(max(0, at - self.longest), at):
-                token = self.states.get(word[start:at] + tail)
-                if token is None or reached[start] is None:
-                    continue
-                state = reached[start][0]
-                if state >= 0:
-                    open_ = self.arcs.get((state, token))
-                    if open_ is None:
-                        if len(self.arcs) >= MOST_ARCS:
-                            self.arcs.clear()
-                        open_ = self.arcs[state, token] = self._arc(state, token)
-                    if not open_:
-                        continue
-                reached[at] = token, start
-                break
-        ids, at = [], size
+        if len(self.last) > MOST_STATES:
+            self._start()
+        table, state, reached = self.table, 0, []
+        for symbol in self._symbols(word):
+            after = table.get(state * SPAN + symbol)
+            state = self._transition(state, symbol) if after is None else after
+            reached.append(state)
+        ids, at = [], len(reached)
         while at:
-            token, at = reached[at]
-            ids.append(token)
+            ids.append(self.last[reached[at - 1]])
+            at -= self.sizes[ids[-1]]
         return ids[::-1]
 
 

@@ -101,7 +101,9 @@ def _links(threshold: float):
         linked = np.zeros((len(ids), len(ids)), bool)
         if len(left) and len(right):
             near = _collisions(vectors[left], vectors[right], half) >= enough
-            near &= vectors[left] @ vectors[right].T >= threshold
+            for i in np.flatnonzero(near.any(1)):  # exact cosines of the pairs that met often enough
+                met = np.flatnonzero(near[i])
+                near[i, met] = vectors[right[met]] @ vectors[left[i]] >= threshold
             linked[np.ix_(left, right)] = near
             linked |= linked.T  # a window holds the other's centre both ways
             np.fill_diagonal(linked, False)

@@ -33,7 +33,7 @@ SKETCH, ENOUGH = 16, 12
 BITS, SIGNED = 2048, 128  # bits of a signature, and the smallest shingle fingerprints that set them
 LEAF = 16  # classes in a tree's leaf
 FAMILY = 8  # classes in a cell from which on its first one is compared with all others
-BLOCK, HELD = 2048, 4_000_000  # classes of a block, and shingles of all their sets
+BLOCK, HELD = 2048, 2_000_000  # classes of a block, and shingles of all their sets
 CELL = ["cell", "block_a", "block_b"]
 PLACE = [*CELL, "salt", "label", "cells"]
 COMPARED = 512  # documents that one task run compares with a copy of the same one
