@@ -61,6 +61,20 @@ def test_daily_admissions_equal_batch(spark, sf001):
         WHERE admission_date IS NOT NULL GROUP BY 1""")
 
 
+def in_parts(spark, root, folder, *names):
+    """Tables as folders of several part files, as large exports have them."""
+    for name in names:
+        read_table(spark, root, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_daily_admissions_of_a_table_in_parts(spark, sf0001, scratch):
+    root = in_parts(spark, sf0001, f"{scratch}/parts-{uuid.uuid4().hex}", "admissions")
+    compare(jobs.stream_daily_admissions(spark, root), duck(sf0001), """
+        SELECT CAST(admission_date AS DATE) AS day, count(*) AS count FROM admissions
+        WHERE admission_date IS NOT NULL GROUP BY 1""")
+
+
 def test_dashboard_stream_equals_batch_after_restart(spark, sf001, scratch):
     run = f"{scratch}/dash-{uuid.uuid4().hex}"
     parts = {name: halves(spark, sf001, name, key) for name, key in
