@@ -75,6 +75,13 @@ def test_daily_admissions_of_a_table_in_parts(spark, sf0001, scratch):
         WHERE admission_date IS NOT NULL GROUP BY 1""")
 
 
+def test_daily_appointment_counts_of_a_table_in_parts(spark, sf0001, scratch):
+    root = in_parts(spark, sf0001, f"{scratch}/parts-{uuid.uuid4().hex}", "appointments")
+    compare(jobs.stream_daily_appointment_counts(spark, root), duck(sf0001), """
+        SELECT CAST(appt_datetime AS DATE) AS day, status, count(*) AS appointments FROM appointments
+        WHERE appt_datetime IS NOT NULL GROUP BY 1, 2""")
+
+
 def test_dashboard_stream_equals_batch_after_restart(spark, sf001, scratch):
     run = f"{scratch}/dash-{uuid.uuid4().hex}"
     parts = {name: halves(spark, sf001, name, key) for name, key in
