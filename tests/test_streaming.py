@@ -82,6 +82,12 @@ def test_daily_appointment_counts_of_a_table_in_parts(spark, sf0001, scratch):
         WHERE appt_datetime IS NOT NULL GROUP BY 1, 2""")
 
 
+def test_dashboard_of_tables_in_parts(spark, sf0001, scratch):
+    root = in_parts(spark, sf0001, f"{scratch}/parts-{uuid.uuid4().hex}",
+                    "admissions", "appointments", "bills", "patients", "doctors", "beds", "departments")
+    assert jobs.stream_dashboard(spark, root).collect() == dashboard.dashboard_kpis(spark, sf0001).collect()
+
+
 def test_dashboard_stream_equals_batch_after_restart(spark, sf001, scratch):
     run = f"{scratch}/dash-{uuid.uuid4().hex}"
     parts = {name: halves(spark, sf001, name, key) for name, key in
