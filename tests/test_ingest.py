@@ -35,3 +35,27 @@ def test_ingest_quarantines_rule_breaking_rows(spark, sf0001, scratch):
     stored = read_table(spark, sf0001, "patients")
     assert clean.count() == stored.count() - 1
     assert spark.read.parquet(f"{out}/quarantine/patients").count() == 4
+
+
+def test_rows_with_keys_of_their_own_are_not_shuffled(spark, sf0001):
+    checked = audits._quarantine_reasons({name: read_table(spark, sf0001, name) for name in EXPORTED})
+    plan = checked["admissions"]._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_copies_clashes_and_missing_parents(spark, sf0001, scratch):
+    """Rows made up for the test: copies with and without a key, two rows of one key, one of them copied."""
+    tables = {name: read_table(spark, sf0001, name) for name in EXPORTED}
+    row = tables["departments"].orderBy("dept_id").limit(1)
+    named = [row.withColumn("dept_id", F.lit(key).cast("long")).withColumn("dept_name", F.lit(name))
+             for key, name in [(7, "A"), (7, "A"), (7, "B"), (8, "C"), (8, "C"), (None, "D"), (None, "D"), (None, "E")]]
+    first, *rest = [df.select(*tables["departments"].columns) for df in named]
+    for df in rest:
+        first = first.unionByName(df)
+    tables["departments"] = spark.createDataFrame(first.collect(), tables["departments"].schema)
+    checked = audits._quarantine_reasons(tables)
+    got = sorted((r["dept_name"], r["_reason"]) for r in checked["departments"].collect())
+    assert got == [("A", "duplicate_key"), ("B", "duplicate_key"), ("C", None), ("D", "missing_field"), ("E", "missing_field")]
+    wards = checked["wards"].collect()
+    assert len(wards) == tables["wards"].count()
+    assert all((r["_reason"] == "missing_parent") == (r["dept_id"] not in (7, 8)) for r in wards)

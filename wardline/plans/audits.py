@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -136,15 +136,33 @@ def next_actions(spark: SparkSession, root: str) -> DataFrame:
     return _union([appts, bills, beds, doctors])
 
 
+def _missing_parents(tables: dict[str, DataFrame]) -> DataFrame:
+    """The ids that name no row of their parent, by child table and column; few in tables that are nearly clean."""
+    frames = []
+    for child, col, parent in REFERENCES:
+        ids = tables[child].filter(F.col(col).isNotNull()).select(F.col(col).alias("_id")).dropDuplicates()
+        parents = tables[parent].select(F.col(PRIMARY_KEY[parent]).alias("_id"))
+        frames.append(ids.join(parents, "_id", "left_anti").select(F.lit(child).alias("_child"), F.lit(col).alias("_col"), "_id"))
+    return save(_union(frames))
+
+
+def _distinct_rows(df: DataFrame, pk: str) -> DataFrame:
+    """The distinct rows with ``_clash``: whether another, different row has the same key.
+
+    Only rows whose key stands more than once are compared whole."""
+    repeated = save(df.groupBy(F.col(pk).alias("_pk")).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_pk"))
+    known = df[pk].eqNullSafe(repeated["_pk"])
+    clash = F.col(pk).isNotNull() & (F.count(F.lit(1)).over(Window.partitionBy(pk)) > 1)
+    several = save(df.join(repeated, known, "left_semi").dropDuplicates().withColumn("_clash", clash))
+    return df.join(repeated, known, "left_anti").withColumn("_clash", F.lit(False)).unionByName(several)
+
+
 def _quarantine_reasons(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Each table's distinct rows with ``_reason``: the first rule the row breaks, or NULL."""
     out = {}
-    keys = {name: tables[name].select(F.col(PRIMARY_KEY[name]).alias("_pk")).dropDuplicates() for name in tables}
+    missing = _missing_parents(tables)
     for name, df in tables.items():
-        pk = PRIMARY_KEY[name]
-        rows = df.dropDuplicates()
-        dup = rows.groupBy(pk).agg(F.count(F.lit(1)).alias("_copies")).filter(F.col("_copies") > 1)
-        rows = rows.join(dup, pk, "left")
+        rows = _distinct_rows(df, PRIMARY_KEY[name])
         rules = []
         required = REQUIRED.get(name, [])
         if required:
@@ -153,13 +171,13 @@ def _quarantine_reasons(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         if enums:
             rules.append(("bad_enum", reduce(lambda a, b: a | b, [
                 F.col(c).isNotNull() & ~F.col(c).isin(*DOMAINS[d]) for c, d in enums.items()])))
-        rules.append(("duplicate_key", F.col("_copies").isNotNull()))
+        rules.append(("duplicate_key", F.col("_clash")))
         flags = []
-        for i, (child, col, parent) in enumerate(r for r in REFERENCES if r[0] == name):
-            flag = f"_parent{i}"
-            parent_keys = keys[parent].select(F.col("_pk").alias(col), F.lit(True).alias(flag))
-            rows = rows.join(parent_keys, col, "left")
-            flags.append(F.col(col).isNotNull() & F.col(flag).isNull())
+        for i, (child, col, _) in enumerate(r for r in REFERENCES if r[0] == name):
+            flag = f"_missing{i}"
+            ids = missing.filter((F.col("_child") == child) & (F.col("_col") == col))
+            rows = rows.join(ids.select(F.col("_id").alias(col), F.lit(True).alias(flag)), col, "left")
+            flags.append(F.col(flag).isNotNull())
         if flags:
             rules.append(("missing_parent", reduce(lambda a, b: a | b, flags)))
         reason = None
@@ -183,13 +201,12 @@ def ingest_tables(spark: SparkSession, root: str, out: str | None = None) -> Dat
     checked = _quarantine_reasons(tables)
     reports = []
     for name, rows in checked.items():
-        rows = save(rows)
-        bad = rows.filter(F.col("_reason").isNotNull())
+        write_table(rows.filter(F.col("_reason").isNull()).drop("_reason"), f"{out}/clean/{name}")
+        write_table(rows.filter(F.col("_reason").isNotNull()), f"{out}/quarantine/{name}")
+        bad = spark.read.schema(rows.schema).parquet(f"{out}/quarantine/{name}")
         reports.append(bad.select(F.lit(name).alias("table_name"),
                                   F.col(PRIMARY_KEY[name]).cast("string").alias("record_key"),
                                   F.col("_reason").alias("reason")))
-        write_table(rows.filter(F.col("_reason").isNull()).drop("_reason"), f"{out}/clean/{name}")
-        write_table(bad, f"{out}/quarantine/{name}")
     register_views(spark, {name: spark.read.schema(TABLES[name]).parquet(f"{out}/clean/{name}") for name in checked}, {
         "admitted_census": census.admitted_census(spark, root),
         "todays_appointments": appointments.todays_appointments(spark, root),
