@@ -237,15 +237,75 @@ def _alike(edits: Column) -> Column:
     return reduce(lambda a, b: a + b, [F.least(step, 256 - step) for step in steps]) <= 2 * edits
 
 
-def _near(known: DataFrame, lines: DataFrame, others: DataFrame, earliest: bool = False) -> DataFrame:
-    """Those of ``lines`` that are near an earlier one of ``others`` with the same key, or near the ``earliest`` alone."""
-    others = others.select("key", *[F.col(c).alias(f"other_{c}") for c in ("line", "own", "first", "size", "uses0", "uses1")])
+def _earliest(members: DataFrame) -> DataFrame:
+    """Each line with the earliest of the first lines of its keys that it may be near."""
+    names = ("line", "own", "first", "size", "uses0", "uses1")
+    heads = members.groupBy("key").agg(F.min(F.struct("first", *[c for c in names if c != "first"])).alias("head"))
+    heads = heads.select("key", *[F.col(f"head.{c}").alias(f"other_{c}") for c in names])
     edits = F.greatest(F.lit(1), F.least(F.lit(MOST_EDITS), F.expr("least(size, other_size) div 10")))
-    pairs = lines.join(others, "key").where("other_first < first and (own or other_own)")
-    pairs = pairs.where((F.abs(F.col("size") - F.col("other_size")) <= edits) & _alike(edits)).select("line", "first", "other_line", "other_first")
-    if earliest:
-        pairs = pairs.groupBy("line", "first").agg(F.min(F.struct("other_first", "other_line")).alias("o")).select("line", "first", "o.*")
-    pairs = save(pairs.select("line", "first.doc_id", "other_line", F.col("other_first.doc_id").alias("other_id")).distinct())
+    pairs = members.join(heads, "key").where("other_first < first and (own or other_own)")
+    pairs = pairs.where((F.abs(F.col("size") - F.col("other_size")) <= edits) & _alike(edits))
+    pairs = pairs.groupBy("line", "first").agg(F.min(F.struct("other_first", "other_line")).alias("o"))
+    return pairs.select("line", "first.doc_id", "o.other_line", F.col("o.other_first.doc_id").alias("other_id"))
+
+
+def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by key, cut only between keys."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = batch.column("key").to_numpy()
+        if not held or held[-1].column("key")[-1].as_py() != key[-1]:
+            cut = int(np.searchsorted(key, key[-1]))
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held, batch = [], batch.slice(cut)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _meet(batches: Iterator[pa.RecordBatch], at_once: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+    """Pairs of lines with a common key that may be near, the later one still standing; rows are sorted by key and size."""
+    for table in _whole_keys(batches):
+        key, line, own, near, doc_id, number, size = (
+            table.column(n).to_numpy() for n in ("key", "line", "own", "near", "doc_id", "number", "size"))
+        if not len(key):
+            continue
+        uses = np.stack([table.column(n).to_numpy() for n in ("uses0", "uses1")], axis=1).view(np.uint8)
+        by = np.lexsort((number, doc_id))
+        place = np.empty(len(by), np.int64)
+        place[by] = np.cumsum(np.concatenate([[False], (np.diff(doc_id[by]) != 0) | (np.diff(number[by]) != 0)]))
+        edits = np.clip(size // 10, 1, MOST_EDITS)
+        spot = (np.cumsum(np.concatenate([[False], key[1:] != key[:-1]])) << 40) + size
+        others = np.searchsorted(spot, spot + edits, "right") - np.arange(len(key)) - 1  # rows after each that are not too long
+        total, start = np.cumsum(others), 0
+        while start < len(key):
+            stop = max(start + 1, int(np.searchsorted(total, (total[start - 1] if start else 0) + at_once, "right")))
+            count = others[start:stop]
+            a = np.repeat(np.arange(start, stop), count)
+            b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count)
+            most, later = 2 * edits[a], np.where(place[a] > place[b], a, b)
+            earlier = a + b - later
+            found = np.flatnonzero((place[later] > place[earlier]) & ~near[later] & (own[a] | own[b]))
+            steps = uses[later[found]] - uses[earlier[found]]  # modulo 256, as they were counted
+            found = found[np.minimum(steps, -steps).sum(axis=1, dtype=np.int64) <= most[found]]
+            later, earlier, start = later[found], earlier[found], stop
+            if len(found):
+                yield _batch(("line", "doc_id", "other_line", "other_id"), (line[later], doc_id[later], line[earlier], doc_id[earlier]))
+
+
+def _others(members: DataFrame, gone: DataFrame) -> DataFrame:
+    """Each line that isn't ``gone`` with all earlier ones of its keys that may be near."""
+    rows = members.join(gone.withColumn("near", F.lit(True)), "line", "left").select(
+        "key", "line", "own", F.coalesce("near", F.lit(False)).alias("near"), "first.doc_id", "first.number", "size", "uses0", "uses1")
+    return rows.repartition("key").sortWithinPartitions("key", "size").mapInArrow(
+        _meet, "line long, doc_id long, other_line long, other_id long").distinct()
+
+
+def _near(known: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The lines of ``pairs`` that are near their other line."""
+    pairs = save(pairs)
     texts = save(_texts_of(known, pairs.select("line", "doc_id").union(pairs.select("other_line", "other_id")).distinct()))
     return (pairs.select("line", "other_line").join(texts, "line")
             .join(texts.select(F.col("line").alias("other_line"), F.col("text").alias("other_text")), "other_line")
@@ -273,11 +333,9 @@ def line_dedup(docs: DataFrame, shortest: int = 20) -> DataFrame:
     shared = save(keys.repartition("key").sortWithinPartitions("key", "line").mapInArrow(_shared, keys.schema))
     members = save(shared.join(first, "line"))
     free_shuffles(docs.sparkSession)
-    rest = [F.col(c) for c in members.columns if c not in ("key", "first")]
-    heads = members.groupBy("key").agg(F.min(F.struct("first", *rest)).alias("head")).select("key", "head.*")
-    gone = save(_near(known, members, heads, earliest=True))
+    gone = save(_near(known, _earliest(members)))
     free_shuffles(docs.sparkSession)
-    gone = gone.union(_near(known, members.join(gone, "line", "left_anti"), members)).distinct().withColumn("near", F.lit(True))
+    gone = gone.union(_near(known, _others(members, gone))).distinct().withColumn("near", F.lit(True))
     first = first.select("line", "first")
 
     standing = places.select("line", "doc_id").distinct().join(first, "line").join(gone, "line", "left")
