@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from wardline.operators.lineage import free_shuffles, save
+from wardline.operators.prefilter import may_match
 
 MOST_EDITS = 4
 
@@ -226,7 +227,7 @@ def _cut(shortest: int, lists: str):
 
 def _texts_of(known: DataFrame, lines: DataFrame) -> DataFrame:
     wanted = lines.groupBy("doc_id").agg(F.collect_list("line").alias("wanted"))
-    return (known.join(wanted, "doc_id").select("text", "wanted").mapInArrow(_texts, "line long, text string")
+    return (may_match(known, "doc_id", lines).join(wanted, "doc_id").select("text", "wanted").mapInArrow(_texts, "line long, text string")
             .groupBy("line").agg(F.min("text").alias("text")))
 
 
@@ -295,12 +296,60 @@ def _meet(batches: Iterator[pa.RecordBatch], at_once: int = 1 << 18) -> Iterator
                 yield _batch(("line", "doc_id", "other_line", "other_id"), (line[later], doc_id[later], line[earlier], doc_id[earlier]))
 
 
-def _others(members: DataFrame, gone: DataFrame) -> DataFrame:
-    """Each line that isn't ``gone`` with all earlier ones of its keys that may be near."""
-    rows = members.join(gone.withColumn("near", F.lit(True)), "line", "left").select(
-        "key", "line", "own", F.coalesce("near", F.lit(False)).alias("near"), "first.doc_id", "first.number", "size", "uses0", "uses1")
-    return rows.repartition("key").sortWithinPartitions("key", "size").mapInArrow(
-        _meet, "line long, doc_id long, other_line long, other_id long").distinct()
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each line once that ``_meet`` pairs with another."""
+    seen: set[int] = set()
+    for pairs in _meet(batches):
+        line, doc_id = (np.concatenate([pairs.column(a), pairs.column(b)]) for a, b in (("line", "other_line"), ("doc_id", "other_id")))
+        line, at = np.unique(line, return_index=True)
+        new = np.array([i not in seen for i in line.tolist()])
+        seen.update(line[new].tolist())
+        yield _batch(("line", "doc_id"), (line[new], doc_id[at[new]]))
+
+
+def _couples(line: str) -> np.ndarray:
+    """How often a line has each kind of two neighbouring characters; an edit changes four of these counts by one at most."""
+    chars = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32)
+    return np.minimum(np.bincount((chars[:-1] * np.uint32(31) + chars[1:]) % 251, minlength=251), 255).astype(np.int16)
+
+
+def _near_earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each line once that is near one that ``_meet`` pairs it with. A line that is found meets no more."""
+    texts: dict[int, str] = {}
+    couples: dict[int, np.ndarray] = {}
+
+    def read() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts.update(zip(batch.column("line").to_pylist(), batch.column("text").to_pylist()))
+            yield batch
+
+    gone: set[int] = set()
+    for pairs in _meet(read()):
+        for part in _slices(iter([pairs]), 1 << 14):
+            both = [(a, b) for a, b in zip(part.column("line").to_pylist(), part.column("other_line").to_pylist()) if a not in gone]
+            if not both:
+                continue
+            for line in {line for pair in both for line in pair if line not in couples}:
+                couples[line] = _couples(texts[line])
+            steps = np.abs(np.stack([couples[a] for a, _ in both]) - np.stack([couples[b] for _, b in both])).sum(axis=1)
+            gone.update(a for (a, b), n in zip(both, steps.tolist()) if n <= 4 * MOST_EDITS and a not in gone and near(texts[a], texts[b]))
+    yield _batch(("line",), [list(gone)])
+
+
+def _others(known: DataFrame, members: DataFrame, gone: DataFrame) -> DataFrame:
+    """The lines that aren't ``gone`` but near any earlier one of their keys.
+
+    Pairs stay inside the task that has their key: first it names the lines that have a possible partner, then it gets the
+    texts of these and compares them. So what is written grows with the lines, not with their pairs."""
+    def by_key(members: DataFrame, *more: str) -> DataFrame:
+        rows = members.join(gone.withColumn("near", F.lit(True)), "line", "left").select(
+            "key", "line", "own", F.coalesce("near", F.lit(False)).alias("near"), "first.doc_id", "first.number", "size", "uses0", "uses1", *more)
+        return rows.repartition("key").sortWithinPartitions("key", "size")
+
+    met = save(by_key(members).mapInArrow(_met, "line long, doc_id long").distinct())
+    texts = save(_texts_of(known, met))
+    members = may_match(members, "line", met).join(texts, "line")
+    return by_key(members, "text").mapInArrow(_near_earlier, "line long").distinct()
 
 
 def _near(known: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -335,7 +384,7 @@ def line_dedup(docs: DataFrame, shortest: int = 20) -> DataFrame:
     free_shuffles(docs.sparkSession)
     gone = save(_near(known, _earliest(members)))
     free_shuffles(docs.sparkSession)
-    gone = gone.union(_near(known, _others(members, gone))).distinct().withColumn("near", F.lit(True))
+    gone = gone.union(_others(known, members, gone)).distinct().withColumn("near", F.lit(True))
     first = first.select("line", "first")
 
     standing = places.select("line", "doc_id").distinct().join(first, "line").join(gone, "line", "left")
