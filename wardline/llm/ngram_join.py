@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from wardline.llm import words as W
 from wardline.operators.components import components
 from wardline.operators.lineage import save
+from wardline.operators.prefilter import may_match
 
 SKETCH, ENOUGH = 16, 12
 BITS, SIGNED = 2048, 128  # bits of a signature, and the smallest shingle fingerprints that set them
@@ -281,7 +282,7 @@ def _verify(docs: DataFrame, pairs: DataFrame, size: int, share: float) -> DataF
     both = pairs.select("a", "part", F.col("b").alias("doc_id")).union(
         pairs.select("a", "part", F.col("a").alias("doc_id")).distinct())
     tasks = both.groupBy("doc_id").agg(F.collect_list(F.struct("a", "part")).alias("tasks"))
-    texts = docs.join(tasks, "doc_id").select("doc_id", "text", F.inline("tasks"))
+    texts = may_match(docs, "doc_id", both).join(tasks, "doc_id").select("doc_id", "text", F.inline("tasks"))
     return (texts.repartition("a", "part").sortWithinPartitions("a", "part", F.col("doc_id") != F.col("a"))
             .mapInArrow(_compare(size, share), "a long, b long"))
 
@@ -347,7 +348,7 @@ def near_documents(docs: DataFrame, size: int = 5, share: float = 0.75) -> DataF
     place = "cell long, block_a int, block_b int, salt int, label long, cells array<long>, doc_id long"
     left = save(members.repartition(*CELL).sortWithinPartitions(*CELL).mapInArrow(_partnered(share), place))
     places = left.groupBy("doc_id").agg(F.collect_list(F.struct(*PLACE)).alias("places"))
-    texts = docs.join(places, "doc_id").select("doc_id", "text", F.inline("places"))
+    texts = may_match(docs, "doc_id", left).join(places, "doc_id").select("doc_id", "text", F.inline("places"))
     links = links.union(save(texts.repartition(*CELL).sortWithinPartitions(*CELL).mapInArrow(_links(size, share), "a long, b long")))
     copies = known.join(classes.select("shingles", "n_shingles", F.col("doc_id").alias("a")), ["shingles", "n_shingles"])
     groups = components(links.union(copies.select("a", F.col("doc_id").alias("b"))))
