@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import cache, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from wardline.llm import words as W
 from wardline.operators.lineage import free_shuffles, save
 from wardline.operators.prefilter import may_match
 
@@ -47,6 +49,9 @@ def _uses(line: str, counted: str) -> int:
     return int.from_bytes([line.count(c) & 255 for c in counted], signed=True)
 
 
+_USES = [np.array([_uses(chr(code), counted) for code in range(256)]) for counted in COUNTED]
+
+
 def _slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
@@ -57,14 +62,48 @@ def _batch(names: tuple[str, ...], columns: Iterable) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.bool_() if n == "own" else pa.int64()) for n, c in zip(names, columns)], names)
 
 
+class _Lines(NamedTuple):
+    """Lines of consecutive texts; line ``i`` is ``codes[starts[i]:starts[i] + sizes[i]]`` and the ``number[i]``-th of its text."""
+
+    lines: list[str]
+    codes: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    text: np.ndarray
+    number: np.ndarray
+
+
+def _lines(texts: pa.Array) -> _Lines:
+    filled = [(i, text) for i, text in enumerate(texts.to_pylist()) if text]
+    whole = "".join([text + "\n" for _, text in filled])
+    codes = np.frombuffer(whole.encode("utf-32-le"), np.uint32)
+    ends = np.flatnonzero(codes == 10)
+    starts = np.concatenate([[0], ends + 1])
+    first = np.searchsorted(starts, np.cumsum([0, *[len(text) + 1 for _, text in filled]]))
+    counts = np.diff(first)
+    return _Lines(whole.split("\n")[:-1], codes, starts[:-1], ends - starts[:-1],
+                  np.repeat(np.array([i for i, _ in filled], np.int64), counts), np.arange(len(ends)) - np.repeat(first[:-1], counts))
+
+
+def _all_uses(found: _Lines) -> list[np.ndarray]:
+    """``_uses`` of each line for both sets of characters."""
+    if not len(found.starts):
+        return [found.starts, found.starts]
+    cuts = np.union1d(found.starts, np.arange(0, len(found.codes), 255))  # in a part this short no count runs over its byte
+    parts, codes = np.searchsorted(cuts, found.starts), np.minimum(found.codes, 255).astype(np.uint8)
+    return [np.add.reduceat(np.add.reduceat(uses[codes], cuts).view(np.uint8).reshape(-1, 8), parts, dtype=np.uint8).view(np.int64).ravel()
+            for uses in _USES]
+
+
 def _places(shortest: int):
     """Each line of a document with its place, its size and the characters that it uses."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            rows = [(_hash(line), doc_id, number, len(line), *[_uses(line, c) for c in COUNTED])
-                    for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()) if text
-                    for number, line in enumerate(text.split("\n")) if len(line) >= shortest]
-            yield _batch(("line", "doc_id", "number", "size", "uses0", "uses1"), zip(*rows) if rows else [[]] * 6)
+        for batch in _slices(batches, 64):
+            found = _lines(batch.column("text"))
+            long = np.flatnonzero(found.sizes >= shortest)
+            columns = batch.column("doc_id").to_numpy()[found.text], found.number, found.sizes, *_all_uses(found)
+            yield _batch(("line", "doc_id", "number", "size", "uses0", "uses1"),
+                         ([_hash(found.lines[i]) for i in long.tolist()], *[c[long] for c in columns]))
     return run
 
 
@@ -84,24 +123,11 @@ class SizeClass:
                 self.places += [(part * self.width + shift, from_end, _hash(f"{low} {from_end} {part}"), shift == 0)
                                 for shift in range(-part, part + 1) if part * self.width + shift >= 0]
 
-    def keys(self, line: str) -> Iterator[tuple[int, bool]]:
-        """Keys of a line of this class or a slightly longer one; ``own`` unless only another line's segment may stand there."""
-        inside = len(line) < self.high
-        for offset, from_end, part, own in self.places:
-            start = len(line) - offset - self.width if from_end else offset
-            yield _hash(line[start:start + self.width]) ^ part, inside and own
-
-
-@cache
-def _classes(size: int) -> list[SizeClass]:
-    """The class of lines of ``size`` characters, and the one before it if such lines may be near some of that."""
-    found, low = [], 1
-    while low <= size:
-        sized = _size_class(low)
-        if size < sized.high + sized.edits:
-            found.append(sized)
-        low = sized.high
-    return found
+    def keys(self, sums: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A row of keys for each line of this class or a slightly longer one; ``own`` unless only another line's segment may stand there."""
+        offset, from_end, part, own = map(np.array, zip(*self.places))
+        segments = starts[:, None] + np.where(from_end, sizes[:, None] - offset - self.width, offset)
+        return W.span_hash(sums, segments, segments + self.width).view(np.int64) ^ part, (sizes < self.high)[:, None] & own
 
 
 @cache
@@ -109,34 +135,59 @@ def _size_class(low: int) -> SizeClass:
     return SizeClass(low)
 
 
-def _keys(shortest: int):
-    """Keys of the distinct lines of each few documents."""
+def _classes(longest: int) -> Iterator[SizeClass]:
+    """The classes of lines of up to ``longest`` characters."""
+    low = 1
+    while low <= longest:
+        yield _size_class(low)
+        low = _size_class(low).high
+
+
+def _keys(shortest: int, most: int = 1 << 18):
+    """Keys of the distinct lines of a task; after ``most`` lines, some may come again."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            lines = {line for text in batch.column("text").to_pylist() if text for line in text.split("\n") if len(line) >= shortest}
-            rows = [(key, line_hash, own) for line in lines for line_hash in [_hash(line)]
-                    for sized in _classes(len(line)) for key, own in sized.keys(line)]
-            yield _batch(("key", "line", "own"), zip(*rows) if rows else [[]] * 3)
+        seen: set[int] = set()
+        for batch in _slices(batches, 64):
+            found = _lines(batch.column("text"))
+            new = {_hash(found.lines[i]): i for i in np.flatnonzero(found.sizes >= shortest).tolist()}
+            for line in seen.intersection(new):
+                del new[line]
+            if len(seen) > most:
+                seen.clear()
+            seen.update(new)
+            lines, at = (np.fromiter(x, np.int64, len(new)) for x in (new.keys(), new.values()))
+            starts, sizes, sums = found.starts[at], found.sizes[at], W.running_hash(found.codes)
+            rows = []
+            for sized in _classes(sizes.max(initial=0)):
+                fit = np.flatnonzero((sizes >= sized.low) & (sizes < sized.high + sized.edits))
+                if len(fit):
+                    key, own = sized.keys(sums, starts[fit], sizes[fit])
+                    rows.append((key.ravel(), np.repeat(lines[fit], key.shape[1]), own.ravel()))
+            if rows:
+                yield _batch(("key", "line", "own"), map(np.concatenate, zip(*rows)))
     return run
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key and line, one for each line whose key another line has too."""
-    last = before = None  # the last row, which waits for the next batch, and the key before it
-    for batch in batches:
-        key, line, own = (batch.column(n).to_numpy(zero_copy_only=False) for n in ("key", "line", "own"))
-        if last is not None:
-            key, line, own = (np.concatenate([[a], b]) for a, b in zip(last, (key, line, own)))
+    """Of rows sorted by key, one for each line whose key another line has too."""
+    def repeated(key: np.ndarray) -> np.ndarray:
+        same = np.concatenate([[False], key[1:] == key[:-1], [False]])
+        return np.flatnonzero(same[:-1] | same[1:])
+
+    for table in _whole_keys(batches):
+        key = table.column("key").to_numpy()
+        if not len(key):
+            continue
+        rows = repeated(key)
+        key, line, own = key[rows], table.column("line").to_numpy()[rows], table.column("own").to_numpy()[rows]
         if not len(key):
             continue
-        new = np.concatenate([[True], (key[1:] != key[:-1]) | (line[1:] != line[:-1])])
-        key, line, own = key[new], line[new], np.logical_or.reduceat(own.astype(bool), np.flatnonzero(new))
-        same = np.concatenate([[before is not None and before == key[0]], key[1:] == key[:-1]])
-        found = (same[:-1] | same[1:])
-        yield _batch(("key", "line", "own"), (key[:-1][found], line[:-1][found], own[:-1][found]))
-        last, before = (key[-1], line[-1], own[-1]), key[-2] if len(key) > 1 else before
-    if last is not None and before is not None and before == last[0]:
-        yield _batch(("key", "line", "own"), [[v] for v in last])
+        by = np.lexsort((line, key))
+        key, line, own = key[by], line[by], own[by]
+        new = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (line[1:] != line[:-1])]))
+        key, line, own = key[new], line[new], np.logical_or.reduceat(own, new)
+        rows = repeated(key)
+        yield _batch(("key", "line", "own"), (key[rows], line[rows], own[rows]))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -379,7 +430,7 @@ def line_dedup(docs: DataFrame, shortest: int = 20) -> DataFrame:
     first = save(places.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), *[F.min(c).alias(c) for c in ("size", "uses0", "uses1")]))
 
     keys = known.select("text").mapInArrow(_keys(shortest), "key long, line long, own boolean")
-    shared = save(keys.repartition("key").sortWithinPartitions("key", "line").mapInArrow(_shared, keys.schema))
+    shared = save(keys.repartition("key").sortWithinPartitions("key").mapInArrow(_shared, keys.schema))
     members = save(shared.join(first, "line"))
     free_shuffles(docs.sparkSession)
     gone = save(_near(known, _earliest(members)))
