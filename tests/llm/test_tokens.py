@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 import regex
 from tokenizers import Tokenizer
 
-from wardline.llm import simple8b
+from wardline.llm import pieces, simple8b
 from wardline.llm.bpe_automaton import Automaton, WordCodec, encode_and_decode, read_tokenizer
 from wardline.llm.pieces import AGREED, Splitter
 from wardline.llm.token_files import BYTE_LEVEL, read_token_files, write_token_files
@@ -95,3 +96,18 @@ def test_agreed_characters_split_and_fold_as_in_the_library():
         text = f"a{char}a1{char}1!{char}!"
         assert split(text) == [text[a:b] for _, (a, b) in plain.pre_tokenizer.pre_tokenize_str(text)], hex(ord(char))
         assert words.normalizer.normalize_str(text) == WordCodec._normalize(text), hex(ord(char))
+
+
+def test_a_worker_lets_go_of_tables_that_no_task_uses(monkeypatch):
+    monkeypatch.setattr(pieces, "IDLE", 0.2)
+    made = []
+    make = lambda: made.append(1) or [1, 2]
+    for _ in range(3):
+        with pieces.worker_table("numbers", make) as table:
+            assert table == [1, 2]
+    assert len(made) == 1 and "numbers" in pieces._workers
+    with pieces.worker_table("numbers", make):
+        time.sleep(0.5)
+    assert len(made) == 1 and "numbers" in pieces._workers
+    time.sleep(1)
+    assert "numbers" not in pieces._workers

@@ -172,18 +172,18 @@ class WordCodec:
 
 def _run(definition: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = worker_table((WORD_PATTERN, hash(definition)), lambda: WordCodec(definition))
-        for batch in batches:
-            doc_ids = batch.column("doc_id")
-            for row, texts in text_runs(batch.column("text")):
-                ids, starts = codec.encode(texts)
-                packed = pa.LargeListArray.from_arrays(starts, ids.astype("int64")).cast(pa.list_(pa.int64()))
-                own = [ids[a:b] for a, b in zip(starts[:-1], starts[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [doc_ids.slice(row, len(texts)), packed,
-                     pa.array([hashlib.sha256(i.astype("<u4").tobytes()).hexdigest() for i in own]),
-                     pa.array([codec.decode(i.tolist()) for i in own], pa.string())],
-                    ["doc_id", "ids", "ids_sha256", "decoded"])
+        with worker_table((WORD_PATTERN, hash(definition)), lambda: WordCodec(definition)) as codec:
+            for batch in batches:
+                doc_ids = batch.column("doc_id")
+                for row, texts in text_runs(batch.column("text")):
+                    ids, starts = codec.encode(texts)
+                    packed = pa.LargeListArray.from_arrays(starts, ids.astype("int64")).cast(pa.list_(pa.int64()))
+                    own = [ids[a:b] for a, b in zip(starts[:-1], starts[1:])]
+                    yield pa.RecordBatch.from_arrays(
+                        [doc_ids.slice(row, len(texts)), packed,
+                         pa.array([hashlib.sha256(i.astype("<u4").tobytes()).hexdigest() for i in own]),
+                         pa.array([codec.decode(i.tolist()) for i in own], pa.string())],
+                        ["doc_id", "ids", "ids_sha256", "decoded"])
     return run
 
 

@@ -141,17 +141,17 @@ class Stream:
 
 def _pack(definition: str, window: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, ids_of = worker_table(("packing", hash(definition)), lambda: byte_encoder(definition, PIECES))
-        sentences = worker_table(("sentences", hash(definition)), lambda: Sentences(Tokenizer.from_str(definition)))
-        stream = Stream(sentences, window, TaskContext.get().partitionId() << 32)
-        for batch in batches:
-            for row, texts in text_runs(batch.column("text")):
-                ids, starts = ids_of([split(t) for t in texts])
-                ids = np.insert(ids, starts[1:], end_id)
-                stream.add(batch.column("doc_id").slice(row, len(texts)), ids, np.diff(starts) + 1)
-                yield stream.pack(last=False)
-        if len(stream.ids):
-            yield stream.pack(last=True)
+        with (worker_table(("packing", hash(definition)), lambda: byte_encoder(definition, PIECES)) as (split, ids_of),
+              worker_table(("sentences", hash(definition)), lambda: Sentences(Tokenizer.from_str(definition))) as sentences):
+            stream = Stream(sentences, window, TaskContext.get().partitionId() << 32)
+            for batch in batches:
+                for row, texts in text_runs(batch.column("text")):
+                    ids, starts = ids_of([split(t) for t in texts])
+                    ids = np.insert(ids, starts[1:], end_id)
+                    stream.add(batch.column("doc_id").slice(row, len(texts)), ids, np.diff(starts) + 1)
+                    yield stream.pack(last=False)
+            if len(stream.ids):
+                yield stream.pack(last=True)
     return run
 
 

@@ -1,14 +1,18 @@
 """Split texts into the pieces that byte-level BPE encodes one by one, and keep each piece's ids.
 
 Natural text repeats its words, so a task encodes every distinct piece once and looks the
-rest up. Tables live in the Python worker and serve its later tasks too.
+rest up. Tables live in the Python worker and serve its later tasks too, until these stay away.
 """
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import re
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from itertools import chain
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +22,32 @@ from tokenizers import Tokenizer
 #: Characters on which this process's Unicode tables and those of the tokenizers library agree.
 AGREED = "\\u0000-\\u0557\\u058d-\\u088e\\u0900-\\u0c5b\\u0d00-\\u1c88\\u1e00-\\u208e\\u20a0-\\ua7ca\\uac00-\\ud7a3\\uf900-\\ufffd\\U0001f300-\\U0001f9ff"
 _OTHER = regex.compile(f"[^{AGREED}]")
+IDLE = 10.0  # seconds
 _workers = {}
 
 
-def worker_table(key: object, make: Callable[[], object]) -> object:
-    """The value under ``key`` in this Python worker; made on first use."""
-    if key not in _workers:
-        _workers[key] = make()
-    return _workers[key]
+@contextmanager
+def worker_table(key: object, make: Callable[[], object]) -> Iterator[object]:
+    """The value under ``key`` in this Python worker; made on first use.
+
+    It goes once no task has used it for ``IDLE`` seconds: Spark gives the worker to other stages and jobs, which need the memory."""
+    value, timer = _workers.pop(key, None) or (make(), None)
+    if timer:
+        timer.cancel()
+    try:
+        yield value
+    finally:
+        timer = Timer(IDLE, _let_go, [key])
+        timer.daemon = True
+        _workers[key] = value, timer
+        timer.start()
+
+
+def _let_go(key: object) -> None:
+    _workers.pop(key, None)
+    gc.collect()
+    with suppress(AttributeError, OSError, TypeError):  # not every C library can hand freed memory back
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 #: Letters, numbers and blanks among the characters up to U+017F, for the faster of two pattern engines.

@@ -47,21 +47,21 @@ def byte_encoder(definition: str, most: int = 250_000) -> tuple[Splitter, PieceI
 
 def _write(definition: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, ids_of = worker_table((BYTE_LEVEL, hash(definition)), lambda: byte_encoder(definition))
-        part, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            doc_ids = batch.column("doc_id")
-            for row, texts in text_runs(batch.column("text")):
-                ids, starts = ids_of([split(t) for t in texts])
-                ids = np.insert(ids, starts[1:], end_id)
-                words, block_starts = simple8b.pack(ids)
-                columns = [[part], [before], [len(ids)], [doc_ids.slice(row, len(texts)).to_pylist()],
-                           [(np.diff(starts) + 1).tolist()], [block_starts.tolist()], [words.astype("<u8").tobytes()]]
-                kinds = [pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()),
-                         pa.list_(pa.int32()), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                                 [c.split()[0] for c in SCHEMA.split(", ")])
-                before += len(ids)
+        with worker_table((BYTE_LEVEL, hash(definition)), lambda: byte_encoder(definition)) as (split, ids_of):
+            part, before = TaskContext.get().partitionId(), 0
+            for batch in batches:
+                doc_ids = batch.column("doc_id")
+                for row, texts in text_runs(batch.column("text")):
+                    ids, starts = ids_of([split(t) for t in texts])
+                    ids = np.insert(ids, starts[1:], end_id)
+                    words, block_starts = simple8b.pack(ids)
+                    columns = [[part], [before], [len(ids)], [doc_ids.slice(row, len(texts)).to_pylist()],
+                               [(np.diff(starts) + 1).tolist()], [block_starts.tolist()], [words.astype("<u8").tobytes()]]
+                    kinds = [pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()),
+                             pa.list_(pa.int32()), pa.binary()]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                                     [c.split()[0] for c in SCHEMA.split(", ")])
+                    before += len(ids)
     return run
 
 
