@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import sys
 import time
 import zlib
 
@@ -89,6 +90,26 @@ def test_automaton_merges_in_order():
         assert [automaton.labels[i] for i in automaton.encode(word)] == parts
 
 
+def test_arcs_met_before_are_not_worked_out_again():
+    """Made-up words of common syllables: once their arcs are known, reading them is a single call."""
+    pick, codec, calls = random.Random(5), WordCodec(read_tokenizer()), []
+    words = ["".join(pick.choices(["the", "ing", "tion", "re", "an", "es", "qu", "ou", "b"], k=6)) for _ in range(5000)]
+    first = [codec.automaton.encode(w) for w in words]
+    sys.setprofile(lambda frame, event, _: calls.append(frame.f_code.co_name) if event == "call" else None)
+    try:
+        again = list(map(codec.automaton.encode, words))
+    finally:
+        sys.setprofile(None)
+    assert again == first and calls == ["encode"] * len(words)
+
+
+def test_a_long_word_equals_the_library():
+    """A made-up word of 200,000 letters, against the library."""
+    word, tokenizer = "ththeinganaaaesx" * 12_500, Tokenizer.from_str(read_tokenizer())
+    ids, _ = WordCodec(read_tokenizer()).encode([word])
+    assert ids.tolist() == tokenizer.encode(word, add_special_tokens=False).ids
+
+
 def test_agreed_characters_split_and_fold_as_in_the_library():
     words, plain = Tokenizer.from_str(read_tokenizer()), Tokenizer.from_str(byte_level())
     split = Splitter(plain, BYTE_LEVEL)

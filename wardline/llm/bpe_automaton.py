@@ -6,14 +6,13 @@ arcs into c start wherever arcs into a do, arcs out of c go wherever those out o
 arc from a to b goes. After all merges the automaton accepts one token sequence for each word,
 the one that BPE makes.
 
-Words come symbol by symbol, while an arc reads a whole token. A reading state therefore stands for
-all arcs under way at once, and a table gives the state that each symbol leads to. In each state, at
-most one token ends that the automaton accepts; walking back over these gives the word's tokens.
+A word is read from its start, longest token first, over arcs that are there. As only one sequence leads
+to each place in a word, a place from which no way leads on is passed once and left out from then on.
 
 Copied arcs are shared with the state they come from: a gadget only notes its merge and the two
 tokens joined. From there the right edge of a state (for arcs out) and its left edge (for arcs in)
 can be followed down; the arc between two states is gone if a merge joins an exposed pair of their edges.
-A row of the table is worked out when a word first needs it, since most are never needed.
+Whether an arc is there is worked out when a word first needs it, since most are never needed.
 """
 
 from __future__ import annotations
@@ -24,7 +23,9 @@ import os
 import unicodedata
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
@@ -33,46 +34,33 @@ from wardline.llm.pieces import PieceIds, Splitter, in_symbols, text_runs, worke
 
 #: How the tokenizer cuts normalized text into words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_BLANK = regex.compile(r"\s+")
+_BLANKS = regex.compile(r"[^\S ]\s*| \s+")  # all but single spaces
 NEVER = 1 << 60
-SPAN = 1 << 22  # more than there are symbols, or places in the tree of tokens
-MOST_STATES, MOST_ARCS = 40_000, 150_000  # kept in tables, which then start anew
+MOST_ARCS = 150_000  # kept in a table, which then starts anew
 
 
 class Automaton:
     """Compiled from a BPE model's ``vocab`` (token: id) and ``merges`` (pairs, first merged first)."""
 
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], word_end: str = ""):
-        self.word_end, self.labels = word_end, {i: t for t, i in vocab.items()}
+        self.labels = {i: t for t, i in vocab.items()}
         #: The merge that joins each pair of tokens, and the one that made each token, from which two.
         self.joined: dict[tuple[int, int], int] = {}
         self.made: dict[int, tuple[int, int, int]] = {}
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}
         for rank, (a, b) in enumerate(merges):
             first, second, whole = vocab[a], vocab[b], vocab[a + b]
             if whole not in self.made and self._arc(first, second):
                 self.made[whole] = rank, first, second
             self.joined.setdefault((first, second), rank)
-        symbols = {t for t in vocab if len(t.removesuffix(word_end)) == 1}
-        self.sizes, self.ends, self.below = {}, {}, {}
-        for label in {*symbols, *(self.labels[i] for i in self.made)}:
-            node, read = 0, self._symbols(label.removesuffix(word_end), label.endswith(word_end))
-            for symbol in read:
-                node = self.below.setdefault(node * SPAN + symbol, len(self.below) + 1)
-            self.ends[node], self.sizes[vocab[label]] = vocab[label], len(read)
-        self._start()
-
-    def _start(self) -> None:
-        #: For each reading state: the arcs under way, each as its place in the tree and the token before it; and the token that ends here.
-        self.under_way, self.last = [(0,)], [-1]
-        self.numbers, self.table = {(0,): 0}, {}
-
-    def _symbols(self, text: str, ends_word: bool = True) -> list[int]:
-        """Code points; the last one of a word is a symbol of its own where tokens mark the word's end."""
-        read = [*map(ord, text)]
-        if ends_word and self.word_end and read:
-            read[-1] += SPAN // 2
-        return read
+        #: Tokens that the automaton has, by their symbols; a blank, which is no symbol, stands for the end of a word.
+        self.end = " " if word_end else ""
+        self.tokens: dict[str, int] = {}
+        for label, token in vocab.items():
+            symbols = label.removesuffix(word_end)
+            if len(symbols) == 1 or token in self.made:
+                self.tokens[symbols if symbols == label else symbols + self.end] = token
+        self.longest = max(map(len, self.tokens))
 
     def _edge(self, token: int, side: int) -> Iterator[tuple[int, int, int]]:
         """Tokens along the left (1) or right (2) edge of ``token``, with the merges since which each shows and that buries it."""
@@ -94,50 +82,37 @@ class Automaton:
                     return False
         return True
 
-    def _transition(self, state: int, symbol: int) -> int:
-        """The reading state that ``symbol`` leads to, written to the table."""
-        under_way, last = [], -1
-        for arc in self.under_way[state]:
-            before, node = divmod(arc, SPAN)
-            node = self.below.get(node * SPAN + symbol)
-            if node is None:
-                continue
-            under_way.append(before * SPAN + node)
-            token = self.ends.get(node)
-            if last < 0 and token is not None and (not before or self._open(before - 1, token)):
-                last = token
-        if last >= 0:
-            under_way.append((last + 1) * SPAN)
-        key = tuple(under_way)
-        number = self.numbers.setdefault(key, len(self.last))
-        if number == len(self.last):
-            self.under_way.append(key)
-            self.last.append(last)
-        self.table[state * SPAN + symbol] = number
-        return number
-
     def _open(self, state: int, token: int) -> bool:
-        found = self.arcs.get((state, token))
-        if found is None:
-            if len(self.arcs) > MOST_ARCS:
-                self.arcs.clear()
-            found = self.arcs[state, token] = self._arc(state, token)
+        """As ``_arc``, written to the table."""
+        if len(self.arcs) > MOST_ARCS:
+            self.arcs.clear()
+        found = self.arcs[state << 32 | token] = self._arc(state, token)
         return found
 
     def encode(self, word: str) -> list[int]:
         """Ids of a word given in byte symbols."""
-        if len(self.last) > MOST_STATES:
-            self._start()
-        table, state, reached = self.table, 0, []
-        for symbol in self._symbols(word):
-            after = table.get(state * SPAN + symbol)
-            state = self._transition(state, symbol) if after is None else after
-            reached.append(state)
-        ids, at = [], len(reached)
-        while at:
-            ids.append(self.last[reached[at - 1]])
-            at -= self.sizes[ids[-1]]
-        return ids[::-1]
+        word += self.end
+        tokens, arcs, size = self.tokens, self.arcs, len(word)
+        ids, places, closed = [], [0], set()
+        start, end = 0, self.longest
+        while start < size:
+            for end in range(min(end, size), start, -1):
+                token = tokens.get(word[start:end])
+                if token is None or end in closed:
+                    continue
+                if ids:
+                    found = arcs.get(ids[-1] << 32 | token)
+                    if not (self._open(ids[-1], token) if found is None else found):
+                        continue
+                ids.append(token)
+                places.append(end)
+                start, end = end, end + self.longest
+                break
+            else:
+                closed.add(places.pop())
+                ids.pop()
+                start, end = places[-1], start - 1
+        return ids
 
 
 class WordCodec:
@@ -149,25 +124,27 @@ class WordCodec:
         self.automaton = Automaton(model["vocab"], pairs, model["end_of_word_suffix"] or "")
         tokenizer = Tokenizer.from_str(definition)
         self.split = Splitter(tokenizer, WORD_PATTERN, self._normalize)
-        self.labels = {**self.automaton.labels, **{i: t for t, i in self.split.added.items()}}
+        labels = {**self.automaton.labels, **{i: t for t, i in self.split.added.items()}}
+        self.labels = pa.array([labels.get(i) for i in range(max(labels) + 1)], pa.string())
         self.ids_of = PieceIds(lambda words: [self._encode(w) for w in words])
 
     @staticmethod
     def _normalize(text: str) -> str:
         """Compose, make each blank one space, lower each character on its own."""
-        return _BLANK.sub(" ", unicodedata.normalize("NFC", text)).replace("Σ", "σ").lower()
+        return _BLANKS.sub(" ", unicodedata.normalize("NFC", text)).replace("Σ", "σ").lower()
 
     def _encode(self, word: str) -> list[int]:
         if word in self.split.added:
             return [self.split.added[word]]
         return self.automaton.encode(in_symbols(word))
 
-    def encode(self, texts: list[str]):
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offset at which each starts."""
         return self.ids_of([self.split(t) for t in texts])
 
-    def decode(self, ids: list[int]) -> str:
-        return " ".join([self.labels[i] for i in ids])
+    def decode(self, ids: np.ndarray, starts: np.ndarray) -> pa.Array:
+        """The texts that ``encode`` gave these ids for, as the tokenizer writes them."""
+        return pc.binary_join(pa.ListArray.from_arrays(starts.astype("int32"), self.labels.take(pa.array(ids))), " ")
 
 
 def _run(definition: str):
@@ -182,7 +159,7 @@ def _run(definition: str):
                     yield pa.RecordBatch.from_arrays(
                         [doc_ids.slice(row, len(texts)), packed,
                          pa.array([hashlib.sha256(i.astype("<u4").tobytes()).hexdigest() for i in own]),
-                         pa.array([codec.decode(i.tolist()) for i in own], pa.string())],
+                         codec.decode(ids, starts)],
                         ["doc_id", "ids", "ids_sha256", "decoded"])
     return run
 
