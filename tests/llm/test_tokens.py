@@ -132,3 +132,12 @@ def test_a_worker_lets_go_of_tables_that_no_task_uses(monkeypatch):
     assert len(made) == 1 and "numbers" in pieces._workers
     time.sleep(1)
     assert "numbers" not in pieces._workers
+
+
+def test_a_worker_hands_back_unused_memory_before_it_makes_a_table(monkeypatch):
+    steps = []
+    monkeypatch.setattr(pieces, "_hand_back", lambda: steps.append("hand back"))
+    for _ in range(2):
+        with pieces.worker_table("steps", lambda: steps.append("make") or [1]):
+            pass
+    assert steps == ["hand back", "make", "hand back"]

@@ -152,7 +152,7 @@ def _run(definition: str):
         with worker_table((WORD_PATTERN, hash(definition)), lambda: WordCodec(definition)) as codec:
             for batch in batches:
                 doc_ids = batch.column("doc_id")
-                for row, texts in text_runs(batch.column("text")):
+                for row, texts in text_runs(batch.column("text"), 1 << 18):
                     ids, starts = codec.encode(texts)
                     packed = pa.LargeListArray.from_arrays(starts, ids.astype("int64")).cast(pa.list_(pa.int64()))
                     own = [ids[a:b] for a, b in zip(starts[:-1], starts[1:])]

@@ -30,8 +30,9 @@ _workers = {}
 def worker_table(key: object, make: Callable[[], object]) -> Iterator[object]:
     """The value under ``key`` in this Python worker; made on first use.
 
-    It goes once no task has used it for ``IDLE`` seconds: Spark gives the worker to other stages and jobs, which need the memory."""
-    value, timer = _workers.pop(key, None) or (make(), None)
+    It goes once no task has used it for ``IDLE`` seconds: Spark gives the worker to other stages and jobs, which need the memory.
+    What these left unused goes before a value is made, and what making it took goes after."""
+    value, timer = _workers.pop(key, None) or (_made(make), None)
     if timer:
         timer.cancel()
     try:
@@ -43,9 +44,22 @@ def worker_table(key: object, make: Callable[[], object]) -> Iterator[object]:
         timer.start()
 
 
+def _made(make: Callable[[], object]) -> object:
+    _hand_back()
+    value = make()
+    _hand_back()
+    return value
+
+
 def _let_go(key: object) -> None:
     _workers.pop(key, None)
+    _hand_back()
+
+
+def _hand_back() -> None:
+    """Give memory that is free in this process back to the system."""
     gc.collect()
+    pa.default_memory_pool().release_unused()
     with suppress(AttributeError, OSError, TypeError):  # not every C library can hand freed memory back
         ctypes.CDLL(None).malloc_trim(0)
 
@@ -64,7 +78,8 @@ class Splitter:
     """
 
     def __init__(self, tokenizer: Tokenizer, pattern: str, normalize: Callable[[str], str] = str):
-        self.pattern, self.normalize, self.tokenizer = regex.compile(pattern), normalize, tokenizer
+        self.pattern, self.normalize = regex.compile(pattern), normalize
+        self.normalizer, self.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer  # the vocabulary is not needed here
         for name, characters in _LATIN.items():
             pattern = pattern.replace(name, characters)
         self.latin = re.compile(pattern)
@@ -84,9 +99,9 @@ class Splitter:
             return self.latin.findall(self.normalize(text))
         if _OTHER.search(text) is None:
             return self.pattern.findall(self.normalize(text))
-        if self.tokenizer.normalizer:
-            text = self.tokenizer.normalizer.normalize_str(text)
-        return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        if self.normalizer:
+            text = self.normalizer.normalize_str(text)
+        return [text[a:b] for _, (a, b) in self.pre_tokenizer.pre_tokenize_str(text)]
 
 
 class _Numbers(dict):
