Care episodes shuffles half as much (care_episodes)

Symptom: care_episodes moved far more data between tasks than it read.
Evidence: the plan read visits, stays and lab reports twice, once for the episodes and once more to place bills, and shuffled each patient's sums again after numbering the episodes. Over ten times sf0.1 it wrote 217 MB of shuffle data and read 232 MB.
Fix: the sums per patient and stretch of time are saved once. Bills are placed by the first event of a stretch, so that one pass over both, in order of time, numbers the episodes and adds up the bills.
Effect: at 1 GB of input CPU 609 -> 419 s, shuffle 2.16 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.74 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 671 -> 503 MB; at 6 GB of input CPU 1953 -> 1382 s, shuffle 12.99 -> 7.66 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 4.45 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 493 -> 398 s, shuffle 2.03 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.71 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 604 -> 503 MB.

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardline.operators.lineage import save
 from wardline.operators.ordering import top_k_within
 from wardline.plans.common import Hospital, as_timestamp
 
@@ -147,24 +148,21 @@ def care_episodes(spark: SparkSession, root: str, gap_days: int = 30, as_of=None
             .union(events(h.admissions, admitted, until, "stays")).union(events(h.lab_reports, sampled, sampled, "lab_reports")))
     sums = [F.sum(c).alias(c) for c in ("visits", "stays", "lab_reports")]
     span = [F.min("started").alias("started"), F.max("ended").alias("ended")]
-    care = care.groupBy("patient_id", F.floor(_micros("started") / stretch).alias("bin")).agg(*span, *sums)
-    in_time = Window.partitionBy("patient_id").orderBy("bin")
-    before = F.max("ended").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    opens = before.isNull() | (F.timestamp_diff("MICROSECOND", before, F.col("started")) > gap)
-    care = care.withColumn("_opens", opens).withColumn("episode", F.count_if("_opens").over(in_time))
-    episodes = care.groupBy("patient_id", "episode").agg(*span, *sums, F.min("bin").alias("bin"))
+    care = save(care.groupBy("patient_id", F.floor(_micros("started") / stretch).alias("bin")).agg(*span, *sums))
 
-    # A stretch holds at most one start. Bills are added up per stretch, apart before and after that start.
-    starts = episodes.select("patient_id", "bin", F.col("started").alias("_start"))
+    # An episode can only begin with the first event of a stretch. Bills are added up per stretch, apart before and after that event.
+    starts = care.select("patient_id", "bin", F.col("started").alias("_start"))
     bills = (h.bills.filter(F.col("bill_date").isNotNull()).select("patient_id", "bill_date", "total_amount")
              .withColumn("bin", F.floor(_micros("bill_date") / stretch)).join(starts, ["patient_id", "bin"], "left")
              .groupBy("patient_id", "bin", F.coalesce(F.col("bill_date") >= F.col("_start"), F.lit(False)).alias("after"))
              .agg(F.sum("total_amount").alias("billed")))
-    running = F.max("episode").over(Window.partitionBy("patient_id").orderBy("bin", "after"))
-    rows = episodes.withColumn("after", F.lit(True)).unionByName(bills, allowMissingColumns=True).withColumn("episode", running)
-    figures = [F.max(c).alias(c) for c in ("started", "ended", "visits", "stays", "lab_reports")]
-    return (rows.filter(F.col("episode").isNotNull()).groupBy("patient_id", "episode")
-            .agg(*figures, F.coalesce(F.sum("billed"), F.lit(0)).cast("decimal(22,2)").alias("billed")))
+    rows = care.withColumn("after", F.lit(True)).unionByName(bills, allowMissingColumns=True)
+    in_time = Window.partitionBy("patient_id").orderBy("bin", "after")
+    before = F.max("ended").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.col("started").isNotNull() & (before.isNull() | (F.timestamp_diff("MICROSECOND", before, F.col("started")) > gap))
+    rows = rows.withColumn("_opens", opens).withColumn("episode", F.count_if("_opens").over(in_time))
+    return (rows.filter(F.col("episode") > 0).groupBy("patient_id", "episode")
+            .agg(*span, *sums, F.coalesce(F.sum("billed"), F.lit(0)).cast("decimal(22,2)").alias("billed")))
 
 
 def doctor_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
