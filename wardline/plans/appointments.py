@@ -12,17 +12,28 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.operators.lineage import save
 from wardline.operators.ordering import top_k, with_position
 from wardline.plans.common import Hospital, on_day
 
 
-def _detailed(h: Hospital, appts: DataFrame) -> DataFrame:
+def _doctors(h: Hospital) -> DataFrame:
+    return h.doctors.select("doctor_id", F.col("full_name").alias("doctor_name"), "specialization",
+                            F.col("dept_id").alias("doctor_dept_id"))
+
+
+def _departments(h: Hospital) -> DataFrame:
+    return h.departments.select(F.col("dept_id").alias("doctor_dept_id"), "dept_name")
+
+
+def _detailed(h: Hospital, appts: DataFrame, staff: DataFrame | None = None) -> DataFrame:
+    """``appts`` with the details of their patients, and of their doctors unless ``staff`` has something else to add for these."""
     patients = h.patients.select("patient_id", F.col("full_name").alias("patient_name"),
                                  F.col("phone").alias("patient_phone"))
-    doctors = h.doctors.select("doctor_id", F.col("full_name").alias("doctor_name"), "specialization",
-                               F.col("dept_id").alias("doctor_dept_id"))
-    depts = h.departments.select(F.col("dept_id").alias("doctor_dept_id"), "dept_name")
-    return appts.join(patients, "patient_id").join(doctors, "doctor_id").join(depts, "doctor_dept_id")
+    rows = appts.join(patients, "patient_id")
+    if staff is not None:
+        return rows.join(staff, "doctor_id")
+    return rows.join(_doctors(h), "doctor_id").join(_departments(h), "doctor_dept_id")
 
 
 def todays_rows(h: Hospital, as_of=None) -> DataFrame:
@@ -43,7 +54,9 @@ def todays_appointments(spark: SparkSession, root: str, as_of=None) -> DataFrame
 
 def appointment_list(spark: SparkSession, root: str, date: str | dt.date | None = None,
                      status: str | None = None, doctor_id: int | None = None) -> DataFrame:
-    """Appointments with patient, doctor and department, filtered and latest first."""
+    """Appointments with patient, doctor and department, filtered and latest first.
+
+    Rows are sorted with a number in place of their doctor's details, which take more room and are added afterwards."""
     h = Hospital(spark, root)
     appts = h.appointments
     if date is not None:
@@ -52,10 +65,13 @@ def appointment_list(spark: SparkSession, root: str, date: str | dt.date | None
         appts = appts.filter(F.lower(F.col("status")) == status.lower())
     if doctor_id is not None:
         appts = appts.filter(F.col("doctor_id") == int(doctor_id))
-    rows = _detailed(h, appts).select(
+    staff = save(_doctors(h).join(_departments(h), "doctor_dept_id").withColumn("_staff", F.monotonically_increasing_id()))
+    rows = _detailed(h, appts, staff.select("doctor_id", "_staff")).select(
+        "appt_id", "patient_id", "appt_datetime", "appt_type", "status", "notes", "patient_name", "patient_phone", "_staff")
+    rows = with_position(rows, [F.col("appt_datetime").desc_nulls_last(), F.col("appt_id")])
+    return rows.join(staff, "_staff").select(
         "appt_id", "patient_id", "doctor_id", "appt_datetime", "appt_type", "status", "notes",
-        "patient_name", "patient_phone", "doctor_name", "specialization", "dept_name")
-    return with_position(rows, [F.col("appt_datetime").desc_nulls_last(), F.col("appt_id")])
+        "patient_name", "patient_phone", "doctor_name", "specialization", "dept_name", "pos")
 
 
 def latest_appointments(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
