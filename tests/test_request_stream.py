@@ -4,11 +4,12 @@ import random
 import uuid
 
 import pytest
+from pyspark.sql.functions import input_file_name, lit
 
 from replay_model import KINDS, replay
 from wardline.plans.changes import patients, scheduling
 from wardline.sources.tables import read_table
-from wardline.streaming.requests import apply_requests, current_decisions, current_table, stream_requests
+from wardline.streaming.requests import RequestApplier, apply_requests, current_decisions, current_table, stream_requests
 
 
 def replayed(root, kinds):
@@ -59,5 +60,20 @@ def test_late_and_repeated_requests_correct_earlier_decisions(spark, sf001, scra
         assert streamed.select(*whole.columns).exceptAll(whole).isEmpty()
 
 
+def test_each_kind_reads_only_its_own_requests(spark, sf0001, scratch):
+    """Also where an earlier version of the stream left requests of all kinds in one folder."""
+    kinds = ["add_doctor", "restock_medicine"]
+    out = f"{scratch}/requests-{uuid.uuid4().hex}"
+    log = read_table(spark, sf0001, "change_requests", distinct=True).filter(f"kind in {tuple(kinds)}")
+    half = log.selectExpr("median(request_seq)").first()[0]
+    log.filter(f"request_seq <= {half}").withColumn("batch", lit(0).cast("long")).write.parquet(f"{out}/log")
+    RequestApplier(spark, sf0001, out)(log, 1)
+    assert decided(current_decisions(spark, out)) == replayed(sf0001, kinds)
+    for kind in kinds:
+        stored = spark.read.schema(log.schema).parquet(f"{out}/requests").filter(f"kind = '{kind}'")
+        assert stored.count() == log.filter(f"kind = '{kind}' and request_seq > {half}").count() > 0
+        assert all(f"/kind={kind}/" in r[0] for r in stored.select(input_file_name()).distinct().collect())
+
+
 def test_nothing_arrived(spark, scratch):
     assert current_decisions(spark, f"{scratch}/none-{uuid.uuid4().hex}").count() == 0

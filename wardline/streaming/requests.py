Each kind of request reads only its own requests from the log (stream_requests)

Symptom: stream_requests read the logged requests of all kinds again for every kind.
Evidence: by Spark's event log over sf0.1, 30 scans of the log read 900,000 rows for 30,000 requests, and two more read a copy of each batch that was kept only to write the log. The whole run read 3.93 million rows in 609 jobs.
Fix: logged requests are stored by kind, and a batch is written once. The last request of a state comes from the batch instead of the decisions written. Streams begun before still find their older requests.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2136 -> 2158 s, shuffle 5.82 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 3.16 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 504 -> 302 MB; at 6 GB of input CPU 8563 -> 7598 s, shuffle 35.35 -> 32.15 GB, spill 1.08 -> 0.00 GB, read 38.57 -> 18.84 GB, longest task 73 -> 74 s, peak JVM execution memory of a task 1418 -> 1076 MB; with hot keys, at 1 GB of input CPU 2548 -> 2083 s, shuffle 5.70 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 3.12 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 508 -> 303 MB.

@@ -6,18 +6,21 @@ before. Requests that arrive in order add a state to the chain. A late one goes
 that it cannot change, and all requests after that state are judged again in their order, which
 corrects earlier decisions.
 
-Everything lies under one folder: ``log`` has each request once, ``states`` the decisions and tables, and
-``chain`` a row for each finished state. A batch that is repeated after a stop starts from the states of the batches before it.
+Everything lies under one folder: ``requests`` has each request once, parted by kind, so that a kind reads no others;
+``states`` has the decisions and tables, and ``chain`` a row for each finished state. Streams begun by earlier versions also have
+requests in ``log``. A batch that is repeated after a stop starts from the states of the batches before it.
 """
 
 from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from wardline.operators.lineage import run_folder
 from wardline.plans.changes.kinds import JOBS, decisions
@@ -27,17 +30,20 @@ from wardline.sources.sinks import write_table
 from wardline.streaming.jobs import read_stream, start
 
 STATE = "kind string, batch bigint, last_seq bigint, folder string, before string, tables array<string>"
+LOGGED = StructType([*TABLES["change_requests"].fields, StructField("batch", LongType())])
 DECISION = "request_seq bigint, kind string, accepted boolean, reason string, entity_id bigint"
 
 
-def _rows(spark: SparkSession, schema, folder: str) -> DataFrame:
-    """What was written to ``folder`` so far, which may be nothing."""
-    try:
-        return spark.read.schema(schema).parquet(folder)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+def _rows(spark: SparkSession, schema, *folders: str) -> DataFrame:
+    """What was written to ``folders`` so far, which may be nothing."""
+    found = []
+    for folder in folders:
+        try:
+            found.append(spark.read.schema(schema).parquet(folder))
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], schema)
 
 
 def chains(spark: SparkSession, out: str, before_batch: int | None = None) -> dict[str, list[Row]]:
@@ -63,24 +69,26 @@ class RequestApplier:
         self.spark, self.tables_root, self.out, self.at_once = spark, tables_root, out, at_once
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        logged = _rows(self.spark, "request_seq bigint, batch bigint", f"{self.out}/log")
-        earlier = logged.filter(F.col("batch") < batch_id).select("request_seq")
-        arrived = f"{self.out}/arrived/{batch_id}-{uuid.uuid4().hex}"
+        earlier = self._logged().filter(F.col("batch") < batch_id).select("request_seq")
         new = batch.filter(F.col("kind").isin(*JOBS)).dropDuplicates(["request_seq"]).join(earlier, "request_seq", "left_anti")
-        write_table(new.select(*TABLES["change_requests"].fieldNames()), arrived)
-        new = self.spark.read.schema(TABLES["change_requests"]).parquet(arrived)
-        write_table(new.withColumn("batch", F.lit(batch_id).cast("bigint")), f"{self.out}/log", append=True)
-        log = _rows(self.spark, TABLES["change_requests"], f"{self.out}/log")
-        spans = new.groupBy("kind").agg(F.min("request_seq").alias("first")).collect()
+        new = new.select(*TABLES["change_requests"].fieldNames(), F.lit(batch_id).cast("bigint").alias("batch"))
+        new.write.mode("append").partitionBy("kind").parquet(f"{self.out}/requests")
+        log = self._logged()
+        spans = (log.filter(F.col("batch") == batch_id).groupBy("kind")
+                 .agg(F.min("request_seq").alias("first"), F.max("request_seq").alias("last")).collect())
         current = chains(self.spark, self.out, batch_id)
         with ThreadPoolExecutor(self.at_once) as pool:
-            done = list(pool.map(lambda r: self._apply(r["kind"], r["first"], log, current.get(r["kind"], []), batch_id), spans))
+            done = list(pool.map(lambda r: self._apply(r, log, current.get(r["kind"], []), batch_id), spans))
         if done:
             write_table(self.spark.createDataFrame(done, STATE).coalesce(1), f"{self.out}/chain", append=True)
 
-    def _apply(self, kind: str, first: int, log: DataFrame, chain: list[Row], batch_id: int) -> tuple:
-        """Judge the kind's requests from the last state on that request ``first`` cannot change."""
-        before = next((s for s in chain if s["last_seq"] < first), None)
+    def _logged(self) -> DataFrame:
+        return _rows(self.spark, LOGGED, f"{self.out}/requests", f"{self.out}/log")
+
+    def _apply(self, span: Row, log: DataFrame, chain: list[Row], batch_id: int) -> tuple:
+        """Judge the kind's requests from the last state on that the first new one cannot change."""
+        kind = span["kind"]
+        before = next((s for s in chain if s["last_seq"] < span["first"]), None)
         requests = log.filter(F.col("kind") == kind)
         tables = {}
         if before is not None:
@@ -93,7 +101,7 @@ class RequestApplier:
         write_table(judged.filter(~F.col("accepted")), f"{folder}/rejected")
         for name, df in result.tables.items():
             write_table(df, f"{folder}/{name}")
-        last = judged.agg(F.max("request_seq")).first()[0]
+        last = max([span["last"], *[s["last_seq"] for s in chain]])
         return kind, batch_id, last, folder, before and before["folder"], list(result.tables)
 
 
