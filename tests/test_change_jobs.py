@@ -4,6 +4,8 @@ import pytest
 
 from replay_model import replay
 from wardline.plans.changes import invoices, patients, scheduling, stays, stock
+from wardline.plans.changes.kinds import JOBS
+from wardline.plans.common import Hospital
 
 ROOTS = ["sf0.01", "odd"]
 
@@ -168,3 +170,13 @@ def test_generated_codes_and_numbers(spark, data_dir, root):
     assert codes == {(seq, e, x["patient_code"]) for seq, (_, ok, _, e, x) in model(data_dir, root, "register_patient").items() if ok}
     numbers = {tuple(r) for r in invoices.assign_bill_numbers(spark, f"{data_dir}/{root}").collect()}
     assert numbers == {(seq, e, x["bill_number"]) for seq, (_, ok, _, e, x) in model(data_dir, root, "create_bill").items() if ok}
+
+
+@pytest.mark.parametrize("kind, name", [
+    ("delete_patient", "patients"), ("update_patient", "patients"), ("set_appointment_status", "appointments"),
+    ("cancel_appointment", "appointments"), ("discharge_patient", "admissions"), ("record_payment", "bills")])
+def test_changed_tables_read_the_stored_one_once(spark, sf0001, kind, name):
+    """What the requests ask for is known by then, and not looked up in the stored tables again."""
+    table = JOBS[kind][0](Hospital(spark, sf0001)).tables[name]
+    plan = table._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert len([line for line in plan if "FileScan" in line and sf0001 in line]) == 1

Change jobs look up stored rows once (stream_requests)

Symptom: stream_requests scanned the same stored tables again and again, and parsed requests a second time to write the changed tables.
Evidence: by Spark's event log over sf0.1, appointments were scanned 11 times, patients 17, bills 12 and admissions 10. Jobs that delete patients or change appointments, stays, payments or doctors kept their requests only after they had looked them up twice, and looked them up once more for the changed table.
Fix: these jobs keep the requests as soon as they are matched with stored rows, and everything else follows from that. Updates of patients change the table in one pass. Lab reports are no longer freed of copies to find the highest id or the patients named.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2136 -> 2158 s, shuffle 5.82 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 3.16 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 504 -> 302 MB; at 6 GB of input CPU 8563 -> 7598 s, shuffle 35.35 -> 32.15 GB, spill 1.08 -> 0.00 GB, read 38.57 -> 18.84 GB, longest task 73 -> 74 s, peak JVM execution memory of a task 1418 -> 1076 MB; with hot keys, at 1 GB of input CPU 2548 -> 2083 s, shuffle 5.70 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 3.12 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 508 -> 303 MB.

@@ -77,9 +77,9 @@ def create_bills_job(h: Hospital) -> ChangeResult:
     cands = r.filter(F.col("_static_ok") & F.col("_live").isNull())
     accepted_seqs = first_come(cands.select(SEQ, "_adm"), SEQ, ["_adm"])
     accepted = cands.join(accepted_seqs, SEQ, "left_semi").select(SEQ, "_adm", "request_ts")
-    seq0 = last_sequence(stored)
-    numbered = assign_ids(accepted, SEQ, "bill_id", max_id(stored, "bill_id"))
-    n = F.col("bill_id") - F.lit(max_id(stored, "bill_id"))
+    seq0, last_id = last_sequence(stored), max_id(stored, "bill_id")
+    numbered = assign_ids(accepted, SEQ, "bill_id", last_id)
+    n = F.col("bill_id") - F.lit(last_id)
     numbered = cut(numbered.withColumn("bill_number", F.concat(
         F.lit("BL-"), F.year("request_ts").cast("string"), F.lit("-"), F.format_string("%03d", n + F.lit(seq0)))))
     judged = r.join(first_accepted(numbered, SEQ, "_adm", "_fa"), "_adm", "left")
@@ -141,11 +141,11 @@ def payments_job(h: Hospital) -> ChangeResult:
                            F.col("payment_mode").alias("_m")).dropDuplicates(["target_id"]).withColumn("_k", F.lit(True))
     r = r.join(known, "target_id", "left")
     bad = ~in_domain(F.col("payment_status"), "payment_status") | ~in_domain(F.col("payment_mode"), "payment_mode")
-    r = r.withColumn("reason", F.when(bad, F.lit("bad_value"))).withColumn("matched", F.col("_k").isNotNull())
+    r = cut(r.withColumn("reason", F.when(bad, F.lit("bad_value"))).withColumn("matched", F.col("_k").isNotNull()))
     last = (r.filter(F.col("reason").isNull() & F.col("matched")).groupBy("target_id").agg(
         F.max_by(F.struct(canonical(F.col("payment_status"), "payment_status").alias("s"),
                           canonical(F.col("payment_mode"), "payment_mode").alias("m")), SEQ).alias("_last")))
-    r = cut(r.join(last, "target_id", "left"))
+    r = r.join(last, "target_id", "left")
     outcomes = r.select(SEQ, F.col("target_id").alias("bill_id"), F.col("reason").isNull().alias("accepted"),
                         "matched", "reason",
                         F.when(F.col("matched"), F.coalesce(F.col("_last.s"), F.col("_s"))).alias("final_status"),

@@ -109,6 +109,7 @@ def _taken_phones(stored: DataFrame, asked: DataFrame) -> DataFrame:
     holders = stored.select("phone", F.col("patient_id").alias("q"))
     people = (asked.select("phone", F.coalesce("t", F.lit(-1)).alias("q"))
               .union(holders.join(asked, "phone", "left_semi")).distinct())
+    people = save(people)
     contested = save(people.groupBy("phone").agg(F.count(F.lit(1)).alias("people")).filter("people > 1"))
     open_ = save(asked.join(contested, "phone", "left_semi"))
     involved = people.join(contested, "phone", "left_semi").select("q").distinct()
@@ -166,10 +167,9 @@ def update_job(h: Hospital) -> ChangeResult:
                              "matched", "reason")
     last = _new_details(judged).groupBy("patient_id").agg(
         F.max_by(F.struct(*PATIENT_FIELDS, F.col("request_ts").cast("timestamp").alias("updated_at")), SEQ).alias("u"))
-    new_values = last.select("patient_id", "u.*")
-    kept = stored.join(new_values.select("patient_id"), "patient_id", "left_anti")
-    changed = stored.select("patient_id", "patient_code", "created_at").join(new_values, "patient_id")
-    table = kept.unionByName(changed.select(*stored.columns))
+    updated = F.col("u").isNotNull()
+    table = stored.join(last, "patient_id", "left").select(*[
+        F.when(updated, F.col("u")[c]).otherwise(F.col(c)).alias(c) if c in (*PATIENT_FIELDS, "updated_at") else c for c in stored.columns])
     return ChangeResult(outcomes, {"patients": table})
 
 
@@ -200,13 +200,13 @@ def delete_job(h: Hospital) -> ChangeResult:
     active = h.active_admissions.select(F.col("patient_id").alias("t")).distinct().withColumn("_active", F.lit(True))
     refs = (h.admissions.select(F.col("patient_id").alias("t"))
             .unionByName(h.appointments.select(F.col("patient_id").alias("t")))
-            .unionByName(h.lab_reports.select(F.col("patient_id").alias("t")))
+            .unionByName(h.table("lab_reports", distinct=False).select(F.col("patient_id").alias("t")))
             .unionByName(h.bills.select(F.col("patient_id").alias("t")))
             .join(r.select("t").distinct(), "t", "left_semi").distinct().withColumn("_ref", F.lit(True)))
-    r = r.join(stored, "t", "left").join(active, "t", "left").join(refs, "t", "left")
+    r = cut(r.join(stored, "t", "left").join(active, "t", "left").join(refs, "t", "left"))
     deletable = F.col("_stored").isNotNull() & F.col("_active").isNull() & F.col("_ref").isNull()
     first = r.filter(deletable).groupBy("t").agg(F.min(SEQ).alias("_first"))
-    r = cut(r.join(first, "t", "left"))
+    r = r.join(first, "t", "left")
     reason = first_reason([("active_admission", F.col("_stored").isNotNull() & F.col("_active").isNotNull()),
                            ("referenced", F.col("_stored").isNotNull() & F.col("_ref").isNotNull())])
     outcomes = r.select(SEQ, F.col("t").alias("patient_id"), reason.isNull().alias("accepted"),

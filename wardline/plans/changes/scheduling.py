@@ -106,11 +106,11 @@ def _status_job(requests: DataFrame, table: DataFrame, key: str, status_col: str
     known = table.select(F.col(key).alias("target_id"), F.col(status_col).alias("_stored")).dropDuplicates(["target_id"])
     r = requests.join(known.withColumn("_known", F.lit(True)), "target_id", "left")
     bad = ~F.coalesce(F.col(field).isin(*DOMAINS[domain]), F.lit(False))
-    r = r.withColumn("reason", F.when(bad, F.lit("bad_status"))).withColumn(
-        "matched", F.col("_known").isNotNull())
+    r = cut(r.withColumn("reason", F.when(bad, F.lit("bad_status"))).withColumn(
+        "matched", F.col("_known").isNotNull()))
     last = (r.filter(F.col("reason").isNull() & F.col("matched")).groupBy("target_id")
             .agg(F.max_by(F.col(field), F.col(SEQ)).alias("_last")))
-    r = cut(r.join(last, "target_id", "left"))
+    r = r.join(last, "target_id", "left")
     final = F.when(F.col("matched"), F.coalesce(F.col("_last"), F.col("_stored")))
     outcomes = r.select(SEQ, F.col("target_id").alias(key), F.col("reason").isNull().alias("accepted"), "matched",
                         "reason", final.alias("final_status"))
@@ -133,10 +133,9 @@ def set_appointment_status(spark: SparkSession, root: str, out: str | None = Non
 def cancel_job(h: Hospital) -> ChangeResult:
     r = requests_of(h, "cancel_appointment")
     known = h.appointments.select(F.col("appt_id").alias("target_id")).distinct().withColumn("_k", F.lit(True))
-    r = r.join(known, "target_id", "left")
-    outcomes = r.select(SEQ, F.col("target_id").alias("appt_id"), F.col("_k").isNotNull().alias("matched"))
-    targets = r.filter(F.col("_k").isNotNull()).select(F.col("target_id").alias("appt_id")).distinct() \
-        .withColumn("_c", F.lit(True))
+    outcomes = cut(r.join(known, "target_id", "left").select(
+        SEQ, F.col("target_id").alias("appt_id"), F.col("_k").isNotNull().alias("matched")))
+    targets = outcomes.filter("matched").select("appt_id").distinct().withColumn("_c", F.lit(True))
     table = (h.appointments.join(targets, "appt_id", "left")
              .withColumn("status", F.when(F.col("_c"), F.lit("cancelled")).otherwise(F.col("status"))).drop("_c"))
     return ChangeResult(outcomes, {"appointments": table.select(*h.appointments.columns)})

@@ -79,10 +79,10 @@ def discharge_job(h: Hospital) -> ChangeResult:
     r = requests_of(h, "discharge_patient")
     stored = h.admissions.groupBy(F.col("admission_id").alias("target_id")).agg(
         F.max_by(F.struct("status", "bed_id"), "admission_id").alias("_a"))
-    r = r.join(stored, "target_id", "left").withColumn("matched", F.col("_a").isNotNull())
+    r = cut(r.join(stored, "target_id", "left").withColumn("matched", F.col("_a").isNotNull()))
     per = r.filter("matched").groupBy("target_id").agg(
         F.max_by("request_ts", SEQ).alias("_stamp"), F.min(SEQ).alias("_first"))
-    r = cut(r.join(per, "target_id", "left"))
+    r = r.join(per, "target_id", "left")
     frees = F.col("matched") & (F.col("_a.status") == "admitted") & (F.col("_first") == F.col(SEQ))
     outcomes = r.select(SEQ, F.col("target_id").alias("admission_id"), "matched",
                         F.when(F.col("matched"), F.col("_stamp")).alias("discharge_date"),

@@ -133,7 +133,7 @@ def add_lab_reports_job(h: Hospital) -> ChangeResult:
                            ("missing_parent", orphan)])
     r = cut(r.withColumn("reason", reason))
     numbered = cut(assign_ids(r.filter(F.col("reason").isNull()).select(SEQ), SEQ, "report_id",
-                              max_id(h.lab_reports, "report_id")))
+                              max_id(h.table("lab_reports", distinct=False), "report_id")))
     judged = r.join(numbered, SEQ, "left")
     ok = F.col("reason").isNull()
     status = F.when(ok, F.when(given_status, canonical(F.col("result_status"), "result_status"))
